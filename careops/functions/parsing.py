@@ -39,7 +39,7 @@ def json_text(v: Column, name: str) -> Column:
 
 def json_type(v: Column, name: str) -> Column:
     """JSON type of field ``name`` (``STRING``, ``BOOLEAN``, ``DECIMAL(4,2)``...)."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}"))
+    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
 def has_value(v: Column, name: str) -> Column:

@@ -2,6 +2,13 @@
 
 Each collection mixes current and legacy document shapes; the ``normalize_*``
 functions merge them into one canonical table, and the reports work on those.
+Inputs are document frames from ``careops.sources.documents.documents`` (one
+row per distinct document, parsed once into the VARIANT column ``v``).
+
+Plan notes: the top-k reports use ``orderBy(...).limit(k)``, which Spark runs as
+a per-partition top-k followed by a merge of k rows per partition
+(TakeOrderedAndProject), so no task ever holds more than k rows per input
+split. Lookups (animal names) are joined after the limit, on k rows.
 """
 
 from __future__ import annotations
@@ -20,24 +27,33 @@ OPEN_STATUSES = ("PENDING", "UNREAD", "pending", "unread")
 WEIGHT_WORD = "體重"
 INTAKE_WORD = "食量"
 
-RANGE = r"^(-?[0-9]+(?:\.[0-9]+)?)-(-?[0-9]+(?:\.[0-9]+)?)$"
+# An expected range stored as text 'low-high'.
+RANGE = r"^\s*(-?[0-9]+(?:\.[0-9]+)?)\s*-\s*(-?[0-9]+(?:\.[0-9]+)?)\s*$"
+
+ALERT_COLUMNS = ["alert_id", "animal_id", "alert_type", "kind", "description", "detected_value",
+                 "expected_low", "expected_high", "recorded_by", "status", "created_at",
+                 "confirmed_at"]
+AUDIT_COLUMNS = ["audit_id", "ts", "operator", "action_type", "target", "change_text"]
+CARELESS_COLUMNS = ["careless_id", "employee_id", "animal_id", "record_type", "original_value",
+                    "corrected_value", "corrected_by", "created_at"]
 
 
 def alert_kind(alert_type: Column) -> Column:
+    """'weight' or 'feeding' from an alert type in any of its spellings; null otherwise."""
     t = F.lower(alert_type)
     return (F.when(t.contains("weight"), F.lit("weight"))
             .when(t.contains("food") | t.contains("feeding"), F.lit("feeding")))
 
 
-def normalize_alerts(docs: DataFrame) -> DataFrame:
-    """Current and legacy health alerts as one canonical table."""
+def alert_columns() -> list[Column]:
+    """The canonical alert columns, read from a document frame."""
     message = text("message")
     inferred = (F.when(message.contains(WEIGHT_WORD), F.lit("WEIGHT_ANOMALY"))
                 .when(message.contains(INTAKE_WORD), F.lit("FEEDING_ANOMALY")))
     alert_type = F.coalesce(text("alert_type"), inferred)
     rng = text("expected_range")
     ok = F.coalesce(rng.rlike(RANGE), F.lit(False))
-    return docs.select(
+    return [
         F.col("_id").alias("alert_id"),
         text("animal_id").alias("animal_id"),
         alert_type.alias("alert_type"),
@@ -51,11 +67,16 @@ def normalize_alerts(docs: DataFrame) -> DataFrame:
         text("status").alias("status"),
         F.coalesce(time("created_at"), time("timestamp")).alias("created_at"),
         time("confirmed_at").alias("confirmed_at"),
-    )
+    ]
 
 
-def normalize_audit_logs(docs: DataFrame) -> DataFrame:
-    """Three audit shapes as one readable trail: operator, action, target, change text."""
+def normalize_alerts(docs: DataFrame) -> DataFrame:
+    """Current and legacy health alerts as one canonical table."""
+    return docs.select(*alert_columns())
+
+
+def audit_columns() -> list[Column]:
+    """The readable audit-trail columns, read from a document frame."""
     def part(c: Column) -> Column:
         return F.coalesce(c, F.lit(""))
 
@@ -67,18 +88,26 @@ def normalize_audit_logs(docs: DataFrame) -> DataFrame:
     action_type = (F.when(has_change, F.coalesce(text("event_type"), F.lit("DATA_CORRECTION")))
                    .when(has_action, F.coalesce(text("description"), text("action")))
                    .otherwise(F.coalesce(text("event_type"), F.lit("N/A"))))
-    target = (F.when(has_change, F.concat(part(text("target_table")), F.lit(" / "), part(text("record_id"))))
+    target = (F.when(has_change, F.concat(part(text("target_table")), F.lit(" / "),
+                                          part(text("record_id"))))
               .when(has_action, text("target_id"))
               .otherwise(F.coalesce(text("target_id"), F.lit("N/A"))))
     change_text = (F.when(has_change, changed)
                    .when(has_action, F.when(old.isNotNull() & new.isNotNull(),
-                                            F.concat(old, F.lit(" -> "), new)).otherwise(F.lit("-")))
+                                            F.concat(old, F.lit(" -> "), new))
+                         .otherwise(F.lit("-")))
                    .otherwise(F.coalesce(text("details"), F.lit("-"))))
-    return docs.select(
+    return [
         F.col("_id").alias("audit_id"),
         F.coalesce(time("timestamp"), time("created_at")).alias("ts"),
         F.coalesce(text("operator_id"), text("admin_id"), F.lit("N/A")).alias("operator"),
-        action_type.alias("action_type"), target.alias("target"), change_text.alias("change_text"))
+        action_type.alias("action_type"), target.alias("target"), change_text.alias("change_text"),
+    ]
+
+
+def normalize_audit_logs(docs: DataFrame) -> DataFrame:
+    """Three audit shapes as one readable trail: operator, action, target, change text."""
+    return docs.select(*audit_columns())
 
 
 def normalize_careless_logs(docs: DataFrame) -> DataFrame:
@@ -97,7 +126,7 @@ def normalize_careless_logs(docs: DataFrame) -> DataFrame:
 
 
 def counts_at_least(df: DataFrame, key: str, count_name: str, minimum: int) -> DataFrame:
-    """Rows per non-null ``key`` with at least ``minimum`` of them, most first."""
+    """Rows per non-null ``key`` with at least ``minimum`` of them, most first, then by key."""
     return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
             .where(F.col(count_name) >= minimum)
             .orderBy(F.col(count_name).desc(), F.col(key)))
@@ -126,44 +155,46 @@ def careless_employees(audit_docs: DataFrame, employee: DataFrame) -> DataFrame:
             .orderBy(F.col("corrections").desc(), F.col("id")))
 
 
-def with_rank(top: DataFrame, order: list[Column]) -> DataFrame:
-    """Number an already limited result 1..n in ``order`` (the input is at most a few rows)."""
+def rank_top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order`` numbered 1..k (rank).
+
+    The limit runs as a distributed top-k; the numbering window then sees at
+    most k rows.
+    """
+    top = df.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def latest_audit_logs(audit_docs: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` newest audit documents by their timestamp field; those without one last."""
+    """The ``k`` newest audit documents by their own timestamp field; those without one last."""
+    rows = audit_docs.select(time("timestamp").alias("_order_ts"), *audit_columns())
     order = [F.col("_order_ts").desc_nulls_last(), F.col("audit_id").asc_nulls_last()]
-    top = (normalize_audit_logs(audit_docs.withColumn("_order_ts", time("timestamp")))
-           if False else audit_docs.select("*", time("timestamp").alias("_order_ts")))
-    canon = normalize_audit_logs(top).withColumn("_order_ts", F.lit(None))
-    trail = top.select("_id", "_order_ts").withColumnRenamed("_id", "audit_id_")
-    del trail, canon
-    norm = top.select("_order_ts", *[c.alias(n) for n, c in _audit_columns()])
-    limited = norm.orderBy(*order).limit(k)
-    return with_rank(limited, order).select("rank", "audit_id", "ts", "operator", "action_type",
-                                            "target", "change_text")
-
-
-def _audit_columns() -> list[tuple[str, Column]]:
-    from careops.sources import documents as d
-    del d
-    return []
+    return rank_top(rows, order, k).select("rank", *AUDIT_COLUMNS)
 
 
 def pending_alerts(alert_docs: DataFrame, animal: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` newest open alerts by their own created_at, with the animal's current name."""
-    canon = normalize_alerts(alert_docs.select("*", time("created_at").alias("_order_ts")))
-    return canon
+    rows = (alert_docs.select(time("created_at").alias("_order_ts"), *alert_columns())
+            .where(F.col("status").isin(*OPEN_STATUSES))
+            .drop("created_at").withColumnRenamed("_order_ts", "created_at"))
+    order = [F.col("created_at").desc_nulls_last(), F.col("alert_id").asc_nulls_last()]
+    top = rank_top(rows, order, k)
+    names = animal.select(F.col("a_id").alias("animal_id"), F.col("a_name").alias("_name"))
+    return (top.join(names, "animal_id", "left")
+            .select("rank", "alert_id", "animal_id", F.coalesce("_name", F.lit("")).alias("animal_name"),
+                    "alert_type", "detected_value", "status", "created_at"))
 
 
 def employee_corrections(careless_docs: DataFrame, audit_docs: DataFrame, k: int = 20) -> DataFrame:
-    """Per employee: the ``k`` newest careless entries and ``k`` newest corrections of their records."""
-    careless = normalize_careless_logs(careless_docs).select(
-        F.col("employee_id").alias("e_id"), F.lit("careless").alias("source"),
-        F.col("careless_id").alias("doc_id"), F.col("created_at").alias("ts"),
-        F.col("original_value").cast("string").alias("old_value"),
-        F.col("corrected_value").cast("string").alias("new_value"))
+    """Per employee: the ``k`` newest careless entries and ``k`` newest corrections of their records.
+
+    The per-(employee, source) rank filter becomes a partial top-k before the
+    shuffle, so an employee with a long history sends k rows per split.
+    """
+    careless = careless_docs.select(
+        text("employee_id").alias("e_id"), F.lit("careless").alias("source"),
+        F.col("_id").alias("doc_id"), time("created_at").alias("ts"),
+        text("original_value").alias("old_value"), text("corrected_value").alias("new_value"))
     audits = (audit_docs.where(text("event_type") == "DATA_CORRECTION").select(
         text("original_creator_id").alias("e_id"), F.lit("audit").alias("source"),
         F.col("_id").alias("doc_id"), time("timestamp").alias("ts"),
@@ -171,24 +202,31 @@ def employee_corrections(careless_docs: DataFrame, audit_docs: DataFrame, k: int
     w = Window.partitionBy("e_id", "source").orderBy(F.col("ts").desc_nulls_last(),
                                                      F.col("doc_id").desc_nulls_last())
     both = careless.unionByName(audits).where(F.col("e_id").isNotNull())
-    return (both.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n"))
+    return both.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n")
 
 
 def data_health_report(ledger: DataFrame, docs: DataFrame, employee: DataFrame,
                        shifts: DataFrame, as_of: str | datetime = "2025-12-01 00:00:00") -> DataFrame:
-    """Operational smoke checks as data: table sizes, an active admin, a current shift."""
+    """Operational smoke checks as data: table sizes, an active admin, a current shift.
+
+    ``docs`` is the distinct document frame of all collections. Each check is a
+    one-row aggregate (partial counts per split, one merge); the rows are
+    stacked with a union.
+    """
     t = F.lit(as_of).cast("timestamp_ntz")
-    doc_counts = [F.count_if(F.col("collection") == c).alias(c) for c in
-                  ("health_alerts", "careless_logs", "audit_logs", "login_logs")]
-    counts = (ledger.agg(F.countDistinct("stock_entry_id").alias("ledger_rows"))
-              .crossJoin(docs.dropDuplicates(["_id", "collection", "doc"]).agg(*doc_counts))
-              .crossJoin(employee.agg(F.count_if((F.col("role") == "Admin") & (F.col("status") == "active"))
-                                      .alias("active_admins")))
-              .crossJoin(shifts.agg(F.count_if((F.col("shift_start") <= t) & (t <= F.col("shift_end")))
-                                    .alias("current_shifts"))))
-    names = ["ledger_rows", "health_alerts", "careless_logs", "audit_logs", "login_logs",
-             "active_admins", "current_shifts"]
-    stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("observed"))
-                                  for n in names]))
-    return (counts.select(stacked.alias("c")).select("c.check", "c.observed")
-            .withColumn("passed", F.col("observed") > 0))
+
+    def check(name: str, df: DataFrame, observed: Column) -> DataFrame:
+        return df.agg(observed.cast("bigint").alias("observed")).select(
+            F.lit(name).alias("check"), "observed")
+
+    parts = [check("ledger_rows", ledger, F.countDistinct("stock_entry_id"))]
+    for c in ("health_alerts", "careless_logs", "audit_logs", "login_logs"):
+        parts.append(check(c, docs, F.count_if(F.col("collection") == c)))
+    parts.append(check("active_admins", employee,
+                       F.count_if((F.col("role") == "Admin") & (F.col("status") == "active"))))
+    parts.append(check("current_shifts", shifts,
+                       F.count_if((F.col("shift_start") <= t) & (t <= F.col("shift_end")))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passed", F.col("observed") > 0)

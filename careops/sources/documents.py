@@ -64,8 +64,9 @@ def time(name: str) -> Column:
 
 
 def is_object_field(name: str) -> Column:
-    return F.coalesce(F.schema_of_variant(F.variant_get(F.col("v"), f"$.{name}")).startswith("OBJECT"),
-                      F.lit(False))
+    """True when field ``name`` holds a JSON object."""
+    sub = F.try_variant_get(F.col("v"), f"$.{name}", "variant")
+    return F.coalesce(F.schema_of_variant(sub).startswith("OBJECT"), F.lit(False))
 
 
 def typed_fields(collection: str) -> list[Column]:
