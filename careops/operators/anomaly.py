@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careops.functions.ordering import id_number, newest_first, oldest_first
+from careops.functions.ordering import id_number, newest_first
+from careops.operators.series import DEFAULT_BUCKET, HALO, timeline
 
 
 @dataclass(frozen=True)
@@ -83,36 +84,26 @@ def latest_check(facts: DataFrame, rule: SeriesRule, key: str = "a_id") -> DataF
                                                        rule.threshold), "source_id")
 
 
-def drop_copies_in_order(facts: DataFrame, rule: SeriesRule, key: str = "a_id") -> DataFrame:
-    """Drop exact copies inside the per-animal time order (copies sort next to each other).
-
-    Dropping them here, instead of with a separate distinct, keeps the whole
-    history check on one shuffle by animal.
-    """
-    w = Window.partitionBy(key).orderBy(*oldest_first(rule.time_col, rule.id_col))
-    prev = F.lag(rule.id_col).over(w)
-    return (facts.withColumn("_prev_id", prev)
-            .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col(rule.id_col)))
-            .drop("_prev_id"))
-
-
-def history_check(facts: DataFrame, rule: SeriesRule, key: str = "a_id") -> DataFrame:
+def history_check(facts: DataFrame, rule: SeriesRule, key: str = "a_id",
+                  width: str = DEFAULT_BUCKET) -> DataFrame:
     """The rule's verdict at every record, as computed right after it was written.
 
     Each record is compared with the mean of up to ``take - 1`` earlier non-null
-    values of its animal. Output: id, a_id, time, current, baseline, pct, verdict.
+    values of its animal. The look-back runs per (animal, time bucket) with a
+    halo of earlier rows (``careops.operators.series``), so a hot animal is
+    spread over many tasks. Output: id, a_id, time, current, baseline, pct, verdict.
     """
     earlier = rule.take - 1
     min_prior = rule.min_taken - 1
-    series = drop_copies_in_order(
-        facts.where(F.col(rule.value_col).isNotNull())
-             .select(rule.id_col, key, rule.time_col, rule.value_col), rule, key)
-    w = Window.partitionBy(key).orderBy(*oldest_first(rule.time_col, rule.id_col))
+    series = (facts.where(F.col(rule.value_col).isNotNull())
+              .select(rule.id_col, key, rule.time_col, rule.value_col))
+    rows, w = timeline(series, key, rule.time_col, rule.id_col, earlier, width=width)
     frame = w.rowsBetween(-earlier, -1)
     value = F.col(rule.value_col)
-    scored = (series
+    scored = (rows
               .withColumn("_n", F.count(value).over(frame))
-              .withColumn("_sum", F.sum(value).over(frame)))
+              .withColumn("_sum", F.sum(value).over(frame))
+              .where(~F.col(HALO)))
     current = value.cast("double")
     baseline = F.col("_sum").cast("double") / F.col("_n")
     enough = F.col("_n") >= F.lit(max(min_prior, 1))

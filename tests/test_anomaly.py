@@ -93,3 +93,10 @@ def test_daily_scan_matches_sql_and_reruns_add_nothing(spark, small):
     plans.daily_anomaly_scan(spark, small, scan_time=when)
     plans.daily_anomaly_scan(spark, small, scan_time=when + dt.timedelta(days=1))
     assert spark.read.parquet(log).count() == first == out.count()
+
+
+@pytest.mark.parametrize("width", ["1 minute", "7 days", "3650 days"])
+def test_history_does_not_depend_on_bucket_width(spark, small, width):
+    from careops.sources.tables import read_table
+    states = read_table(spark, small, "animal_state_record")
+    assert_same(op.history_check(states, op.WEIGHT_RULE, width=width), small, plans.WEIGHT_ANOMALY_HISTORY_SQL)
