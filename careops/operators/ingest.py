@@ -145,24 +145,33 @@ def _grams(col: str) -> Column:
     return (F.col(col) * 1000).cast("long")
 
 
-def admit_feedings(candidates: DataFrame, restocks: DataFrame, ledger: DataFrame) -> DataFrame:
+def opening_grams(ledger: DataFrame) -> DataFrame:
+    """f_id, grams: each feed's stock as the sum of its distinct ledger entries, in integer grams."""
+    return (ledger.dropDuplicates(["stock_entry_id"]).groupBy("f_id")
+            .agg((F.sum("quantity_delta_kg") * 1000).cast("long").alias("grams")))
+
+
+def admit_feedings(candidates: DataFrame, restocks: DataFrame, ledger: DataFrame | None = None,
+                   opening: DataFrame | None = None) -> DataFrame:
     """Stock admission: request_id, accepted, balance_after for feedings that passed every other check.
 
     ``candidates``: request_id, received_at, f_id, amount; ``restocks``:
     accepted restocks with request_id, received_at, f_id, amount. A feed opens
-    at the sum of its distinct ledger entries. Rows are hash-partitioned by feed
-    and sorted, so a feed's events are folded in one ordered pass.
+    at ``opening`` (f_id, grams) when given, else at the sum of its distinct
+    ledger entries. Rows are hash-partitioned by feed and sorted, so a feed's
+    events are folded in one ordered pass.
     """
     feeds_used = candidates.select("f_id").distinct()
-    opening = (ledger.dropDuplicates(["stock_entry_id"]).join(feeds_used, "f_id", "left_semi")
-               .groupBy("f_id").agg((F.sum("quantity_delta_kg") * 1000).cast("long").alias("grams"))
-               .select("f_id", F.lit(OPENING).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("received_at"),
-                       F.lit(None).cast("bigint").alias("request_id"), "grams"))
+    start = opening if opening is not None else opening_grams(ledger)
+    opening_rows = (start.join(feeds_used, "f_id", "left_semi")
+                    .select("f_id", F.lit(OPENING).alias("kind"),
+                            F.lit(None).cast("timestamp_ntz").alias("received_at"),
+                            F.lit(None).cast("bigint").alias("request_id"), "grams"))
     adds = restocks.join(feeds_used, "f_id", "left_semi").select(
         "f_id", F.lit(RESTOCK).alias("kind"), "received_at", "request_id", _grams("amount").alias("grams"))
     takes = candidates.select("f_id", F.lit(FEEDING).alias("kind"), "received_at", "request_id",
                               _grams("amount").alias("grams"))
-    events = (opening.unionByName(adds).unionByName(takes)
+    events = (opening_rows.unionByName(adds).unionByName(takes)
               .withColumn("_first", F.col("kind") != OPENING)
               .repartition("f_id")
               .sortWithinPartitions(F.col("f_id").asc_nulls_first(), "_first", "received_at", "request_id")
@@ -172,6 +181,14 @@ def admit_feedings(candidates: DataFrame, restocks: DataFrame, ledger: DataFrame
                          (F.col("balance_grams").cast("decimal(28,0)") / 1000).cast(KG).alias("balance_after"))
 
 
+def closing_grams(opening: DataFrame, restocks: DataFrame, decided: DataFrame) -> DataFrame:
+    """f_id, grams after the events: opening plus restocks minus accepted feedings (an aggregate)."""
+    moves = (restocks.select("f_id", _grams("amount").alias("grams"))
+             .unionByName(decided.where("accepted").select("f_id", (-_grams("amount")).alias("grams"))))
+    return (opening.select("f_id", "grams").unionByName(moves)
+            .groupBy("f_id").agg(F.sum("grams").cast("long").alias("grams")))
+
+
 def ingest_feedings(requests: DataFrame, restock_requests: DataFrame, feeds: DataFrame, ledger: DataFrame,
                     feedings: DataFrame, shifts: DataFrame, animal: DataFrame, species: DataFrame,
                     skills: DataFrame) -> DataFrame:
