@@ -68,25 +68,26 @@ def _with_halo(facts: DataFrame, tail: DataFrame, key: str, time_col: str, order
                probes: DataFrame | None) -> DataFrame:
     """Facts and probes plus the halo of every (key, bucket) that holds either.
 
-    Each tail fact carries the list of the ``k`` facts ending at it. One marker
-    row per (key, bucket), sorted at the bucket's start before its facts, takes
-    the list of the newest fact before it; those lists are the halos.
+    Each tail fact carries the list of the ``k`` facts ending at it. In one
+    ordered pass per key over the tail (and one marker row per bucket that
+    holds probes, sorted at the bucket's start), the first row of each bucket
+    takes the list of the newest fact before it; those lists are the halos.
     """
     cols = facts.columns
     per_key = Window.partitionBy(key).orderBy(*ordered(order))
     upto = tail.withColumn("_upto", F.collect_list(F.struct(*cols)).over(per_key.rowsBetween(-(k - 1), 0)))
-    buckets = tail.select(key, BUCKET)
+    rows = upto
     if probes is not None:
-        buckets = buckets.unionByName(probes.select(key, BUCKET))
-    markers = buckets.distinct()
-    for name, dtype in upto.dtypes:
-        if name not in (key, BUCKET):
-            markers = markers.withColumn(name, F.lit(None).cast(dtype))
-    markers = markers.withColumn(time_col, F.col(BUCKET)).withColumn(FACT_FIRST, F.lit(-1))
-    halo_list = F.last("_upto", ignorenulls=True).over(per_key.rowsBetween(Window.unboundedPreceding, -1))
-    halo = (upto.unionByName(markers.select(*upto.columns))
-            .withColumn("_before", halo_list)
-            .where((F.col(FACT_FIRST) == -1) & F.col("_before").isNotNull())
+        markers = probes.select(key, BUCKET).distinct()
+        for name, dtype in upto.dtypes:
+            if name not in (key, BUCKET):
+                markers = markers.withColumn(name, F.lit(None).cast(dtype))
+        markers = markers.withColumn(time_col, F.col(BUCKET)).withColumn(FACT_FIRST, F.lit(-1))
+        rows = upto.unionByName(markers.select(*upto.columns))
+    first_in_bucket = F.coalesce(F.lag(BUCKET).over(per_key) != F.col(BUCKET), F.lit(True))
+    before = F.last("_upto", ignorenulls=True).over(per_key.rowsBetween(Window.unboundedPreceding, -1))
+    halo = (rows.select(BUCKET, first_in_bucket.alias("_first"), before.alias("_before"))
+            .where(F.col("_first") & F.col("_before").isNotNull())
             .select(F.col(BUCKET).alias("_target"), F.explode("_before").alias("_h"))
             .select("_h.*", "_target").drop(BUCKET).withColumnRenamed("_target", BUCKET)
             .select(*cols).withColumn(HALO, F.lit(True)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,14 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep streaming checkpoints there, so it must be a
-    folder every executor can reach. It is read from the session; a job never
-    invents one.
+    folder every executor can reach. It is read from the session. Only a
+    single-machine session (master ``local``) without the setting gets a
+    fresh scratch folder of its own; on a cluster the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        path = set_checkpoint_dir_if_unset(spark, tempfile.mkdtemp(prefix="careops-checkpoint-"))
     return path.rstrip("/")
 
 
