@@ -89,3 +89,32 @@ def on_duty_animals(shifts: DataFrame, animal: DataFrame,
     """Each keeper's animals from the shifts covering ``as_of``; one row per pair."""
     pairs = covering(shifts, as_of).where(F.col("a_id").isNotNull()).select("e_id", "a_id").distinct()
     return pairs.join(animal, "a_id", "inner").select("e_id", "a_id", "a_name", "species")
+
+
+def reference_lookup(name: str, animal: DataFrame, feeds: DataFrame, employee: DataFrame,
+                     species: DataFrame) -> DataFrame:
+    """One code list in key order: 'animal', 'feeds', 'employee', 'species' or 'task' (code, label, extra)."""
+    if name == "animal":
+        df = animal.select(F.col("a_id").alias("code"), F.col("a_name").alias("label"),
+                           F.col("species").alias("extra"))
+    elif name == "feeds":
+        df = feeds.select(F.col("f_id").alias("code"), F.col("feed_name").alias("label"),
+                          F.col("category").alias("extra"))
+    elif name == "employee":
+        df = employee.select(F.col("e_id").alias("code"), F.col("e_name").alias("label"),
+                             F.col("role").alias("extra"))
+    elif name == "species":
+        df = species.select(F.col("s_name").alias("code"), F.col("s_name").alias("label"),
+                            F.col("required_skill").alias("extra"))
+    elif name == "task":
+        df = animal.sparkSession.createDataFrame([(t, t, None) for t in TASK_IDS], "code string, label string, "
+                                                                                 "extra string")
+    else:
+        raise ValueError(f"unknown code list {name!r}")
+    return df.orderBy("code")
+
+
+def species_diet(diet: DataFrame, feeds: DataFrame, species: DataFrame, name: str | None = None) -> DataFrame:
+    """Feeds each known species may eat (one species when named), by species, category and ID."""
+    d = diet.join(species.select(F.col("s_name").alias("species")), "species", "left_semi")
+    return diet_settings(d, feeds, name)

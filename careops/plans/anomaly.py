@@ -48,6 +48,20 @@ def anomaly_scan(spark: SparkSession, root: str) -> DataFrame:
                            op.latest_check(feedings, op.FEEDING_RULE))
 
 
+def anomaly_alerts(spark: SparkSession, root: str, scan_time: datetime | str = "2025-12-01 00:00:00") -> DataFrame:
+    """The scan's anomalies as pending health-alert rows, as the scan appends them to the alert log.
+
+    The expected range is kept both as numbers and as the service's 'low-high' text with one decimal.
+    """
+    alerts = anomaly_scan(spark, root)
+    return alerts.select(
+        "alert_id", F.col("a_id").alias("animal_id"), "alert_type", "kind",
+        F.col("current").alias("detected_value"), "expected_low", "expected_high",
+        F.format_string("%.1f-%.1f", "expected_low", "expected_high").alias("expected_range"),
+        "status", F.lit(None).cast("string").alias("recorded_by"),
+        F.lit(scan_time).cast("timestamp_ntz").alias("created_at"))
+
+
 def daily_anomaly_scan(spark: SparkSession, root: str, scan_time: datetime | None = None,
                        log_path: str | None = None) -> DataFrame:
     """Run the scan and append one pending alert per anomaly to the health alert log.
@@ -58,12 +72,7 @@ def daily_anomaly_scan(spark: SparkSession, root: str, scan_time: datetime | Non
     """
     scan_time = scan_time or datetime.now().replace(microsecond=0)
     alerts = anomaly_scan(spark, root)
-    log_rows = alerts.select(
-        "alert_id", F.col("a_id").alias("animal_id"), "alert_type", "kind",
-        F.col("current").alias("detected_value"), "expected_low", "expected_high",
-        F.format_string("%.1f-%.1f", "expected_low", "expected_high").alias("expected_range"),
-        "status", F.lit(None).cast("string").alias("recorded_by"),
-        F.lit(scan_time).cast("timestamp_ntz").alias("created_at"))
+    log_rows = anomaly_alerts(spark, root, scan_time)
     path = log_path or f"{output_root(spark)}/health_alert_log"
     append_log(spark, log_rows, path, "alert_id", "scan-" + scan_time.strftime("%Y%m%dT%H%M%S"))
     return alerts
@@ -148,3 +157,6 @@ SELECT h.a_id, a.a_name, h.kind, h.current, h.baseline, h.pct, h.alert_type,
        substr(sha256(h.alert_type || '|' || h.src), 1, 24) AS alert_id
 FROM hits h JOIN animal a ON a.a_id = h.a_id AND a.life_status = 'In_Zoo'
 """
+
+# The scan's rows are the daily scan's result without the log sink.
+ANOMALY_SCAN_SQL = DAILY_ANOMALY_SCAN_SQL

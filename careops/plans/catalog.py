@@ -65,6 +65,18 @@ def on_duty_animals(spark: SparkSession, root: str,
                               read_table(spark, root, "animal"), as_of)
 
 
+def reference_lookup(spark: SparkSession, root: str, name: str = "animal") -> DataFrame:
+    """One of the service's code lists in key order."""
+    return op.reference_lookup(name, read_table(spark, root, "animal"), read_table(spark, root, "feeds"),
+                               read_table(spark, root, "employee"), read_table(spark, root, "species"))
+
+
+def species_diet(spark: SparkSession, root: str, species: str | None = None) -> DataFrame:
+    """Feeds each known species (or the named one) may eat."""
+    return op.species_diet(read_table(spark, root, "animal_diet"), read_table(spark, root, "feeds"),
+                           read_table(spark, root, "species"), species)
+
+
 # Reference SQL (DuckDB).
 LIST_SPECIES_SQL = "SELECT s_name FROM species ORDER BY s_name"
 LIST_FEEDS_SQL = "SELECT f_id, feed_name, category FROM feeds ORDER BY category, f_id"

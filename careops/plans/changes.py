@@ -119,6 +119,16 @@ def correct_records(spark: SparkSession, root: str, out: str | None = None) -> D
                     "original_creator")
 
 
+def retract_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts accepted weight corrections retract, each with the careless entry it logs."""
+    feedings = read_table(spark, root, "feeding_records")
+    states = read_table(spark, root, "animal_state_record")
+    d = op.correct_records(_requests(spark, root, "correct_record"), feedings, states,
+                           read_table(spark, root, "feeds"))
+    alerts = normalize_alerts(documents(read_table(spark, root, "care_documents"), "health_alerts"))
+    return op.retract_alerts(d, alerts)
+
+
 def triage_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Confirm alerts or drop them as input errors with a careless entry; writes the next alert table."""
     out = _out(spark, "triage_alerts", out)

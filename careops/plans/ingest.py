@@ -15,7 +15,7 @@ from careops.operators import access
 from careops.operators import anomaly as anomaly_op
 from careops.operators import ingest as op
 from careops.session import output_root
-from careops.sources.requests import parsed_requests
+from careops.sources.requests import field, parsed_requests
 from careops.sources.sinks import append_log, write_snapshot
 from careops.sources.tables import read_table
 
@@ -105,6 +105,34 @@ def assign_shifts(spark: SparkSession, root: str, out: str | None = None) -> Dat
                          "shift_id")
 
 
+def shift_permission(spark: SparkSession, root: str) -> DataFrame:
+    """The permission verdict of every feeding and weighing request: 'ok', 'no_shift' or 'missing_skill'.
+
+    The requesting user, the named animal and the request time are checked
+    against the roster and certificates as the service checks them.
+    """
+    reqs = parsed_requests(read_table(spark, root, "action_requests")).where(
+        F.col("action").isin("add_feeding", "add_animal_state") & F.col("is_object"))
+    events = reqs.select("request_id", "action", field("user_id").alias("e_id"),
+                         field("a_id").alias("a_id"), F.col("received_at").alias("ts"))
+    checked = access.permission(events, *_dims(spark, root))
+    return checked.select("request_id", "action", "e_id", "a_id", "ts",
+                          F.coalesce("permission_reason", F.lit("ok")).alias("verdict"))
+
+
+def admit_feedings(spark: SparkSession, root: str) -> DataFrame:
+    """Stock admission alone: feeding requests that passed every other check, admitted per feed in order.
+
+    Output: request_id, f_id, amount, accepted, balance_after.
+    """
+    pre = op.feeding_checks(_requests(spark, root, "add_feeding"), *_dims(spark, root))
+    restocks = op.restock_decisions(_requests(spark, root, "add_inventory_stock"),
+                                    read_table(spark, root, "feeds")).where("accepted")
+    candidates = pre.where(F.col("pre_reason").isNull())
+    admitted = op.admit_feedings(candidates, restocks, read_table(spark, root, "feeding_inventory"))
+    return candidates.select("request_id", "f_id", "amount").join(admitted, "request_id")
+
+
 def unauthorized_activity(spark: SparkSession, root: str) -> DataFrame:
     """Recorded feedings and weighings by staff not permitted to handle that animal then."""
     return access.unauthorized_activity(read_table(spark, root, "feeding_records"),
@@ -176,3 +204,10 @@ SELECT request_id, reason IS NULL AS accepted, reason, a_id, weight, state_id,
             ORDER BY received_at, request_id))::DECIMAL(38,0)::VARCHAR END AS record_id
 FROM d
 """
+
+SHIFT_PERMISSION_SQL = f"""
+WITH r AS (SELECT request_id, action, payload ->> '$.user_id' AS e_id, payload ->> '$.a_id' AS a_id, received_at AS ts
+           FROM {_REQ} WHERE action IN ('add_feeding', 'add_animal_state') AND {_OBJ}),
+{_permission_sql('r')}
+SELECT request_id, action, e_id, a_id, ts, coalesce(permission_reason, 'ok') AS verdict FROM pr
+"""

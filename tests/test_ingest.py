@@ -19,6 +19,7 @@ CASES = [
     (plans.unauthorized_activity, plans.UNAUTHORIZED_ACTIVITY_SQL),
     (plans.ingest_restocks, plans.INGEST_RESTOCKS_SQL),
     (plans.ingest_weights, plans.INGEST_WEIGHTS_SQL),
+    (plans.shift_permission, plans.SHIFT_PERMISSION_SQL),
 ]
 
 
