@@ -86,7 +86,6 @@ def requests_df(spark, action, payloads):
 
 
 def test_admission_refuses_then_accepts_smaller(spark):
-    feeds = spark.createDataFrame([("F1", "Fish", "Meat")], SCHEMAS["feeds"])
     ledger = spark.createDataFrame([("1", "F1", Decimal("10.000"), dt.datetime(2025, 1, 1), "purchase", None)],
                                    SCHEMAS["feeding_inventory"])
     cand = spark.createDataFrame(
@@ -95,7 +94,6 @@ def test_admission_refuses_then_accepts_smaller(spark):
         "request_id bigint, received_at timestamp_ntz, f_id string, amount decimal(18,3)")
     restock = spark.createDataFrame([(4, dt.datetime(2025, 12, 1, 4), "F1", Decimal("4"))],
                                     "request_id bigint, received_at timestamp_ntz, f_id string, amount decimal(18,3)")
-    del feeds
     got = {r["request_id"]: (r["accepted"], r["balance_after"]) for r in
            op.admit_feedings(cand, restock, ledger).collect()}
     assert got == {1: (True, Decimal("4.000")), 2: (False, Decimal("4.000")), 3: (True, Decimal("1.000")),
