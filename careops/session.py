@@ -35,6 +35,16 @@ def build_session(master: str | None = None, app_name: str = "careops",
     return builder.getOrCreate()
 
 
+# Where a single-machine session without ``spark.checkpoint.dir`` keeps its scratch checkpoint folder.
+LOCAL_CHECKPOINT_KEY = "careops.checkpoint.dir"
+
+
+def _named_checkpoint_dir(spark: SparkSession) -> str | None:
+    return (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+            or spark.conf.get(LOCAL_CHECKPOINT_KEY, None))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -43,9 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     single-machine session (master ``local``) without the setting gets a
     fresh scratch folder of its own; on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    path = _named_checkpoint_dir(spark)
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
@@ -67,12 +75,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def set_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
-    """Use ``path`` as checkpoint folder only when the session names none (tests)."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    """Use ``path`` as checkpoint folder only when the session names none (tests, single machine).
+
+    ``spark.checkpoint.dir`` can only be set at launch, so the folder is given
+    to the SparkContext and remembered under ``LOCAL_CHECKPOINT_KEY``.
+    """
+    current = _named_checkpoint_dir(spark)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(current)
         return current
     os.makedirs(path, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
+    spark.conf.set(LOCAL_CHECKPOINT_KEY, path)
     return path
