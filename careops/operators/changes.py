@@ -164,16 +164,39 @@ def apply_last(employee: DataFrame, decisions: DataFrame, name: str) -> DataFram
             .withColumn(name, F.coalesce("_new", F.col(name))).drop("_new").select(*employee.columns))
 
 
-def _kg_text(c: Column) -> Column:
+def kg_text(c: Column) -> Column:
     return c.cast("decimal(18,3)").cast("string")
 
 
+def correctable_records(feedings: DataFrame, states: DataFrame) -> DataFrame:
+    """Records a correction may name: table, record_id, creator, a_id, stored values as text, ``_from``.
+
+    ``_from`` (null here) is the arrival key from which a record exists, for
+    records added by earlier requests of the same run.
+    """
+    f = feedings.dropDuplicates(["feeding_id"]).select(
+        F.lit("feeding_records").alias("table"), F.col("feeding_id").alias("record_id"),
+        F.col("fed_by").alias("_creator"), "a_id", kg_text(F.col("feeding_amount_kg")).alias("_amount"),
+        F.col("f_id").alias("_fid"), F.lit(None).cast("string").alias("_weight"))
+    s = states.dropDuplicates(["record_id"]).select(
+        F.lit("animal_state_record").alias("table"), "record_id", F.col("recorded_by").alias("_creator"), "a_id",
+        F.lit(None).cast("string").alias("_amount"), F.lit(None).cast("string").alias("_fid"),
+        kg_text(F.col("weight")).alias("_weight"))
+    return f.unionByName(s).withColumn("_from", F.lit(None).cast("struct<received_at:timestamp_ntz,"
+                                                                     "request_id:bigint>"))
+
+
 def correct_records(requests: DataFrame, feedings: DataFrame, states: DataFrame, feeds: DataFrame) -> DataFrame:
     """Field corrections in order: one decision per request with old and new values as text.
 
     Output: request_id, received_at, user_id, accepted, reason, table, record_id,
     field, old_value, new_value, original_creator, a_id.
     """
+    return correction_decisions(requests, correctable_records(feedings, states), feeds)
+
+
+def correction_decisions(requests: DataFrame, records: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Corrections against ``records`` (see ``correctable_records``); a record counts once it exists."""
     r = requests.select("request_id", "received_at", "is_object", field("user_id").alias("user_id"),
                         field("table").alias("table"), field("record_id").alias("record_id"),
                         field("col_name").alias("field"), field("new_val").alias("_raw"))
@@ -182,26 +205,19 @@ def correct_records(requests: DataFrame, feedings: DataFrame, states: DataFrame,
         allowed = allowed | ((F.col("table") == t) & (F.col("field") == c))
     numeric = F.col("field").isin("feeding_amount_kg", "weight")
     number = to_kg(F.col("_raw"))
-    f = feedings.dropDuplicates(["feeding_id"]).select(
-        F.lit("feeding_records").alias("table"), F.col("feeding_id").alias("record_id"),
-        F.col("fed_by").alias("_creator"), "a_id", _kg_text(F.col("feeding_amount_kg")).alias("_amount"),
-        F.col("f_id").alias("_fid"), F.lit(None).cast("string").alias("_weight"))
-    s = states.dropDuplicates(["record_id"]).select(
-        F.lit("animal_state_record").alias("table"), "record_id", F.col("recorded_by").alias("_creator"), "a_id",
-        F.lit(None).cast("string").alias("_amount"), F.lit(None).cast("string").alias("_fid"),
-        _kg_text(F.col("weight")).alias("_weight"))
-    records = f.unionByName(s).withColumn("_exists", F.lit(True))
     known_feed = feeds.select(F.col("f_id").alias("_raw"), F.lit(True).alias("_feed_ok"))
-    j = r.join(records, ["table", "record_id"], "left").join(known_feed, "_raw", "left")
+    j = (r.join(records.withColumn("_exists", F.lit(True)), ["table", "record_id"], "left")
+         .join(known_feed, "_raw", "left"))
+    exists = F.col("_exists").isNotNull() & (F.col("_from").isNull() | (F.col("_from") < _arrival()))
     reason = first_failure([
         (~F.col("is_object"), "malformed"),
         (~allowed, "bad_field"),
         (numeric & number.isNull(), "not_numeric"),
         (numeric & (number < 0), "negative"),
         ((F.col("field") == "f_id") & F.col("_feed_ok").isNull(), "unknown_feed"),
-        (F.col("_exists").isNull(), "unknown_record"),
+        (~exists, "unknown_record"),
     ])
-    new_value = F.when(numeric, _kg_text(number)).otherwise(F.col("_raw"))
+    new_value = F.when(numeric, kg_text(number)).otherwise(F.col("_raw"))
     original = (F.when(F.col("field") == "feeding_amount_kg", F.col("_amount"))
                 .when(F.col("field") == "f_id", F.col("_fid")).otherwise(F.col("_weight")))
     d = _decide(j, reason).withColumn("new_value", new_value).withColumn("_original", original)
