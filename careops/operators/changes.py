@@ -27,6 +27,7 @@ from careops.functions.parsing import to_kg
 from careops.operators.ids import positions
 from careops.operators.logs import OPEN_STATUSES
 from careops.operators.series import HALO, timeline
+from careops.session import materialize
 from careops.sources.documents import text
 from careops.sources.requests import ARRIVAL, field, first_failure, nonempty
 
@@ -109,7 +110,8 @@ def grant_skills(requests: DataFrame, employee: DataFrame, skills: DataFrame) ->
         (~F.col("skill_name").isin(*SKILLS), "bad_skill"),
         (F.col("_staff").isNull(), "unknown_employee"),
         (~F.col("_first"), "already_held")])
-    d = _decide(j, reason).select("request_id", "received_at", "e_id", "skill_name", "accepted", "reason")
+    d = materialize(_decide(j, reason).select("request_id", "received_at", "e_id", "skill_name", "accepted",
+                                              "reason"))
     top = skills.agg(F.coalesce(F.max("skill_id"), F.lit(0)).alias("m")).first()["m"]
     accepted = (positions(d.where("accepted"), [F.col(c).asc() for c in ARRIVAL], "_pos")
                 .withColumn("skill_id", (F.lit(top) + 1 + F.col("_pos")).cast("bigint")).drop("_pos"))

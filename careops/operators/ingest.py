@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from careops.functions.parsing import to_double, wall_time
 from careops.operators.access import permission
 from careops.operators.ids import assign_after_max, max_numeric_id_value, positions
+from careops.session import materialize
 from careops.sources.requests import ARRIVAL, field, first_failure, kg, nonempty
 from careops.sources.tables import TASK_IDS
 
@@ -56,7 +57,7 @@ def restock_decisions(requests: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def ingest_restocks(requests: DataFrame, feeds: DataFrame, ledger: DataFrame) -> DataFrame:
     """Restock decisions with stock_entry_id for accepted rows (after the ledger's largest number)."""
-    d = restock_decisions(requests, feeds)
+    d = materialize(restock_decisions(requests, feeds))
     accepted = assign_after_max(d.where("accepted"), arrival_order(), ledger, "stock_entry_id", "stock_entry_id")
     rejected = d.where("NOT accepted").withColumn("stock_entry_id", F.lit(None).cast("string"))
     return accepted.unionByName(rejected)
@@ -86,7 +87,7 @@ def weight_decisions(requests: DataFrame, shifts: DataFrame, animal: DataFrame,
 def ingest_weights(requests: DataFrame, states: DataFrame, shifts: DataFrame, animal: DataFrame,
                    species: DataFrame, skills: DataFrame) -> DataFrame:
     """Weighing decisions with record_id for accepted rows (after the table's largest number)."""
-    d = weight_decisions(requests, shifts, animal, species, skills)
+    d = materialize(weight_decisions(requests, shifts, animal, species, skills))
     accepted = assign_after_max(d.where("accepted"), arrival_order(), states, "record_id", "record_id")
     rejected = d.where("NOT accepted").withColumn("record_id", F.lit(None).cast("string"))
     return accepted.unionByName(rejected)
@@ -204,6 +205,7 @@ def ingest_feedings(requests: DataFrame, restock_requests: DataFrame, feeds: Dat
                .withColumn("reason", F.coalesce("pre_reason", F.when(~F.col("accepted"), F.lit("insufficient_stock"))))
                .withColumn("accepted", F.col("reason").isNull())
                .drop("pre_reason"))
+    decided = materialize(decided)
     accepted = positions(decided.where("accepted"), arrival_order(), "_pos")
     top_f = max_numeric_id_value(feedings, "feeding_id").first()["_max_id"]
     top_s = max_numeric_id_value(ledger, "stock_entry_id").first()["_max_id"]
@@ -260,7 +262,7 @@ def lacks_for_shift(requests: DataFrame, animal: DataFrame, species: DataFrame,
 def assign_shifts(requests: DataFrame, shifts: DataFrame, employee: DataFrame, animal: DataFrame,
                   species: DataFrame, skills: DataFrame) -> DataFrame:
     """Shift decisions with shift_id 'S' + next number (4 digits at least) for accepted rows."""
-    d = shift_decisions(requests, employee, animal, species, skills)
+    d = materialize(shift_decisions(requests, employee, animal, species, skills))
     accepted = assign_after_max(d.where("accepted"), arrival_order(), shifts, "shift_id", "shift_id",
                                 prefix="S", pad=4)
     rejected = d.where("NOT accepted").withColumn("shift_id", F.lit(None).cast("string"))

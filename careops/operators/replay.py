@@ -35,6 +35,7 @@ from careops.operators.access import GENERAL, SUPERUSERS, required_skill
 from careops.operators.ids import max_numeric_id_value, positions
 from careops.operators.logs import OPEN_STATUSES, normalize_alerts
 from careops.operators.series import HALO, timeline
+from careops.session import materialize
 from careops.sources.requests import ACTION_FIELDS, READ_ONLY_ACTIONS, field, first_failure, kg, nonempty
 from careops.sources.tables import TASK_IDS
 
@@ -78,13 +79,13 @@ def _ordered_ids(accepted: DataFrame, existing: DataFrame, id_col: str, new_col:
 
 def staff_phase(reqs: DataFrame, employee: DataFrame, skills: DataFrame) -> dict[str, DataFrame]:
     """New employees, status and role changes, logins and certificate grants, each as of its arrival."""
-    adds = ch.add_employees(reqs.where(F.col("action") == "add_employee"), employee)
+    adds = materialize(ch.add_employees(reqs.where(F.col("action") == "add_employee"), employee))
     arrivals = reqs.select("request_id", "received_at", "_o")
     new_emp = (adds.where("accepted").join(arrivals, "request_id")
                .select("e_id", "e_name", "role", "sex", "password_hash", F.col("_o").alias("_from"),
                        "received_at", "request_id"))
-    emp_since = _since(employee.select("e_id", _never().alias("_from"))
-                       .unionByName(new_emp.select("e_id", "_from")), ["e_id"])
+    emp_since = materialize(_since(employee.select("e_id", _never().alias("_from"))
+                                   .unionByName(new_emp.select("e_id", "_from")), ["e_id"]))
     out = {"add_employee": adds.select("request_id", F.lit("add_employee").alias("action"), "accepted", "reason"),
            "new_employees": new_emp, "employee_since": emp_since}
 
@@ -97,7 +98,7 @@ def staff_phase(reqs: DataFrame, employee: DataFrame, skills: DataFrame) -> dict
         reason = first_failure([(~F.col("is_object"), "malformed"),
                                 (~F.coalesce(F.col("value").isin(*allowed), F.lit(False)), "bad_value"),
                                 (~F.col("_emp"), "unknown_employee")])
-        decided = u.withColumn("reason", reason)
+        decided = materialize(u.withColumn("reason", reason))
         out[action] = _decisions(decided, action, F.col("reason"))
         changes[name] = decided.where(F.col("reason").isNull()).select("e_id", "value", "received_at", "request_id")
     out["status_changes"], out["role_changes"] = changes["status"], changes["role"]
@@ -129,7 +130,7 @@ def staff_phase(reqs: DataFrame, employee: DataFrame, skills: DataFrame) -> dict
         (F.coalesce(F.col("_status_at") != "active", F.lit(True)), "inactive"),
         (F.col("_pw").isNull(), "no_credential"),
         (F.coalesce(F.sha2(F.col("_pw"), 256) != F.col("_hash"), F.lit(True)), "wrong_password")])
-    lg = lg.withColumn("reason", reason)
+    lg = materialize(lg.withColumn("reason", reason))
     out["login"] = _decisions(lg, "login", F.col("reason"))
     out["login_entries"] = lg.where(F.col("is_object")).select(
         "request_id", F.col("e_id").alias("employee_id"),
@@ -152,16 +153,16 @@ def staff_phase(reqs: DataFrame, employee: DataFrame, skills: DataFrame) -> dict
         (~F.col("skill_name").isin(*ch.SKILLS), "bad_skill"),
         (~F.col("_emp"), "unknown_employee"),
         (~F.col("_first"), "already_held")])
-    g = g.withColumn("reason", reason)
+    g = materialize(g.withColumn("reason", reason))
     out["add_employee_skill"] = _decisions(g, "add_employee_skill", F.col("reason"))
     top = skills.agg(F.coalesce(F.max("skill_id"), F.lit(0)).alias("m")).first()["m"]
     granted = (positions(g.where(F.col("reason").isNull()), [F.col("received_at").asc(), F.col("request_id").asc()],
                          "_pos")
                .withColumn("skill_id", (F.lit(top) + 1 + F.col("_pos")).cast("bigint")))
     out["new_skills"] = granted.select("skill_id", "e_id", "skill_name", F.col("_o").alias("_from"))
-    out["skill_since"] = _since(skills.select("e_id", "skill_name", _never().alias("_from"))
+    out["skill_since"] = materialize(_since(skills.select("e_id", "skill_name", _never().alias("_from"))
                                 .unionByName(out["new_skills"].select("e_id", "skill_name", "_from")),
-                                ["e_id", "skill_name"])
+                                ["e_id", "skill_name"]))
     return out
 
 
@@ -194,7 +195,7 @@ def shift_phase(reqs: DataFrame, shifts: DataFrame, animal: DataFrame, species:
         (~F.col("_emp"), "unknown_employee"),
         (lacks, "missing_skill"),
         (F.col("a_id").isNotNull() & F.col("_known_animal").isNull(), "unknown_animal")])
-    j = j.withColumn("reason", reason)
+    j = materialize(j.withColumn("reason", reason))
     accepted = j.where(F.col("reason").isNull())
     top = max_numeric_id_value(shifts, "shift_id", "S").first()["_max_id"]
     numbered = positions(accepted, [F.col("received_at").asc(), F.col("request_id").asc()], "_pos")
@@ -202,6 +203,7 @@ def shift_phase(reqs: DataFrame, shifts: DataFrame, animal: DataFrame, species:
     new_shifts = numbered.select(
         F.concat(F.lit("S"), F.when(F.length(n) >= 4, n).otherwise(F.lpad(n, 4, "0"))).alias("shift_id"),
         "e_id", "t_id", "shift_start", "shift_end", "a_id", F.col("_o").alias("_from"))
+    new_shifts = materialize(new_shifts)
     all_shifts = shifts.select("shift_id", "e_id", "t_id", "shift_start", "shift_end", "a_id",
                                _never().alias("_from")).unionByName(new_shifts)
     return {"assign_task": _decisions(j, "assign_task", F.col("reason")), "new_shifts": new_shifts,
@@ -253,6 +255,7 @@ def records_phase(reqs: DataFrame, tables: dict[str, DataFrame], shifts: dict[st
         (F.col("weight") <= 0, "not_positive"), (F.col("permission_reason") == "no_shift", "no_shift"),
         (F.col("permission_reason") == "missing_skill", "missing_skill"),
         (F.col("_known_animal").isNull(), "unknown_animal")]))
+    w = materialize(w)
     new_states = _ordered_ids(w.where(F.col("reason").isNull()), tables["animal_state_record"], "record_id",
                               "record_id").select(
         "record_id", "a_id", "weight", F.col("received_at").alias("datetime"), F.col("user_id").alias("recorded_by"),
@@ -272,6 +275,8 @@ def records_phase(reqs: DataFrame, tables: dict[str, DataFrame], shifts: dict[st
                                   tables["feeding_inventory"])
     f = (f.join(admitted, "request_id", "left")
          .withColumn("reason", F.coalesce("pre_reason", F.when(~F.col("accepted"), F.lit("insufficient_stock")))))
+    f = materialize(f)
+    restocks = materialize(restocks)
     new_feedings = _ordered_ids(f.where(F.col("reason").isNull()), tables["feeding_records"], "feeding_id",
                                 "feeding_id")
     ledger_moves = (new_feedings.select("request_id", "received_at", "f_id",
@@ -306,8 +311,8 @@ def corrections_phase(reqs: DataFrame, tables: dict[str, DataFrame], records: di
         F.lit("animal_state_record").alias("table"), "record_id", F.col("recorded_by").alias("_creator"), "a_id",
         F.lit(None).cast("string").alias("_amount"), F.lit(None).cast("string").alias("_fid"),
         ch.kg_text(F.col("weight")).alias("_weight"), "_from")
-    return ch.correction_decisions(reqs.where(F.col("action") == "correct_record"),
-                                   base.unionByName(added_f).unionByName(added_s), tables["feeds"])
+    return materialize(ch.correction_decisions(reqs.where(F.col("action") == "correct_record"),
+                                               base.unionByName(added_f).unionByName(added_s), tables["feeds"]))
 
 
 def weight_alerts_phase(tables: dict[str, DataFrame], records: dict[str, DataFrame],
@@ -483,6 +488,7 @@ def alerts_phase(reqs: DataFrame, alert_docs: DataFrame, weight_alerts: DataFram
                                     F.col("received_at").asc_nulls_first(), F.col("request_id").asc_nulls_first(),
                                     F.col("created_at").asc_nulls_last())
               .mapInPandas(_fold_alerts, ALERT_OUT_SCHEMA))
+    folded = materialize(folded)
     triage = folded.where(F.col("etype") == "triage")
     return {
         "confirm_health_alert": triage.select("request_id", F.lit("confirm_health_alert").alias("action"),
@@ -539,7 +545,7 @@ def replay(requests: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataF
     shifts = shift_phase(reqs, tables["employee_shift"], tables["animal"], tables["species"], staff)
     records = records_phase(reqs, tables, shifts, staff)
     corrections = corrections_phase(reqs, tables, records)
-    weight_alerts = weight_alerts_phase(tables, records, corrections)
+    weight_alerts = materialize(weight_alerts_phase(tables, records, corrections))
     warn = reqs.where(F.col("action") == "log_input_warning")
     warnings = (warn.where(F.col("is_object") & is_true(F.col("v"), "confirmed")).select(
         "request_id", "received_at", field("animal_id").alias("animal_id"),

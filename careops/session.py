@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # coalesces small shuffles at run time, and skewed sort-merge joins are split.
@@ -89,3 +89,16 @@ def set_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
     spark.sparkContext.setCheckpointDir(path)
     spark.conf.set(LOCAL_CHECKPOINT_KEY, path)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from that copy.
+
+    Used for intermediate tables that several later steps read: the plan above
+    them runs once, and a lost executor re-reads the copy instead of
+    recomputing it. Reliable checkpoints live in the shared checkpoint folder.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
