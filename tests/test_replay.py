@@ -297,3 +297,17 @@ def test_replay_matches_sequential_simulation(spark, data_dir, folder, tmp_path)
     assert set(got) == set(want)
     diff = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not diff, dict(list(diff.items())[:10])
+
+
+def test_replay_rerun_gives_same_tables_and_ids(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    first, second = str(tmp_path / "one"), str(tmp_path / "two")
+    replay.replay_requests(spark, root, first)
+    replay.replay_requests(spark, root, second)
+    for table in ("decisions", "feeding_inventory", "feeding_records", "animal_state_record", "employee_shift",
+                  "employee_skills", "health_alerts"):
+        a = {tuple(r) for r in spark.read.parquet(f"{first}/{table}").collect()}
+        b = {tuple(r) for r in spark.read.parquet(f"{second}/{table}").collect()}
+        assert a == b, table
+    ledger = spark.read.parquet(f"{first}/feeding_inventory")
+    assert ledger.select("stock_entry_id").distinct().count() == ledger.dropDuplicates().count()
