@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careops.operators import anomaly as op
-from careops.session import output_root
+from careops.session import materialize, output_root
 from careops.sources.sinks import append_log
 from careops.sources.tables import read_table
 
@@ -53,7 +53,11 @@ def anomaly_alerts(spark: SparkSession, root: str, scan_time: datetime | str = "
 
     The expected range is kept both as numbers and as the service's 'low-high' text with one decimal.
     """
-    alerts = anomaly_scan(spark, root)
+    return alert_rows(anomaly_scan(spark, root), scan_time)
+
+
+def alert_rows(alerts: DataFrame, scan_time: datetime | str) -> DataFrame:
+    """Scan results as alert-log rows created at ``scan_time``."""
     return alerts.select(
         "alert_id", F.col("a_id").alias("animal_id"), "alert_type", "kind",
         F.col("current").alias("detected_value"), "expected_low", "expected_high",
@@ -71,8 +75,8 @@ def daily_anomaly_scan(spark: SparkSession, root: str, scan_time: datetime | Non
     (same ``scan_time``) replaces its own batch. Returns the scan's alerts.
     """
     scan_time = scan_time or datetime.now().replace(microsecond=0)
-    alerts = anomaly_scan(spark, root)
-    log_rows = anomaly_alerts(spark, root, scan_time)
+    alerts = materialize(anomaly_scan(spark, root))
+    log_rows = alert_rows(alerts, scan_time)
     path = log_path or f"{output_root(spark)}/health_alert_log"
     append_log(spark, log_rows, path, "alert_id", "scan-" + scan_time.strftime("%Y%m%dT%H%M%S"))
     return alerts
