@@ -120,3 +120,8 @@ SELECT DISTINCT s.e_id, s.a_id, a.a_name, a.species
 FROM employee_shift s JOIN animal a ON a.a_id = s.a_id
 WHERE s.shift_start <= TIMESTAMP '2025-12-01 09:00:00' AND TIMESTAMP '2025-12-01 09:00:00' <= s.shift_end
 """
+REFERENCE_LOOKUP_SQL = "SELECT a_id AS code, a_name AS label, species AS extra FROM animal ORDER BY code"
+SPECIES_DIET_SQL = """
+SELECT d.species, d.f_id, f.feed_name, f.category FROM animal_diet d JOIN feeds f ON f.f_id = d.f_id
+WHERE d.species IN (SELECT s_name FROM species) ORDER BY d.species, f.category, d.f_id
+"""

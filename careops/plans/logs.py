@@ -223,3 +223,23 @@ c AS (
        WHERE shift_start <= TIMESTAMP '2025-12-01 00:00:00' AND TIMESTAMP '2025-12-01 00:00:00' <= shift_end))
 SELECT "check", observed::BIGINT AS observed, observed > 0 AS passed FROM c
 """
+
+NORMALIZE_AUDIT_LOGS_SQL = f"""
+WITH d AS (SELECT *, coalesce(CASE WHEN json_valid(doc) AND json_type(doc) = 'OBJECT'
+                                   THEN json_type(doc, '$.change') = 'OBJECT' END, FALSE) AS has_change,
+                  {_field('action')} AS act, {_field('old_value')} AS ov, {_field('new_value')} AS nv
+           FROM {_docs_sql('audit_logs')})
+SELECT _id AS audit_id, coalesce({_time('timestamp')}, {_time('created_at')}) AS ts,
+       coalesce({_field('operator_id')}, {_field('admin_id')}, 'N/A') AS operator,
+       CASE WHEN has_change THEN coalesce({_field('event_type')}, 'DATA_CORRECTION')
+            WHEN act IS NOT NULL THEN coalesce({_field('description')}, act)
+            ELSE coalesce({_field('event_type')}, 'N/A') END AS action_type,
+       CASE WHEN has_change THEN coalesce({_field('target_table')}, '') || ' / ' || coalesce({_field('record_id')}, '')
+            WHEN act IS NOT NULL THEN {_field('target_id')}
+            ELSE coalesce({_field('target_id')}, 'N/A') END AS target,
+       CASE WHEN has_change THEN coalesce({_field('change.field')}, '') || ': ' || coalesce({_field('change.old_value')}, '')
+                                 || ' -> ' || coalesce({_field('change.new_value')}, '')
+            WHEN act IS NOT NULL THEN CASE WHEN ov IS NOT NULL AND nv IS NOT NULL THEN ov || ' -> ' || nv ELSE '-' END
+            ELSE coalesce({_field('details')}, '-') END AS change_text
+FROM d
+"""

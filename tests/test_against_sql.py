@@ -18,6 +18,8 @@ CASES = [
     (catalog.employee_schedule, catalog.EMPLOYEE_SCHEDULE_SQL),
     (catalog.missing_references, catalog.MISSING_REFERENCES_SQL),
     (catalog.on_duty_animals, catalog.ON_DUTY_ANIMALS_SQL),
+    (catalog.reference_lookup, catalog.REFERENCE_LOOKUP_SQL),
+    (catalog.species_diet, catalog.SPECIES_DIET_SQL),
     (history.recent_feedings, history.RECENT_FEEDINGS_SQL),
     (history.recent_weights, history.RECENT_WEIGHTS_SQL),
     (history.animal_trends, history.ANIMAL_TRENDS_SQL),

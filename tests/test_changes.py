@@ -106,3 +106,28 @@ def test_refresh_roster(spark, small):
     assert first["shift_end"] - first["shift_start"] == dt.timedelta(hours=23, minutes=59, seconds=59)
     kept_ids = {r["shift_id"] for r in nxt.collect()}
     assert nxt.select("shift_id").distinct().count() == nxt.count() == len(kept_ids)
+
+
+def test_retractions_pair_nth_correction_with_nth_oldest_open_alert(spark, medium):
+    from careops.operators.logs import OPEN_STATUSES, normalize_alerts
+    got = {r["alert_id"] for r in plans.retract_alerts(spark, medium).collect()}
+    feedings = read_table(spark, medium, "feeding_records")
+    states = read_table(spark, medium, "animal_state_record")
+    reqs = parsed_requests(read_table(spark, medium, "action_requests"), "correct_record")
+    d = op.correct_records(reqs, feedings, states, read_table(spark, medium, "feeds"))
+    weights = sorted((r["a_id"], r["received_at"], r["request_id"]) for r in
+                     d.where("accepted AND field = 'weight'").collect())
+    alerts = normalize_alerts(documents(read_table(spark, medium, "care_documents"), "health_alerts")).collect()
+    open_by_animal = {}
+    for a in alerts:
+        if a["status"] in OPEN_STATUSES and a["alert_id"] is not None:
+            open_by_animal.setdefault(a["animal_id"], []).append(a)
+    want, used = set(), {}
+    for a_id, _, _ in weights:
+        queue = sorted(open_by_animal.get(a_id, []), key=lambda a: (a["created_at"] is None,
+                                                                    a["created_at"] or dt.datetime.min, a["alert_id"]))
+        n = used.get(a_id, 0)
+        if n < len(queue):
+            want.add(queue[n]["alert_id"])
+        used[a_id] = n + 1
+    assert got == want

@@ -20,6 +20,7 @@ CASES = [
     (plans.normalize_alerts, plans.NORMALIZE_ALERTS_SQL),
     (plans.normalize_careless_logs, plans.NORMALIZE_CARELESS_LOGS_SQL),
     (plans.data_health_report, plans.DATA_HEALTH_REPORT_SQL),
+    (plans.normalize_audit_logs, plans.NORMALIZE_AUDIT_LOGS_SQL),
 ]
 
 
@@ -136,3 +137,38 @@ def test_publish_reports_json(spark, small, tmp_path):
                                  if f.endswith(".json") and os.path.getsize(os.path.join(out, "inventory_report", f)))
                             ).readline())
     assert isinstance(first["current_stock"], str) and first["unit"] == "kg"
+
+
+def _doc_time(v):
+    import datetime as dt
+    import re
+    if not isinstance(v, str) or not re.match(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$", v):
+        return None
+    return dt.datetime.fromisoformat(v)
+
+
+def test_employee_corrections_match_brute_force(spark, medium):
+    got = {}
+    for r in plans.employee_corrections(spark, medium).collect():
+        got.setdefault((r["e_id"], r["source"]), []).append(r["ts"])
+    rows = {(r["_id"], r["collection"], r["doc"]) for r in plans.read_table(spark, medium, "care_documents").collect()}
+    want = {}
+    for _id, coll, raw in rows:
+        try:
+            d = json.loads(raw)
+        except ValueError:
+            continue
+        if not isinstance(d, dict):
+            continue
+        if coll == "careless_logs" and d.get("employee_id") not in (None, ""):
+            want.setdefault((str(d["employee_id"]), "careless"), []).append(_doc_time(d.get("created_at")))
+        if (coll == "audit_logs" and d.get("event_type") == "DATA_CORRECTION"
+                and d.get("original_creator_id") not in (None, "")):
+            want.setdefault((str(d["original_creator_id"]), "audit"), []).append(_doc_time(d.get("timestamp")))
+
+    def top(ts):
+        return sorted(ts, key=lambda t: (t is None, -(t.timestamp() if t else 0)))[:20]
+
+    assert set(got) == set(want)
+    for key, ts in want.items():
+        assert top(got[key]) == top(ts), key
