@@ -97,7 +97,8 @@ def next_diet(diet: DataFrame, added: DataFrame, removed: DataFrame) -> DataFram
 def grant_skills(requests: DataFrame, employee: DataFrame, skills: DataFrame) -> DataFrame:
     """Certificate grants: request_id, e_id, skill_name, accepted, reason, skill_id."""
     r = requests.select("request_id", "received_at", "is_object", nonempty("target_e_id").alias("e_id"),
-                        nonempty("skill_name").alias("skill_name"))
+                        nonempty("skill_name").alias("skill_name"), field("target_e_id").alias("_e_given"),
+                        field("skill_name").alias("_skill_given"))
     staff = employee.select("e_id", F.lit(True).alias("_staff"))
     held = skills.select("e_id", "skill_name", F.lit(True).alias("_held")).distinct()
     j = r.join(staff, "e_id", "left").join(held, ["e_id", "skill_name"], "left")
@@ -110,8 +111,8 @@ def grant_skills(requests: DataFrame, employee: DataFrame, skills: DataFrame) ->
         (~F.col("skill_name").isin(*SKILLS), "bad_skill"),
         (F.col("_staff").isNull(), "unknown_employee"),
         (~F.col("_first"), "already_held")])
-    d = materialize(_decide(j, reason).select("request_id", "received_at", "e_id", "skill_name", "accepted",
-                                              "reason"))
+    d = materialize(_decide(j, reason).select("request_id", "received_at", F.col("_e_given").alias("e_id"),
+                                              F.col("_skill_given").alias("skill_name"), "accepted", "reason"))
     top = skills.agg(F.coalesce(F.max("skill_id"), F.lit(0)).alias("m")).first()["m"]
     accepted = (positions(d.where("accepted"), [F.col(c).asc() for c in ARRIVAL], "_pos")
                 .withColumn("skill_id", (F.lit(top) + 1 + F.col("_pos")).cast("bigint")).drop("_pos"))
@@ -122,7 +123,7 @@ def grant_skills(requests: DataFrame, employee: DataFrame, skills: DataFrame) ->
 def add_employees(requests: DataFrame, employee: DataFrame) -> DataFrame:
     """New staff: request_id, accepted, reason, e_id, role, sex, plus the new row's name and hash."""
     r = requests.select("request_id", "received_at", "is_object", nonempty("e_id").alias("e_id"),
-                        nonempty("name").alias("e_name"),
+                        field("e_id").alias("_e_given"), nonempty("name").alias("e_name"),
                         F.coalesce(nonempty("role"), F.lit("User")).alias("_role"),
                         F.coalesce(nonempty("sex"), F.lit("M")).alias("_sex"),
                         field("password_hash").alias("password_hash"))
@@ -135,7 +136,8 @@ def add_employees(requests: DataFrame, employee: DataFrame) -> DataFrame:
                             (~F.col("_first"), "duplicate_id")])
     d = _decide(j, reason)
     ok = F.col("accepted")
-    return d.select("request_id", "accepted", "reason", "e_id", F.when(ok, F.col("_role")).alias("role"),
+    return d.select("request_id", "accepted", "reason", F.col("_e_given").alias("e_id"),
+                    F.when(ok, F.col("_role")).alias("role"),
                     F.when(ok, F.col("_sex")).alias("sex"), "e_name", "password_hash")
 
 

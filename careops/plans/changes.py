@@ -196,13 +196,13 @@ SELECT request_id, species, f_id, reason IS NULL AS accepted, reason FROM (
 """
 ADD_EMPLOYEES_SQL = f"""
 WITH r AS (SELECT request_id, received_at, {_OBJ} AS obj, nullif(payload ->> '$.e_id', '') AS e_id,
-                  nullif(payload ->> '$.name', '') AS nm, coalesce(nullif(payload ->> '$.role', ''), 'User') AS rl,
+                  payload ->> '$.e_id' AS e_given, nullif(payload ->> '$.name', '') AS nm, coalesce(nullif(payload ->> '$.role', ''), 'User') AS rl,
                   coalesce(nullif(payload ->> '$.sex', ''), 'M') AS sx FROM {_req('add_employee')}),
 j AS (SELECT r.*, EXISTS (SELECT 1 FROM employee e WHERE e.e_id = r.e_id) AS have FROM r),
 k AS (SELECT *, {_first('e_id', 'obj AND e_id IS NOT NULL AND nm IS NOT NULL AND NOT have')} AS first FROM j),
 d AS (SELECT *, CASE WHEN NOT obj THEN 'malformed' WHEN e_id IS NULL OR nm IS NULL THEN 'missing_field'
                      WHEN NOT first THEN 'duplicate_id' END AS reason FROM k)
-SELECT request_id, reason IS NULL AS accepted, reason, e_id, CASE WHEN reason IS NULL THEN rl END AS role,
+SELECT request_id, reason IS NULL AS accepted, reason, e_given AS e_id, CASE WHEN reason IS NULL THEN rl END AS role,
        CASE WHEN reason IS NULL THEN sx END AS sex FROM d
 """
 
@@ -224,14 +224,15 @@ UPDATE_EMPLOYEE_ROLE_SQL = _set_sql("update_employee_role", "role", ("Admin", "U
 
 GRANT_SKILLS_SQL = f"""
 WITH r AS (SELECT request_id, received_at, {_OBJ} AS obj, nullif(payload ->> '$.target_e_id', '') AS e_id,
-                  nullif(payload ->> '$.skill_name', '') AS skill_name FROM {_req('add_employee_skill')}),
+                  nullif(payload ->> '$.skill_name', '') AS skill_name, payload ->> '$.target_e_id' AS e_given,
+                  payload ->> '$.skill_name' AS skill_given FROM {_req('add_employee_skill')}),
 j AS (SELECT r.*, EXISTS (SELECT 1 FROM employee e WHERE e.e_id = r.e_id) AS staff,
              EXISTS (SELECT 1 FROM employee_skills k WHERE k.e_id = r.e_id AND k.skill_name = r.skill_name) AS held FROM r),
 k AS (SELECT *, {_first('e_id, skill_name', "obj AND e_id IS NOT NULL AND skill_name IN ('Carnivore', 'Penguin', 'Endangered') AND staff AND NOT held")} AS first FROM j),
 d AS (SELECT *, CASE WHEN NOT obj THEN 'malformed' WHEN e_id IS NULL OR skill_name IS NULL THEN 'missing_field'
                      WHEN skill_name NOT IN ('Carnivore', 'Penguin', 'Endangered') THEN 'bad_skill'
                      WHEN NOT staff THEN 'unknown_employee' WHEN NOT first THEN 'already_held' END AS reason FROM k)
-SELECT request_id, e_id, skill_name, reason IS NULL AS accepted, reason,
+SELECT request_id, e_given AS e_id, skill_given AS skill_name, reason IS NULL AS accepted, reason,
        CASE WHEN reason IS NULL THEN (SELECT coalesce(max(skill_id), 0) FROM employee_skills)
             + row_number() OVER (PARTITION BY reason IS NULL ORDER BY received_at, request_id) END AS skill_id
 FROM d

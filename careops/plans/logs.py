@@ -101,9 +101,10 @@ def import_document_backup(spark: SparkSession, root: str, out: str | None = Non
                    f"{out}/other_collections")
     write_snapshot(stored.where(~F.col("is_object")).select("_id", "collection", "doc"),
                    f"{out}/quarantine")
-    return (ok.groupBy("collection")
-            .agg(F.count(F.lit(1)).alias("documents"),
-                 F.count_if(F.col("derived_id")).cast("bigint").alias("derived_ids")))
+    imported = F.col("is_object")
+    return (stored.groupBy("collection")
+            .agg(F.count_if(imported).cast("bigint").alias("documents"),
+                 F.count_if(imported & F.col("derived_id")).cast("bigint").alias("derived_ids")))
 
 
 def _json_ready(df: DataFrame) -> DataFrame:
