@@ -9,13 +9,13 @@ counts as 'General'; a species row whose requirement is null fails everyone.
 Plan: the shift lookup is an interval join. Shifts are exploded into the days
 they touch (a shift spans one or two days), so the join runs on the equality
 keys (employee, animal, day) with the time range as a residual condition; a
-busy animal's records are spread over its days, and a left semi/anti join
-keeps each record once however many shifts overlap.
+busy animal's records are spread over its days, and an existence join keeps
+each record once however many shifts overlap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The service's superuser, who bypasses shift and certificate checks.
@@ -26,10 +26,10 @@ GENERAL = "General"
 
 
 def shift_days(shifts: DataFrame) -> DataFrame:
-    """e_id, a_id, day, shift_start, shift_end: one row per shift and day it touches."""
+    """The shifts (all columns) with ``_day``: one row per shift and day it touches."""
     s = shifts.where(F.col("a_id").isNotNull() & (F.col("shift_end") >= F.col("shift_start")))
     days = F.explode(F.sequence(F.to_date("shift_start"), F.to_date("shift_end")))
-    return s.select("e_id", "a_id", "shift_start", "shift_end", days.alias("_day"))
+    return s.select(*shifts.columns, days.alias("_day"))
 
 
 def required_skill(events: DataFrame, animal: DataFrame, species: DataFrame) -> DataFrame:
@@ -51,30 +51,42 @@ def lacks_skill(events: DataFrame, skills: DataFrame, who: str = "e_id") -> Data
     return j.withColumn("_lacks", lacks).drop("_held")
 
 
+def covered_by_shift(events: DataFrame, shifts: DataFrame, who: str, at: str,
+                     extra: Column | None = None) -> DataFrame:
+    """``events`` with ``_covered``: a shift of ``who`` naming the animal covers ``at``, ends included.
+
+    An EXISTS subquery on (employee, animal, day) with the time range as its
+    residual condition: Spark plans it as one existence join, so every event is
+    read once and kept once however many shifts overlap. ``extra`` adds a
+    condition on the shift rows (columns prefixed ``_s``) and outer columns.
+    """
+    e = events.withColumn("_day", F.to_date(at)).alias("_ev")
+    days = shift_days(shifts).select(F.col("e_id").alias("_se"), F.col("a_id").alias("_sa"),
+                                     F.col("_day").alias("_sd"), F.col("shift_start").alias("_ss"),
+                                     F.col("shift_end").alias("_sf"), *[c for c in shifts.columns if c == "_from"])
+    cond = ((F.col("_se") == F.col(f"_ev.{who}").outer()) & (F.col("_sa") == F.col("_ev.a_id").outer())
+            & (F.col("_sd") == F.col("_ev._day").outer()) & (F.col("_ss") <= F.col(f"_ev.{at}").outer())
+            & (F.col(f"_ev.{at}").outer() <= F.col("_sf")))
+    if extra is not None:
+        cond = cond & extra
+    return e.withColumn("_covered", days.where(cond).exists()).drop("_day")
+
+
 def permission(events: DataFrame, shifts: DataFrame, animal: DataFrame, species: DataFrame,
                skills: DataFrame, who: str = "e_id", at: str = "ts",
                superusers: tuple[str, ...] = SUPERUSERS) -> DataFrame:
     """``events`` (with ``who``, ``a_id`` and time ``at``) plus ``permission_reason``.
 
     The reason is null when permitted, else 'no_shift' or 'missing_skill'.
-    Events need a unique key among their columns only if callers join back.
+    ``events`` should not be a union: Spark cannot push the existence
+    subquery's projection through one.
     """
-    e = events.withColumn("_day", F.to_date(at))
-    days = shift_days(shifts).withColumnRenamed("e_id", who)
-    covers = ((e[who] == days[who]) & (e["a_id"] == days["a_id"]) & (e["_day"] == days["_day"])
-              & (days["shift_start"] <= e[at]) & (e[at] <= days["shift_end"]))
-    sup = F.col(who).isin(*superusers)
-    candidates = e.where(~sup | F.col(who).isNull())
-    passed = e.where(sup & F.col(who).isNotNull()).withColumn("permission_reason", F.lit(None).cast("string"))
-    uncovered = (candidates.join(days, covers, "left_anti")
-                 .withColumn("permission_reason", F.lit("no_shift")))
-    covered = lacks_skill(required_skill(candidates.join(days, covers, "left_semi"), animal, species),
-                          skills, who)
-    covered = (covered.withColumn("permission_reason",
-                                  F.when(F.coalesce(F.col("_lacks"), F.lit(True)), F.lit("missing_skill")))
-               .drop("_need", "_lacks"))
-    cols = [*events.columns, "permission_reason"]
-    return passed.select(*cols).unionByName(uncovered.select(*cols)).unionByName(covered.select(*cols))
+    checked = lacks_skill(required_skill(covered_by_shift(events, shifts, who, at), animal, species), skills, who)
+    sup = F.col(who).isin(*superusers) & F.col(who).isNotNull()
+    reason = (F.when(sup, F.lit(None).cast("string"))
+              .when(~F.col("_covered"), F.lit("no_shift"))
+              .when(F.coalesce(F.col("_lacks"), F.lit(True)), F.lit("missing_skill")))
+    return checked.withColumn("permission_reason", reason).select(*events.columns, "permission_reason")
 
 
 def unauthorized_activity(feedings: DataFrame, states: DataFrame, shifts: DataFrame, animal: DataFrame,
@@ -86,6 +98,8 @@ def unauthorized_activity(feedings: DataFrame, states: DataFrame, shifts: DataFr
     w = states.dropDuplicates(["record_id"]).select(
         F.lit("weight").alias("kind"), F.col("record_id").alias("source_id"), "a_id",
         F.col("recorded_by").alias("e_id"), F.col("datetime").alias("ts"))
-    checked = permission(f.unionByName(w), shifts, animal, species, skills)
+    # Each kind is checked on its own: the existence subquery sits above a plain scan, not a union.
+    parts = [permission(x, shifts, animal, species, skills) for x in (f, w)]
+    checked = parts[0].unionByName(parts[1])
     return (checked.where(F.col("permission_reason").isNotNull())
             .select("kind", "source_id", "a_id", "e_id", "ts", F.col("permission_reason").alias("reason")))

@@ -31,7 +31,7 @@ from careops.functions.parsing import is_true, to_double, wall_time
 from careops.operators import anomaly as anomaly_op
 from careops.operators import changes as ch
 from careops.operators import ingest as ing
-from careops.operators.access import GENERAL, SUPERUSERS, required_skill
+from careops.operators.access import GENERAL, SUPERUSERS, covered_by_shift, required_skill
 from careops.operators.ids import max_numeric_id_value, positions
 from careops.operators.logs import OPEN_STATUSES, normalize_alerts
 from careops.operators.series import HALO, timeline
@@ -216,23 +216,15 @@ def permission_at(events: DataFrame, all_shifts: DataFrame, animal: DataFrame, s
 
     A shift or certificate counts only if it existed before the event's arrival.
     """
-    e = events.withColumn("_day", F.to_date("received_at"))
-    s = all_shifts.where(F.col("a_id").isNotNull() & (F.col("shift_end") >= F.col("shift_start")))
-    days = s.select(F.col("e_id").alias("_se"), F.col("a_id").alias("_sa"), "shift_start", "shift_end",
-                    F.col("_from").alias("_sf"),
-                    F.explode(F.sequence(F.to_date("shift_start"), F.to_date("shift_end"))).alias("_sd"))
-    covers = ((F.col(who) == F.col("_se")) & (F.col("a_id") == F.col("_sa")) & (F.col("_day") == F.col("_sd"))
-              & (F.col("shift_start") <= F.col("received_at")) & (F.col("received_at") <= F.col("shift_end"))
-              & (F.col("_sf").isNull() | (F.col("_sf") < F.col("_o"))))
-    sup = F.col(who).isin(*SUPERUSERS)
-    candidates = e.where(~sup | F.col(who).isNull())
-    passed = e.where(sup & F.col(who).isNotNull()).withColumn("permission_reason", F.lit(None).cast("string"))
-    uncovered = candidates.join(days, covers, "left_anti").withColumn("permission_reason", F.lit("no_shift"))
-    covered = _held_at(required_skill(candidates.join(days, covers, "left_semi"), animal, species), skill_since, who)
+    existed = F.col("_from").isNull() | (F.col("_from") < F.col("_ev._o").outer())
+    covered = covered_by_shift(events, all_shifts, who, "received_at", existed)
+    checked = _held_at(required_skill(covered, animal, species), skill_since, who)
     lacks = F.when(F.col("_need") == GENERAL, F.lit(False)).otherwise(~F.col("_held"))
-    covered = covered.withColumn("permission_reason", F.when(F.coalesce(lacks, F.lit(True)), F.lit("missing_skill")))
-    cols = [*events.columns, "permission_reason"]
-    return passed.select(*cols).unionByName(uncovered.select(*cols)).unionByName(covered.select(*cols))
+    sup = F.col(who).isin(*SUPERUSERS) & F.col(who).isNotNull()
+    reason = (F.when(sup, F.lit(None).cast("string"))
+              .when(~F.col("_covered"), F.lit("no_shift"))
+              .when(F.coalesce(lacks, F.lit(True)), F.lit("missing_skill")))
+    return checked.withColumn("permission_reason", reason).select(*events.columns, "permission_reason")
 
 
 # Records and stock -------------------------------------------------------------------------------------
