@@ -157,7 +157,7 @@ def refresh_roster(spark: SparkSession, root: str, start_day: str | date = "2025
     write_snapshot(nxt, f"{out}/employee_shift")
     stored = spark.read.parquet(f"{out}/employee_shift")
     added = len(op.ROSTER_TEMPLATE) * days
-    spark.createDataFrame([(added,)], "shifts_added bigint").write.mode("overwrite").parquet(f"{out}/report")
+    write_snapshot(spark.createDataFrame([(added,)], "shifts_added bigint"), f"{out}/report")
     return stored
 
 

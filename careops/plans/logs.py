@@ -137,7 +137,7 @@ def publish_reports_json(spark: SparkSession, root: str, out: str | None = None)
     counts = []
     for name, df in reports.items():
         path = f"{out}/{name}"
-        _json_ready(df).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        write_snapshot(_json_ready(df), path, "json", {"ignoreNullFields": "false"})
         counts.append((name, spark.read.text(path).count()))
     return spark.createDataFrame(counts, "report string, rows bigint")
 

@@ -5,6 +5,11 @@ rows under its own batch value with dynamic partition overwrite, so a rerun of
 the same batch (for instance after a stop) replaces that batch instead of
 adding it twice, and rows already logged by other batches are skipped by key.
 Snapshots are written whole to a new folder.
+
+Every output folder carries a marker file (hidden from readers by its leading
+underscore). A folder is only ever replaced if it carries the marker, that is
+if this library wrote it; any other existing folder at an output path is left
+alone and the write is refused.
 """
 
 from __future__ import annotations
@@ -13,16 +18,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+# Marker file naming an output folder as written by this library.
+OWNER_MARK = "_careops_output"
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, hadoop_path, fs = _fs(spark, path)
     return fs.exists(hadoop_path)
 
 
-def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a whole table, replacing what the folder held."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def claim(spark: SparkSession, path: str) -> None:
+    """Refuse to write over ``path`` if it exists and this library did not write it."""
+    jvm, hadoop_path, fs = _fs(spark, path)
+    if fs.exists(hadoop_path) and not fs.exists(jvm.org.apache.hadoop.fs.Path(hadoop_path, OWNER_MARK)):
+        raise ValueError(f"{path} exists and was not written by careops; refusing to replace it")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Name ``path`` as an output folder of this library."""
+    jvm, hadoop_path, fs = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(hadoop_path, OWNER_MARK), True).close()
+
+
+def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
+                   options: dict[str, str] | None = None) -> None:
+    """Write a whole table, replacing what the folder held if this library wrote it."""
+    spark = df.sparkSession
+    claim(spark, path)
+    df.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
+    mark(spark, path)
 
 
 def append_log(spark: SparkSession, rows: DataFrame, path: str, key: str,
@@ -32,6 +62,7 @@ def append_log(spark: SparkSession, rows: DataFrame, path: str, key: str,
     Rows whose key another batch already logged are skipped. The batch's own
     partition is overwritten, which makes a rerun of the batch idempotent.
     """
+    claim(spark, path)
     tagged = rows.withColumn("batch", F.lit(batch))
     if path_exists(spark, path):
         logged = (spark.read.parquet(path).where(F.col("batch") != batch)
@@ -40,4 +71,5 @@ def append_log(spark: SparkSession, rows: DataFrame, path: str, key: str,
     (tagged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(path))
+    mark(spark, path)
     return spark.read.parquet(path).where(F.col("batch") == batch)

@@ -172,3 +172,16 @@ def test_employee_corrections_match_brute_force(spark, medium):
     assert set(got) == set(want)
     for key, ts in want.items():
         assert top(got[key]) == top(ts), key
+
+
+def test_outputs_never_replace_folders_written_by_others(spark, small, tmp_path):
+    foreign = tmp_path / "backup"
+    foreign.mkdir()
+    (foreign / "notes.txt").write_text("kept")  # a folder this library did not write
+    with pytest.raises(ValueError):
+        plans.write_snapshot(spark.range(1), str(foreign))
+    assert (foreign / "notes.txt").read_text() == "kept"
+    ours = str(tmp_path / "ours")
+    plans.write_snapshot(spark.range(3), ours)
+    plans.write_snapshot(spark.range(2), ours)
+    assert spark.read.parquet(ours).count() == 2
