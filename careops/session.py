@@ -65,11 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for job sinks: ``careops.output.dir`` if set, else under the checkpoint folder."""
+    """Folder for job sinks: ``careops.output.dir`` if set, else a folder per library version
+    under the checkpoint folder (so outputs of different versions never mix)."""
+    from careops import __version__
+
     path = spark.conf.get(OUTPUT_DIR_KEY, None)
     if path:
         return path.rstrip("/")
-    return f"{checkpoint_root(spark)}/careops-output"
+    return f"{checkpoint_root(spark)}/careops/{__version__}/output"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
