@@ -185,3 +185,19 @@ def test_outputs_never_replace_folders_written_by_others(spark, small, tmp_path)
     plans.write_snapshot(spark.range(3), ours)
     plans.write_snapshot(spark.range(2), ours)
     assert spark.read.parquet(ours).count() == 2
+
+
+def test_backup_quarantines_exactly_the_non_objects(spark, odd, tmp_path):
+    out = str(tmp_path / "backup")
+    counts = plans.import_document_backup(spark, odd, out).collect()
+    rows = {(r["_id"], r["collection"], r["doc"]) for r in plans.read_table(spark, odd, "care_documents").collect()}
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    bad = sum(1 for _, _, d in rows if not is_object(d))
+    assert spark.read.parquet(f"{out}/quarantine").count() == bad
+    assert sum(r["documents"] for r in counts) == len(rows) - bad
