@@ -42,3 +42,13 @@ def test_medium_tables(spark, medium, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_validate_ledger_splits_every_entry_once(spark, odd, tmp_path):
+    out = str(tmp_path / "ledger")
+    checked = inventory.validate_ledger(spark, odd, out)
+    clean = spark.read.parquet(f"{out}/clean")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert clean.count() + quarantine.count() == checked.count()
+    assert clean.select("stock_entry_id").distinct().count() == clean.count()
+    assert quarantine.where("problem IS NULL").count() == 0
