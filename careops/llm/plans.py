@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from careops.llm import bpe, quality, secrets, toxicity
+from careops.llm import bpe, html, mixing, neardup, quality, secrets, tokenfile, topk, toxicity
 from careops.llm.tables import read_table
 
 
@@ -37,3 +38,28 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, from clause patterns weighted on the labelled ones."""
     return toxicity.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html.extract_text(read_table(spark, folder, "pages"))
+
+
+def plan_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from every document."""
+    return mixing.plan_mix(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return topk.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def write_and_read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in a token file of the whole table."""
+    return tokenfile.round_trip(read_table(spark, folder, "documents"), tokenizer_file())
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups by shared pairs of neighbouring words."""
+    return neardup.find_duplicates(read_table(spark, folder, "documents"), shingle_words=2)

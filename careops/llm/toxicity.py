@@ -164,7 +164,7 @@ def choose_stems(clean: dict[str, int], toxic: Sequence[set[str]]) -> list[str]:
         for stem in stems:
             where.setdefault(stem, set()).add(i)
     # Almost no clean document may hold a stem; labels have some errors.
-    good = {s: docs for s, docs in where.items() if len(docs) >= MIN_STEM_SUPPORT and 10 * clean.get(s, 0) <= len(docs)}
+    good = {s: docs for s, docs in where.items() if len(docs) >= MIN_STEM_SUPPORT and 20 * clean.get(s, 0) <= len(docs)}
     chosen: list[str] = []
     open_docs = set(range(len(toxic)))
     while good:
