@@ -8,9 +8,9 @@ most one symbol of some chunk. One key per chunk and left-out symbol therefore
 brings every such pair together.
 
 Groups of any size are handled without comparing all their pairs. Equal sets are
-one node. Among the nodes that share a key, each is first compared with the smallest
-one only; then only nodes that are still in different components are compared with
-each other. Every link is confirmed on the full sets.
+one node. Among the nodes that share a key, each is first compared with one centre
+only, another one for other keys; then only nodes that are still in different
+components are compared with each other. Every link is confirmed on the full sets.
 
 A text with fewer words than a shingle has one shingle, its whole sequence. Null and
 empty texts have none and are linked with nothing. Rows that repeat an ID belong
@@ -32,7 +32,11 @@ SYMBOLS = 96
 # Signatures of sets at the similarity limit differ in 19 symbols on average; more than 37 is a chance of about 1 in 100,000.
 MAX_DISTANCE = 37
 CHUNKS = MAX_DISTANCE // 2 + 1
-DIGEST = "n_shingles int, set_low bigint, set_high bigint, signature array<int>, hashes array<int>"
+# One bit of each symbol makes a sketch; at the similarity limit 10 bits differ on average.
+MAX_SKETCH_DISTANCE = 24
+CENTRES = 16
+DIGEST = ("n_shingles int, set_low bigint, set_high bigint, signature array<int>, sketch_low bigint, sketch_high bigint, "
+          "hashes array<int>")
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
@@ -76,10 +80,10 @@ def shingle_hashes(text: str, size: int) -> np.ndarray:
 
 
 def digest(text: str, size: int) -> tuple:
-    """The values named in ``DIGEST``: set size, a 128-bit hash of the set, its signature and 32-bit shingle hashes."""
+    """The values named in ``DIGEST``: set size, a 128-bit hash of the set, its signature, sketch and 32-bit shingle hashes."""
     shingles = shingle_hashes(text, size)
     if not len(shingles):
-        return 0, 0, 0, [], []
+        return 0, 0, 0, [], 0, 0, []
     _, masks, factors = _constants()
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(SYMBOLS, 2**32 - 1, np.uint32)
@@ -87,6 +91,7 @@ def digest(text: str, size: int) -> tuple:
         lowest = np.minimum(lowest, ((block[:, None] ^ masks) * factors).min(axis=0))
     low, high = shingles.sum(dtype=np.uint64), _mix(shingles).sum(dtype=np.uint64)
     return (len(shingles), int(low.astype(np.int64)), int(high.astype(np.int64)), (lowest & np.uint32(0xFFFF)).astype(np.int32),
+            *np.packbits(np.append(lowest & 1, np.zeros(128 - SYMBOLS, np.uint32)).astype(bool)).view(np.int64).tolist(),
             short.view(np.int32))
 
 
@@ -105,13 +110,18 @@ def _similar_size(a: str, b: str) -> Column:
     return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
 
 
+def _similar_sketch(a: str, b: str) -> Column:
+    return sum(F.bit_count(F.col(f"{part}_{a}").bitwiseXOR(F.col(f"{part}_{b}")))
+               for part in ("sketch_low", "sketch_high")) <= MAX_SKETCH_DISTANCE
+
+
 def confirm_links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets overlap enough. Signatures are compared first, as they are far smaller."""
     def side(frame: DataFrame, name: str) -> DataFrame:
         return frame.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in frame.columns if c != "node"))
     differ = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x != y).cast("int")), F.lit(0), lambda n, d: n + d)
     near = (pairs.join(side(nodes, "a"), "a").join(side(nodes, "b"), "b")
-            .where(_similar_size("size_a", "size_b")).where(differ <= MAX_DISTANCE).select("a", "b", "size_a", "size_b"))
+            .where(_similar_size("size_a", "size_b") & _similar_sketch("a", "b")).where(differ <= MAX_DISTANCE).select("a", "b", "size_a", "size_b"))
     near = store(near, "duplicate-candidates")
     common = F.size(F.array_intersect("hashes_a", "hashes_b"))
     full = near.join(side(sets, "a"), "a").join(side(sets, "b"), "b").withColumn("common", common)
@@ -141,15 +151,20 @@ def find_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     members = digests.select("doc_id", "n_shingles", "set_low", "set_high")
     filled = digests.where("n_shingles > 0")
     # Equal sets become one node, named by its smallest ID.
-    one = filled.groupBy("n_shingles", "set_low", "set_high").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
+    one = filled.groupBy("n_shingles", "set_low", "set_high").agg(F.min("doc_id").alias("node"), *(
+        F.first(c).alias(c) for c in ("signature", "sketch_low", "sketch_high")))
     named = store(one.where("node is not null"), "set-nodes")
-    nodes = named.select("node", F.col("n_shingles").alias("size"), "signature")
+    nodes = named.select("node", F.col("n_shingles").alias("size"), "signature", "sketch_low", "sketch_high")
     sets = filled.select(F.col("doc_id").alias("node"), "hashes")
 
     keyed = nodes.select("node", F.explode(_keys("signature")).alias("key"))
-    shared = store(keyed.groupBy("key").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-keys")
+    # A mask per key orders the nodes by their distance from it, so different keys have different centres.
+    mask = F.xxhash64(F.pmod("key", F.lit(CENTRES))).bitwiseAND(F.lit(2**63 - 1))
+    shared = store(keyed.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("nearest"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").select("key", "n", F.col("nearest").bitwiseXOR(mask).alias("centre")), "shared-keys")
     meeting = store(keyed.join(shared, "key"), "key-members")
-    stars = meeting.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    stars = (meeting.where("node <> centre")
+             .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct())
     links = confirm_links(stars, nodes, sets)
     components = connected(links)
 
@@ -157,9 +172,12 @@ def find_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     labelled = (meeting.where("n > 2").select("key", "node").join(components, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    labelled = store(labelled.join(mixed.select("key"), "key"), "open-keys")
-    left, right = labelled.toDF("key", "a", "of_a"), labelled.toDF("key", "b", "of_b")
-    across = left.join(right, "key").where("of_a < of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    looks = nodes.select("node", "size", "sketch_low", "sketch_high")
+    labelled = store(labelled.join(mixed.select("key"), "key").join(looks, "node"), "open-keys")
+    left, right = (labelled.select("key", *(F.col(c).alias(f"{c}_{side}") for c in labelled.columns if c != "key")) for side in "ab")
+    similar = _similar_size("size_a", "size_b") & _similar_sketch("a", "b")
+    across = (left.join(right, "key").where((F.col("component_a") < F.col("component_b")) & similar)
+              .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
     more = confirm_links(across.join(stars, ["a", "b"], "left_anti"), nodes, sets)
     if not more.isEmpty():
         components = connected(links.union(more))
