@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # fraction, optional exponent. 'nan', '7,5' and empty text do not match.
 NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Trimmed from both ends of typed numbers.
+SPACES = " \t\n\r\f\v"
+
 # Wall-clock times typed into shift requests: 'yyyy-M-d H:m:s', fields possibly unpadded.
 WALL_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
@@ -59,15 +62,20 @@ def is_true(v: Column, name: str) -> Column:
 
 
 def to_kg(text: Column) -> Column:
-    """Decimal text (trimmed, exponent allowed) rounded half up to grams; null if not a number."""
-    t = F.trim(text)
-    exact = F.when(t.rlike(NUMERIC_TEXT), t.try_cast("decimal(38,10)"))
+    """Decimal text (trimmed, exponent allowed) rounded half up to grams; null if not a number.
+
+    The fourth decimal alone settles the rounding, so plain numbers are cut after
+    it first; a cast that rounds as well would round twice.
+    """
+    t = F.btrim(text, F.lit(SPACES))
+    cut = F.regexp_replace(t, r"^([+-]?[0-9]*\.[0-9]{4})[0-9]+$", "$1")
+    exact = F.when(t.rlike(NUMERIC_TEXT), cut.try_cast("decimal(38,18)"))
     return F.round(exact, 3).try_cast("decimal(18,3)")
 
 
 def to_double(text: Column) -> Column:
     """Numeric text or JSON number as a double; null otherwise (also for 'nan')."""
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(SPACES))
     return F.when(t.rlike(NUMERIC_TEXT), t.try_cast("double"))
 
 

@@ -108,7 +108,7 @@ def grant_skills(requests: DataFrame, employee: DataFrame, skills: DataFrame) ->
     reason = first_failure([
         (~F.col("is_object"), "malformed"),
         (F.col("e_id").isNull() | F.col("skill_name").isNull(), "missing_field"),
-        (~F.col("skill_name").isin(*SKILLS), "bad_skill"),
+        (~F.coalesce(F.col("skill_name").isin(*SKILLS), F.lit(False)), "bad_skill"),
         (F.col("_staff").isNull(), "unknown_employee"),
         (~F.col("_first"), "already_held")])
     d = materialize(_decide(j, reason).select("request_id", "received_at", F.col("_e_given").alias("e_id"),
@@ -215,7 +215,7 @@ def correction_decisions(requests: DataFrame, records: DataFrame, feeds: DataFra
     exists = F.col("_exists").isNotNull() & (F.col("_from").isNull() | (F.col("_from") < _arrival()))
     reason = first_failure([
         (~F.col("is_object"), "malformed"),
-        (~allowed, "bad_field"),
+        (~F.coalesce(allowed, F.lit(False)), "bad_field"),
         (numeric & number.isNull(), "not_numeric"),
         (numeric & (number < 0), "negative"),
         ((F.col("field") == "f_id") & F.col("_feed_ok").isNull(), "unknown_feed"),
@@ -318,7 +318,7 @@ def triage_alerts(requests: DataFrame, alert_docs: DataFrame) -> DataFrame:
     reason = first_failure([
         (~F.col("is_object"), "malformed"),
         (F.col("_exists").isNull() | (F.col("_arr") > F.col("_gone_at")), "unknown_alert"),
-        (~F.col("decision").isin("CONFIRMED", "INPUT_ERROR"), "bad_decision")])
+        (~F.coalesce(F.col("decision").isin("CONFIRMED", "INPUT_ERROR"), F.lit(False)), "bad_decision")])
     d = _decide(j, reason)
     careless = F.when(F.col("accepted") & (F.col("decision") == "INPUT_ERROR"), F.col("_who"))
     return d.select("request_id", "received_at", "alert_id", "decision", "accepted", "reason",

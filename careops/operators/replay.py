@@ -150,7 +150,7 @@ def staff_phase(reqs: DataFrame, employee: DataFrame, skills: DataFrame) -> dict
     reason = first_failure([
         (~F.col("is_object"), "malformed"),
         (F.col("e_id").isNull() | F.col("skill_name").isNull(), "missing_field"),
-        (~F.col("skill_name").isin(*ch.SKILLS), "bad_skill"),
+        (~F.coalesce(F.col("skill_name").isin(*ch.SKILLS), F.lit(False)), "bad_skill"),
         (~F.col("_emp"), "unknown_employee"),
         (~F.col("_first"), "already_held")])
     g = materialize(g.withColumn("reason", reason))

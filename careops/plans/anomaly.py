@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careops.operators import anomaly as op
 from careops.session import materialize, output_root
-from careops.sources.sinks import append_log
+from careops.sources.sinks import append_alerts
 from careops.sources.tables import read_table
 
 LATEST_COLUMNS = ["a_id", "current", "baseline", "pct", "verdict"]
@@ -71,14 +71,13 @@ def daily_anomaly_scan(spark: SparkSession, root: str, scan_time: datetime | Non
     """Run the scan and append one pending alert per anomaly to the health alert log.
 
     The alert ID hashes the alert type and the newest source record, so running
-    the scan again over unchanged data adds nothing; a rerun of the same scan
-    (same ``scan_time``) replaces its own batch. Returns the scan's alerts.
+    the scan again over unchanged data adds nothing. Returns the scan's alerts.
     """
     scan_time = scan_time or datetime.now().replace(microsecond=0)
     alerts = materialize(anomaly_scan(spark, root))
     log_rows = alert_rows(alerts, scan_time)
     path = log_path or f"{output_root(spark)}/health_alert_log"
-    append_log(spark, log_rows, path, "alert_id", "scan-" + scan_time.strftime("%Y%m%dT%H%M%S"))
+    append_alerts(spark, log_rows, path, "scan-" + scan_time.strftime("%Y%m%dT%H%M%S"))
     return alerts
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from careops.operators import changes as op
 from careops.operators.logs import normalize_alerts
 from careops.session import output_root
-from careops.sources.documents import documents
+from careops.sources.documents import documents, with_ids
 from careops.sources.requests import parsed_requests
 from careops.sources.sinks import append_log, write_snapshot
 from careops.sources.tables import read_table
@@ -108,7 +108,7 @@ def correct_records(spark: SparkSession, root: str, out: str | None = None) -> D
     write_snapshot(op.corrected_snapshot(states, d, "animal_state_record", "record_id",
                                          {"weight": "decimal(18,3)"}), f"{out}/animal_state_record")
     append_log(spark, op.correction_audits(d), f"{out}/audit_log", "_id", "corrections")
-    alerts = normalize_alerts(documents(read_table(spark, root, "care_documents"), "health_alerts"))
+    alerts = normalize_alerts(with_ids(documents(read_table(spark, root, "care_documents"), "health_alerts")))
     retracted = op.retract_alerts(d, alerts)
     write_snapshot(retracted, f"{out}/retractions")
     stored = spark.read.parquet(f"{out}/retractions")
@@ -125,7 +125,7 @@ def retract_alerts(spark: SparkSession, root: str) -> DataFrame:
     states = read_table(spark, root, "animal_state_record")
     d = op.correct_records(_requests(spark, root, "correct_record"), feedings, states,
                            read_table(spark, root, "feeds"))
-    alerts = normalize_alerts(documents(read_table(spark, root, "care_documents"), "health_alerts"))
+    alerts = normalize_alerts(with_ids(documents(read_table(spark, root, "care_documents"), "health_alerts")))
     return op.retract_alerts(d, alerts)
 
 

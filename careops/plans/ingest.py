@@ -16,7 +16,7 @@ from careops.operators import anomaly as anomaly_op
 from careops.operators import ingest as op
 from careops.session import output_root
 from careops.sources.requests import field, parsed_requests
-from careops.sources.sinks import append_log, write_snapshot
+from careops.sources.sinks import append_alerts, write_snapshot
 from careops.sources.tables import read_table
 
 
@@ -69,7 +69,7 @@ def ingest_weights(spark: SparkSession, root: str, out: str | None = None,
                       F.col("current").alias("detected_value"),
                       (F.col("baseline") * 0.9).alias("expected_low"), (F.col("baseline") * 1.1).alias("expected_high"),
                       F.lit("pending").alias("status"), F.col("datetime").alias("created_at"), "record_id"))
-    append_log(spark, alerts, alert_log or f"{output_root(spark)}/health_alert_log", "alert_id", "ingest-weights")
+    append_alerts(spark, alerts, alert_log or f"{output_root(spark)}/health_alert_log", "ingest-weights")
     return stored.select("request_id", "accepted", "reason", "a_id", "weight", "state_id", "record_id")
 
 

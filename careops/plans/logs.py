@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from careops.operators import inventory as inv
 from careops.operators import logs as op
 from careops.session import output_root
-from careops.sources.documents import COLLECTIONS, documents, typed_fields
+from careops.sources.documents import COLLECTIONS, documents, typed_fields, with_ids
 from careops.sources.sinks import write_snapshot
 from careops.sources.tables import read_table
 
@@ -86,10 +86,7 @@ def import_document_backup(spark: SparkSession, root: str, out: str | None = Non
     """
     out = out or f"{output_root(spark)}/document_backup"
     raw = read_table(spark, root, "care_documents").dropDuplicates()
-    derived = F.sha2(F.concat_ws("\u0001", F.col("collection"), F.col("doc")), 256)
-    staged = (documents(raw)
-              .withColumn("derived_id", F.col("_id").isNull())
-              .withColumn("_id", F.coalesce(F.col("_id"), F.concat(F.lit("d-"), derived.substr(1, 32))))
+    staged = (with_ids(documents(raw).withColumn("derived_id", F.col("_id").isNull()))
               .withColumn("v", F.col("v").cast("string")))
     write_snapshot(staged, f"{out}/staged")
     stored = spark.read.parquet(f"{out}/staged").withColumn("v", F.try_parse_json("v"))

@@ -48,6 +48,12 @@ def documents(raw: DataFrame, collection: str | None = None) -> DataFrame:
     return df.withColumn("v", as_variant("doc")).withColumn("is_object", is_json_object(F.col("v")))
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a derived ``_id`` where it is missing: the SHA-256 of collection and text, so reruns agree."""
+    digest = F.sha2(F.concat_ws("\u0001", F.col("collection"), F.col("doc")), 256)
+    return docs.withColumn("_id", F.coalesce(F.col("_id"), F.concat(F.lit("d-"), digest)))
+
+
 def text(name: str) -> Column:
     """Field as text; absent, null or empty text is null. Dots reach into objects."""
     return F.nullif(json_text(F.col("v"), name), F.lit(""))

@@ -1,9 +1,8 @@
 """Writers for job outputs.
 
-Logs are append-only Parquet folders partitioned by ``batch``: a job writes its
-rows under its own batch value with dynamic partition overwrite, so a rerun of
-the same batch (for instance after a stop) replaces that batch instead of
-adding it twice, and rows already logged by other batches are skipped by key.
+Logs are append-only Parquet folders partitioned by ``batch``, the job that
+wrote the rows. Nothing in a log is ever overwritten: a rerun, or a run on new
+input, adds only rows whose key is not logged yet.
 Snapshots are written whole to a new folder.
 
 Every output folder carries a marker file (hidden from readers by its leading
@@ -16,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 # Marker file naming an output folder as written by this library.
@@ -55,21 +55,28 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
     mark(spark, path)
 
 
-def append_log(spark: SparkSession, rows: DataFrame, path: str, key: str,
-               batch: str) -> DataFrame:
-    """Append ``rows`` to the log at ``path`` once per ``key``; returns the rows written.
+# Every writer of the health-alert log uses these columns; what it does not know is null.
+ALERT_LOG = ("alert_id string, animal_id string, alert_type string, kind string, description string, "
+             "detected_value double, expected_low double, expected_high double, expected_range string, "
+             "status string, recorded_by string, created_at timestamp_ntz, record_id string")
 
-    Rows whose key another batch already logged are skipped. The batch's own
-    partition is overwritten, which makes a rerun of the batch idempotent.
+
+def append_log(spark: SparkSession, rows: DataFrame, path: str, key: str, batch: str) -> DataFrame:
+    """Append ``rows`` to the log at ``path`` once per ``key``; returns them as logged.
+
+    Rows whose key is logged already are skipped, whichever run logged them.
     """
     claim(spark, path)
-    tagged = rows.withColumn("batch", F.lit(batch))
+    new = rows.dropDuplicates([key]).withColumn("batch", F.lit(batch))
     if path_exists(spark, path):
-        logged = (spark.read.parquet(path).where(F.col("batch") != batch)
-                  .select(key).distinct())
-        tagged = tagged.join(logged, key, "left_anti")
-    (tagged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
+        new = new.join(spark.read.parquet(path).select(key), key, "left_anti")
+    new.write.mode("append").partitionBy("batch").parquet(path)
     mark(spark, path)
-    return spark.read.parquet(path).where(F.col("batch") == batch)
+    return spark.read.parquet(path).join(rows.select(key), key, "left_semi")
+
+
+def append_alerts(spark: SparkSession, alerts: DataFrame, path: str, batch: str) -> DataFrame:
+    """``append_log`` for the health-alert log, in its declared columns."""
+    fields = StructType.fromDDL(ALERT_LOG)
+    columns = [(F.col(f.name) if f.name in alerts.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]
+    return append_log(spark, alerts.select(*columns), path, "alert_id", batch)

@@ -10,7 +10,7 @@ import pytest
 
 from careops.operators import changes as op
 from careops.plans import changes as plans
-from careops.sources.documents import documents
+from careops.sources.documents import documents, with_ids
 from careops.sources.requests import parsed_requests
 from careops.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same
@@ -117,10 +117,10 @@ def test_retractions_pair_nth_correction_with_nth_oldest_open_alert(spark, mediu
     d = op.correct_records(reqs, feedings, states, read_table(spark, medium, "feeds"))
     weights = sorted((r["a_id"], r["received_at"], r["request_id"]) for r in
                      d.where("accepted AND field = 'weight'").collect())
-    alerts = normalize_alerts(documents(read_table(spark, medium, "care_documents"), "health_alerts")).collect()
+    alerts = normalize_alerts(with_ids(documents(read_table(spark, medium, "care_documents"), "health_alerts"))).collect()
     open_by_animal = {}
     for a in alerts:
-        if a["status"] in OPEN_STATUSES and a["alert_id"] is not None:
+        if a["status"] in OPEN_STATUSES:
             open_by_animal.setdefault(a["animal_id"], []).append(a)
     want, used = set(), {}
     for a_id, _, _ in weights:
