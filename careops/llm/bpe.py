@@ -323,12 +323,24 @@ class SpeculativeBpe:
         self._counts = np.concatenate([self._counts, counts])
         self._index.update(zip(order + special, range(first, first + len(words))))
 
-    def _encode_group(self, group: list[list[str]]) -> Iterator[np.ndarray]:
+    def learn_group(self, group: list[list[str]]) -> None:
+        """Encode all words of ``group`` that are not known yet, together."""
         new = set().union(*group).difference(self._index)
         if len(self._index) + len(new) > self._known_words:
             self._forget()
             new = set().union(*group)
         self._learn(new)
+
+    def word_counts(self, words: list[str]) -> np.ndarray:
+        """Tokens of each word; ``learn_group`` must have seen the words."""
+        return self._counts[np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))]
+
+    def word_offsets(self, word: str) -> list[int]:
+        """Where in ``word`` each of its tokens starts."""
+        return [start for start, _ in self._library.encode(word, add_special_tokens=False).offsets]
+
+    def _encode_group(self, group: list[list[str]]) -> Iterator[np.ndarray]:
+        self.learn_group(group)
         for words in group:
             index = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
             counts = self._counts[index]

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careops.llm import bpe, html, mixing, neardup, quality, secrets, tokenfile, topk, toxicity
+from careops.llm import bpe, html, mixing, neardup, quality, secrets, tokencounts, tokenfile, topk, toxicity
 from careops.llm.tables import read_table
 
 
@@ -63,3 +63,8 @@ def write_and_read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups by shared pairs of neighbouring words."""
     return neardup.find_duplicates(read_table(spark, folder, "documents"), shingle_words=2)
+
+
+def count_section_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and of each of its lines."""
+    return tokencounts.count_by_section(read_table(spark, folder, "documents"), tokenizer_file())
