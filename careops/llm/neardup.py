@@ -9,8 +9,10 @@ brings every such pair together.
 
 Groups of any size are handled without comparing all their pairs. Equal sets are
 one node. Among the nodes that share a key, each is first compared with one centre
-only, another one for other keys; then only nodes that are still in different
-components are compared with each other. Every link is confirmed on the full sets.
+only, another one for other keys. Then the few nodes still outside a key's largest
+component are compared with the others of that key. A parity map of each set, whose
+differing bits never outnumber the differing shingles, rules out most of those pairs
+inside the join. Every link is confirmed on the full sets.
 
 A text with fewer words than a shingle has one shingle, its whole sequence. Null and
 empty texts have none and are linked with nothing. Rows that repeat an ID belong
@@ -35,8 +37,12 @@ CHUNKS = MAX_DISTANCE // 2 + 1
 # One bit of each symbol makes a sketch; at the similarity limit 10 bits differ on average.
 MAX_SKETCH_DISTANCE = 24
 CENTRES = 16
-DIGEST = ("n_shingles int, set_low bigint, set_high bigint, signature array<int>, sketch_low bigint, sketch_high bigint, "
-          "hashes array<int>")
+# A parity map has one bit per group of shingles: whether the set holds an odd number of them.
+PARITY_BITS = 512
+SKETCH = ["sketch_low", "sketch_high"]
+PARITY = [f"parity_{i}" for i in range(PARITY_BITS // 64)]
+DIGEST = ("n_shingles int, set_low bigint, set_high bigint, signature array<int>, "
+          + "".join(f"{name} bigint, " for name in SKETCH + PARITY) + "hashes array<int>")
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
@@ -80,19 +86,20 @@ def shingle_hashes(text: str, size: int) -> np.ndarray:
 
 
 def digest(text: str, size: int) -> tuple:
-    """The values named in ``DIGEST``: set size, a 128-bit hash of the set, its signature, sketch and 32-bit shingle hashes."""
+    """The values named in ``DIGEST``: set size, a 128-bit hash of the set, its signature, sketch, parity map and 32-bit shingle hashes."""
     shingles = shingle_hashes(text, size)
     if not len(shingles):
-        return 0, 0, 0, [], 0, 0, []
+        return 0, 0, 0, [], *[0] * len(SKETCH + PARITY), []
     _, masks, factors = _constants()
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(SYMBOLS, 2**32 - 1, np.uint32)
     for block in np.array_split(short, len(short) // 2048 + 1):
         lowest = np.minimum(lowest, ((block[:, None] ^ masks) * factors).min(axis=0))
+    parity = np.bincount((short % np.uint32(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) % 2
     low, high = shingles.sum(dtype=np.uint64), _mix(shingles).sum(dtype=np.uint64)
     return (len(shingles), int(low.astype(np.int64)), int(high.astype(np.int64)), (lowest & np.uint32(0xFFFF)).astype(np.int32),
             *np.packbits(np.append(lowest & 1, np.zeros(128 - SYMBOLS, np.uint32)).astype(bool)).view(np.int64).tolist(),
-            short.view(np.int32))
+            *np.packbits(parity.astype(bool)).view(np.int64).tolist(), short.view(np.int32))
 
 
 def _keys(signature: str) -> Column:
@@ -110,9 +117,15 @@ def _similar_size(a: str, b: str) -> Column:
     return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
 
 
-def _similar_sketch(a: str, b: str) -> Column:
-    return sum(F.bit_count(F.col(f"{part}_{a}").bitwiseXOR(F.col(f"{part}_{b}")))
-               for part in ("sketch_low", "sketch_high")) <= MAX_SKETCH_DISTANCE
+def _differing_bits(parts: list[str]) -> Column:
+    return sum(F.bit_count(F.col(f"{part}_a").bitwiseXOR(F.col(f"{part}_b"))) for part in parts)
+
+
+def _may_link() -> Column:
+    """Whether sizes, sketches and parity maps of sides a and b leave a link possible."""
+    # At the similarity limit the sets differ in this share of the sum of their sizes.
+    parity = (100 + PERCENT) * _differing_bits(PARITY) <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b"))
+    return _similar_size("size_a", "size_b") & (_differing_bits(SKETCH) <= MAX_SKETCH_DISTANCE) & parity
 
 
 def confirm_links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -121,7 +134,7 @@ def confirm_links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFr
         return frame.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in frame.columns if c != "node"))
     differ = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x != y).cast("int")), F.lit(0), lambda n, d: n + d)
     near = (pairs.join(side(nodes, "a"), "a").join(side(nodes, "b"), "b")
-            .where(_similar_size("size_a", "size_b") & _similar_sketch("a", "b")).where(differ <= MAX_DISTANCE).select("a", "b", "size_a", "size_b"))
+            .where(_may_link()).where(differ <= MAX_DISTANCE).select("a", "b", "size_a", "size_b"))
     near = store(near, "duplicate-candidates")
     common = F.size(F.array_intersect("hashes_a", "hashes_b"))
     full = near.join(side(sets, "a"), "a").join(side(sets, "b"), "b").withColumn("common", common)
@@ -152,9 +165,9 @@ def find_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     filled = digests.where("n_shingles > 0")
     # Equal sets become one node, named by its smallest ID.
     one = filled.groupBy("n_shingles", "set_low", "set_high").agg(F.min("doc_id").alias("node"), *(
-        F.first(c).alias(c) for c in ("signature", "sketch_low", "sketch_high")))
+        F.first(c).alias(c) for c in ["signature", *SKETCH, *PARITY]))
     named = store(one.where("node is not null"), "set-nodes")
-    nodes = named.select("node", F.col("n_shingles").alias("size"), "signature", "sketch_low", "sketch_high")
+    nodes = named.select("node", F.col("n_shingles").alias("size"), "signature", *SKETCH, *PARITY)
     sets = filled.select(F.col("doc_id").alias("node"), "hashes")
 
     keyed = nodes.select("node", F.explode(_keys("signature")).alias("key"))
@@ -168,15 +181,17 @@ def find_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     links = confirm_links(stars, nodes, sets)
     components = connected(links)
 
-    # Keys with two members are settled; in the others only different components still need comparing.
+    # Keys with two members are settled. In the others, nodes outside the largest component still need comparing.
     labelled = (meeting.where("n > 2").select("key", "node").join(components, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    looks = nodes.select("node", "size", "sketch_low", "sketch_high")
-    labelled = store(labelled.join(mixed.select("key"), "key").join(looks, "node"), "open-keys")
+    mixed = (labelled.groupBy("key", "component").count()
+             .groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
+             .where("components > 1").select("key", "largest"))
+    looks = nodes.drop("signature")
+    labelled = store(labelled.join(mixed, "key").join(looks, "node").withColumn("apart", F.col("component") != F.col("largest")), "open-keys")
     left, right = (labelled.select("key", *(F.col(c).alias(f"{c}_{side}") for c in labelled.columns if c != "key")) for side in "ab")
-    similar = _similar_size("size_a", "size_b") & _similar_sketch("a", "b")
-    across = (left.join(right, "key").where((F.col("component_a") < F.col("component_b")) & similar)
+    once = ~F.col("apart_b") | (F.col("component_a") < F.col("component_b"))
+    across = (left.where("apart_a").join(right, "key").where((F.col("component_a") != F.col("component_b")) & once & _may_link())
               .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
     more = confirm_links(across.join(stars, ["a", "b"], "left_anti"), nodes, sets)
     if not more.isEmpty():
