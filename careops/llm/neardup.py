@@ -36,7 +36,7 @@ MAX_DISTANCE = 37
 CHUNKS = MAX_DISTANCE // 2 + 1
 # One bit of each symbol makes a sketch; at the similarity limit 10 bits differ on average.
 MAX_SKETCH_DISTANCE = 24
-CENTRES = 16
+CENTRES = 4
 # A parity map has one bit per group of shingles: whether the set holds an odd number of them.
 PARITY_BITS = 512
 SKETCH = ["sketch_low", "sketch_high"]
@@ -103,14 +103,11 @@ def digest(text: str, size: int) -> tuple:
 
 
 def _keys(signature: str) -> Column:
-    """One key per chunk and left-out symbol."""
-    bounds = np.linspace(0, SYMBOLS, CHUNKS + 1).round().astype(int).tolist()
-    keys = []
-    for chunk, (start, end) in enumerate(zip(bounds, bounds[1:])):
-        for out in range(start, end):
-            symbols = [F.element_at(signature, i + 1) for i in range(start, end) if i != out]
-            keys.append(F.xxhash64(F.lit(chunk), F.lit(out), *symbols))
-    return F.array(*keys)
+    """One key per chunk and left-out symbol: a hash of the places of the other symbols and of the symbols there."""
+    bounds = np.linspace(1, SYMBOLS + 1, CHUNKS + 1).round().astype(int).tolist()
+    places = [[i for i in range(start, end) if i != out] for start, end in zip(bounds, bounds[1:]) for out in range(start, end)]
+    return F.transform(F.array(*(F.array(*map(F.lit, own)) for own in places)),
+                       lambda own: F.xxhash64(own, F.transform(own, lambda i: F.element_at(signature, i))))
 
 
 def _similar_size(a: str, b: str) -> Column:
@@ -194,11 +191,16 @@ def find_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     across = (left.where("apart_a").join(right, "key").where((F.col("component_a") != F.col("component_b")) & once & _may_link())
               .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
     more = confirm_links(across.join(stars, ["a", "b"], "left_anti"), nodes, sets)
-    if not more.isEmpty():
-        components = connected(links.union(more))
-
     groups = (named.join(components, "node", "left")
               .select("n_shingles", "set_low", "set_high", F.coalesce("component", "node").alias("component_id")))
+    if not more.isEmpty():
+        # The new links join whole components, so only those are searched again.
+        of = components.toDF("a", "of_a"), components.toDF("b", "of_b")
+        between = (more.join(of[0], "a", "left").join(of[1], "b", "left")
+                   .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).distinct())
+        merged = connected(between).toDF("component_id", "merged")
+        groups = (groups.join(merged, "component_id", "left")
+                  .withColumn("component_id", F.coalesce("merged", "component_id")).drop("merged"))
     found = members.join(groups, ["n_shingles", "set_low", "set_high"], "left")
     component = F.coalesce("component_id", "doc_id")
     return found.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), component.alias("component_id"),
