@@ -21,6 +21,19 @@ def recent_weights(states: DataFrame, k: int = 10) -> DataFrame:
     return top.select("a_id", "record_id", "datetime", "weight", "rank")
 
 
+def off_diet_feedings(feedings: DataFrame, animal: DataFrame, diet: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Feedings of known animals with a feed that their species may not eat.
+
+    A species without any diet entry may eat nothing. Copies of a record count once;
+    they are dropped last, when only the few wrong feedings are left to shuffle.
+    """
+    allowed = diet.join(feeds, "f_id", "left_semi").select("species", "f_id")
+    wrong = (feedings.join(animal.select("a_id", "species").distinct(), "a_id")
+             .join(allowed, ["species", "f_id"], "left_anti").dropDuplicates(["feeding_id"]))
+    return (wrong.join(feeds.select("f_id", "feed_name").dropDuplicates(["f_id"]), "f_id", "left")
+            .select("feeding_id", "a_id", "species", "f_id", "feed_name", "feeding_amount_kg", "feed_date", "fed_by"))
+
+
 def animal_trends(states: DataFrame, feedings: DataFrame, feeds: DataFrame, k: int = 5) -> DataFrame:
     """Each animal's ``k`` newest weights and feedings as one series table."""
     w = recent_weights(states, k).select(

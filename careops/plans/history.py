@@ -19,6 +19,11 @@ def recent_weights(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return op.recent_weights(read_table(spark, root, "animal_state_record"), k)
 
 
+def off_diet_feedings(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded feedings whose feed the animal's species may not eat."""
+    return op.off_diet_feedings(*(read_table(spark, root, name) for name in ("feeding_records", "animal", "animal_diet", "feeds")))
+
+
 def animal_trends(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Five newest weights and feedings per animal as one series table."""
     return op.animal_trends(read_table(spark, root, "animal_state_record"),
@@ -44,6 +49,11 @@ FROM ({_NEWEST_FEEDINGS}) WHERE rank <= 10
 RECENT_WEIGHTS_SQL = f"""
 SELECT a_id, record_id, datetime, weight, rank FROM ({_NEWEST_WEIGHTS}) WHERE rank <= 10
 """
+OFF_DIET_FEEDINGS_SQL = """
+SELECT DISTINCT r.feeding_id, r.a_id, a.species, r.f_id, f.feed_name, r.feeding_amount_kg, r.feed_date, r.fed_by
+FROM feeding_records r JOIN animal a ON a.a_id = r.a_id LEFT JOIN feeds f ON f.f_id = r.f_id
+WHERE NOT EXISTS (SELECT 1 FROM animal_diet d WHERE d.species = a.species AND d.f_id = f.f_id)
+"""
 ANIMAL_TRENDS_SQL = f"""
 SELECT a_id, 'weight' AS series, record_id AS source_id, datetime AS ts,
        NULL::VARCHAR AS feed_name, weight AS value

@@ -22,6 +22,7 @@ CASES = [
     (catalog.species_diet, catalog.SPECIES_DIET_SQL),
     (history.recent_feedings, history.RECENT_FEEDINGS_SQL),
     (history.recent_weights, history.RECENT_WEIGHTS_SQL),
+    (history.off_diet_feedings, history.OFF_DIET_FEEDINGS_SQL),
     (history.animal_trends, history.ANIMAL_TRENDS_SQL),
     (inventory.inventory_report, inventory.INVENTORY_REPORT_SQL),
     (inventory.low_stock, inventory.LOW_STOCK_SQL),
