@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from careops.llm import neardup
 from careops.llm.neardup import drop_duplicates, find_duplicates
 
 
@@ -67,3 +68,15 @@ def test_one_document_of_each_group_stays(spark, rows):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_duplicates(docs).count() == drop_duplicates(docs).count() == 0
+
+
+def test_parity_maps_never_differ_more_than_the_sets():
+    rng = random.Random(5)
+    names = [field.split()[0] for field in neardup.DIGEST.split(", ")]
+    for length in (1, 30, 300, 3000):
+        words = [str(rng.randrange(1000)) for _ in range(length)]
+        changed = [word if rng.random() < 0.9 else "new" + word for word in words]
+        one, other = (dict(zip(names, neardup.digest(" ".join(text), 2))) for text in (words, changed))
+        bits = sum(((one[p] ^ other[p]) & (2**64 - 1)).bit_count() for p in neardup.PARITY)
+        sets = [set(neardup.shingle_hashes(" ".join(text), 2).tolist()) for text in (words, changed)]
+        assert bits <= len(sets[0] ^ sets[1])
