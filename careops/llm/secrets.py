@@ -2,7 +2,7 @@
 
 Three fixed patterns find credentials by their shape. On top of them a small
 lexer reads assignments in any common source or configuration syntax
-(``name = "literal"``, ``name: literal``, ``"name" => 'a' + 'b'``), carries
+(``name = "literal"``, ``name: literal``, ``name: type = "literal"``, ``"name" => 'a' + 'b'``), carries
 constants along (``K = "..."`` and later ``password = K``), and scores each
 literal by how sensitive the name is that it ends up in and how random it looks.
 A literal that scores high enough is a secret even when no fixed pattern fits.
@@ -37,10 +37,19 @@ SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "pass": 2, "
              "file": -3, "url": -2, "count": -3, "length": -3, "type": -2, "expires": -3, "hash": -1}
 MIN_SCORE = 4.0
 _PLACEHOLDER = re.compile(r"example|change.?me|placeholder|your[_-]|dummy|redacted|xxx|\*\*\*|<|\$\{|\{\{", re.I)
+# A type as declarations give it: str, Optional[str], string | null, Map<String, String>?, &'static str.
+_INSIDE = r"[^\[\]<>\n=\"';]"
+_TYPE_NAME = (r"(?:&(?:'[a-z_]+[ \t]+)?(?:mut[ \t]+)?|\*)?[A-Za-z_][A-Za-z_.:]*+\d{0,3}+"
+              rf"(?:[\[<](?:{_INSIDE}++|[\[<]{_INSIDE}*+[\]>])*+[\]>])?[?!]?")
+_OR = r"(?:[ \t]*\|[ \t]*(?:None|null|undefined|str(?:ing)?|bytes|int|number|bool(?:ean)?)\b)*+"
+_TYPE = rf":[ \t]*(?P<type>{_TYPE_NAME}{_OR})(?:[ \t]+=[ \t]+|[ \t]*=[ \t]*(?=[\"']))"
+# Types of text. Any other word after a sensitive name may itself be the secret.
+_TEXT_TYPE = re.compile(r"str(?:ing)?\b|char|\b(?:any|bytes|final|object|unknown)\b", re.I)
 # A name, its assignment sign and the first part of its value: quoted, or a bare word.
-_NAME = r"(?<![\w$.-])[\"']?(?P<name>[A-Za-z_$][\w$.-]{0,99})[\"']?\]?[ \t]*(?::=|=>|[:=])[ \t]*"
+_NAME = r"(?<![\w$.-])[\"']?(?P<name>[A-Za-z_$][\w$.-]{0,99})[\"']?\]?[ \t]*"
 _LITERAL = r"\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'"
-_BINDING = re.compile(_NAME + rf"(?:(?P<literal>{_LITERAL})|(?P<bare>[^\s\"',;(){{}}\[\]<>]+))")
+_SIGN = rf"(?:{_TYPE}|(?::=|=>|[:=])[ \t]*)"
+_BINDING = re.compile(_NAME + _SIGN + rf"(?:(?P<literal>{_LITERAL})|(?P<bare>[^\s\"',;(){{}}\[\]<>]+))")
 _MORE = re.compile(rf"[ \t]*(?:\+|\.)?[ \t]*({_LITERAL})")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
@@ -67,8 +76,8 @@ def value_score(value: str) -> float:
     return 0.0 if classes < 2 else min(2.0, entropy / 2) + min(2, classes - 1)
 
 
-def _bindings(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Each name with the places of the literals it receives, directly or through constants."""
+def _bindings(text: str) -> Iterator[tuple[str, list[tuple[int, int]], int]]:
+    """Each name with the places of the literals it receives, directly or through constants, and the start of its type of text or -1."""
     constants: dict[str, list[tuple[int, int]]] = {}
     for match in _BINDING.finditer(text):
         name = match["name"]
@@ -79,9 +88,10 @@ def _bindings(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
                 places.append((more.start(1) + 1, more.end(1) - 1))
                 at = more.end()
         else:
-            places = constants.get(match["bare"], [match.span("bare")])
+            # Languages with declared types quote their literals, so any other word there is code.
+            places = constants.get(match["bare"], [] if match["type"] else [match.span("bare")])
         constants[name] = places
-        yield name, places
+        yield name, places, match.start("type") if match["type"] and _TEXT_TYPE.search(match["type"]) else -1
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -94,21 +104,28 @@ def find_secrets(text: str) -> list[Span]:
     found += [Span(*m.span(), "hex", *m.span()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
         known = {(s.value_start, s.value_end) for s in found}
-        for name, places in _bindings(text):
-            sensitive = name_score(name)
-            if sensitive < 2 or sensitive + value_score("".join(text[a:b] for a, b in places)) < MIN_SCORE:
+        types = set()
+        for name, places, type_start in _bindings(text):
+            sensitive, value = name_score(name), "".join(text[a:b] for a, b in places)
+            plain = None
+            if type_start >= 0:
+                types.add(type_start)
+                plain = ASSIGN.search(f"{name}={value}")  # as the same declaration without its type
+            if not (plain and len(plain[2]) >= 6) and (sensitive < 2 or sensitive + value_score(value) < MIN_SCORE):
                 continue
             for place in places:
                 if place not in known and place[0] < place[1]:
                     known.add(place)
                     found.append(Span(*place, "named", *place))
+        # Where the fixed pattern took a type for the value, its span stays but holds nothing secret.
+        found = [s._replace(value_end=s.value_start) if s.kind == "assign" and s.value_start in types else s for s in found]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
 def redact(text: str, mark: str = "[SECRET]") -> str:
     """``text`` with every secret value replaced by ``mark``; names and syntax stay."""
     parts, upto = [], 0
-    for start, end in sorted((s.value_start, s.value_end) for s in find_secrets(text)):
+    for start, end in sorted((s.value_start, s.value_end) for s in find_secrets(text) if s.value_start < s.value_end):
         if start >= upto:
             parts += [text[upto:start], mark]
         upto = max(upto, end)
