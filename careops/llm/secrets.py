@@ -46,7 +46,7 @@ _TYPE = rf":[ \t]*(?P<type>{_TYPE_NAME}{_OR})(?:[ \t]+=[ \t]+|[ \t]*=[ \t]*(?=[\
 # Types of text. Any other word after a sensitive name may itself be the secret.
 _TEXT_TYPE = re.compile(r"str(?:ing)?\b|char|\b(?:any|bytes|final|object|unknown)\b", re.I)
 # A name, its assignment sign and the first part of its value: quoted, or a bare word.
-_NAME = r"(?<![\w$.-])[\"']?(?P<name>[A-Za-z_$][\w$.-]{0,99})[\"']?\]?[ \t]*"
+_NAME = r"(?<![\w$.-])[\"']?(?P<name>[A-Za-z_$][\w$.-]*+)[\"']?\]?[ \t]*"
 _LITERAL = r"\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'"
 _SIGN = rf"(?:{_TYPE}|(?::=|=>|[:=])[ \t]*)"
 _BINDING = re.compile(_NAME + _SIGN + rf"(?:(?P<literal>{_LITERAL})|(?P<bare>[^\s\"',;(){{}}\[\]<>]+))")
