@@ -36,6 +36,8 @@ MAX_DISTANCE = 37
 CHUNKS = MAX_DISTANCE // 2 + 1
 # One bit of each symbol makes a sketch; at the similarity limit 10 bits differ on average.
 MAX_SKETCH_DISTANCE = 24
+# In smaller sets few shingles decide many symbols, whose bits then differ together, so sketches say too little.
+SKETCHED_SIZE = 40
 CENTRES = 4
 # A parity map has one bit per group of shingles: whether the set holds an odd number of them.
 PARITY_BITS = 512
@@ -122,7 +124,8 @@ def _may_link() -> Column:
     """Whether sizes, sketches and parity maps of sides a and b leave a link possible."""
     # At the similarity limit the sets differ in this share of the sum of their sizes.
     parity = (100 + PERCENT) * _differing_bits(PARITY) <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b"))
-    return _similar_size("size_a", "size_b") & (_differing_bits(SKETCH) <= MAX_SKETCH_DISTANCE) & parity
+    sketch = (F.greatest("size_a", "size_b") < SKETCHED_SIZE) | (_differing_bits(SKETCH) <= MAX_SKETCH_DISTANCE)
+    return _similar_size("size_a", "size_b") & sketch & parity
 
 
 def confirm_links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
