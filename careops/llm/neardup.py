@@ -211,7 +211,18 @@ def find_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest ID; documents without an ID stay."""
-    kept = store(find_duplicates(docs.select("doc_id", "text"), shingle_words).where("kept").select("doc_id").distinct(), "kept-ids")
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each group, the one with the smallest ID; documents without an ID stay.
+
+    Different texts under one ID are different documents here, so none is dropped for its ID alone.
+    """
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").alias("number"), F.xxhash64("text").alias("wording"),
+                                                   F.struct(*docs.columns).alias("doc"))
+    if not rows.groupBy("number").agg(F.min("wording").alias("low"), F.max("wording").alias("high")).where("low <> high").isEmpty():
+        # Number the texts in the order of their IDs.
+        numbers = store(rows.select("number", "wording").distinct().orderBy("number", "wording")
+                        .withColumn("place", F.monotonically_increasing_id()), "text-numbers")
+        rows = store(rows.join(numbers, ["number", "wording"]).select(F.col("place").alias("number"), "doc"), "numbered-documents")
+    found = find_duplicates(rows.select(F.col("number").alias("doc_id"), F.col("doc.text").alias("text")), shingle_words)
+    kept = store(found.where("kept").select(F.col("doc_id").alias("number")).distinct(), "kept-ids")
+    one = rows.join(kept, "number", "left_semi").dropDuplicates(["number"]).select("doc.*")
     return one.unionByName(docs.where("doc_id is null")).select(*docs.columns)

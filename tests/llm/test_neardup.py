@@ -65,6 +65,14 @@ def test_one_document_of_each_group_stays(spark, rows):
     assert left.where("doc_id is null").count() == 2
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    one, other, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(7, one), (7, other), (7, other), (7, None), (3, third), (9, other + " more"), (9, third), (12, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted(map(tuple, drop_duplicates(docs).collect()), key=str)
+    assert left == sorted([(7, one), (7, other), (7, None), (3, third)], key=str)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_duplicates(docs).count() == drop_duplicates(docs).count() == 0
