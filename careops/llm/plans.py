@@ -66,5 +66,5 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_section_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document and of each of its lines."""
-    return tokencounts.count_by_section(read_table(spark, folder, "documents"), tokenizer_file())
+    """Tokens of every document and of each of its sentences; these also end with a line."""
+    return tokencounts.count_by_section(read_table(spark, folder, "documents"), tokenizer_file(), boundary=r"[.!?\n]")
