@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careops.llm import bpe, html, mixing, neardup, quality, secrets, tokencounts, tokenfile, topk, toxicity
+from careops.llm import bpe, html, linededup, mixing, neardup, quality, resampling, secrets, tokencounts, tokenfile, topk, toxicity
 from careops.llm.tables import read_table
 
 
@@ -68,3 +68,14 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def count_section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document and of each of its sentences; these also end with a line."""
     return tokencounts.count_by_section(read_table(spark, folder, "documents"), tokenizer_file(), boundary=r"[.!?\n]")
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of all documents by their likeness to the benchmark texts, and the 5% drawn by them."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document before and after dropping those that five documents share, and a digest of the rest."""
+    kept = linededup.drop_repeated_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
