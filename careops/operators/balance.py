@@ -1,0 +1,39 @@
+"""Running balances of signed amounts per key that stay parallel when one key is hot.
+
+A running sum over all of a key's events needs them in one task. Here events are
+summed inside (key, time bucket) first. Each bucket leaves a small summary, its sum
+and the lowest balance inside it, and summaries in time order merge into the balance
+each bucket starts with. Only summaries are ever ordered per key alone.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from careops.operators.series import BUCKET, DEFAULT_BUCKET, add_bucket
+
+# Sum of a bucket's events up to and including each one.
+INSIDE = "_inside"
+
+
+def bucket_sums(events: DataFrame, key: str, time_col: str, order: list[Column], amount: str,
+                width: str = DEFAULT_BUCKET) -> DataFrame:
+    """``events`` with their bucket and ``INSIDE``; events equal in ``order`` count together."""
+    inside = Window.partitionBy(key, BUCKET).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return add_bucket(events, time_col, width).withColumn(INSIDE, F.sum(amount).over(inside))
+
+
+def merge_buckets(sums: DataFrame, key: str, amount: str, opening: DataFrame | None = None) -> DataFrame:
+    """Per key and bucket: ``start``, the balance before its first event, and ``lowest``, the lowest inside it.
+
+    ``opening`` (key, ``amount``) gives the balance before a key's first event, else zero.
+    """
+    summary = sums.groupBy(key, BUCKET).agg(F.sum(amount).alias("_sum"), F.min(INSIDE).alias("_low"))
+    first = F.lit(0)
+    if opening is not None:
+        summary = summary.join(opening.select(key, F.col(amount).alias("_opening")), key, "left")
+        first = F.coalesce("_opening", first)
+    before = F.sum("_sum").over(Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1))
+    start = first + F.coalesce(before, F.lit(0))
+    return summary.select(key, BUCKET, start.alias("start"), (start + F.col("_low")).alias("lowest"))

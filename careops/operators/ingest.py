@@ -6,10 +6,11 @@ service's order; the first failing check names the reason. IDs of accepted
 rows continue the numbering of the target table in request order
 (``careops.operators.ids``).
 
-Feeding admission is the one rule that is a true sequential fold: with stock
-10 and requests 6, 6, 3 the service accepts, refuses, accepts, which no
-running sum reproduces. It runs per feed over rows sorted by arrival, inside
-``mapInPandas``, carrying the balance across Arrow batches in integer grams.
+Feeding admission is a running sum per feed until the feed first runs short.
+From there on it is a true sequential fold: with stock 10 and requests 6, 6, 3
+the service accepts, refuses, accepts, which no running sum reproduces. The fold
+runs per feed over rows sorted by arrival, inside ``mapInPandas``, carrying the
+balance across Arrow batches in integer grams.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careops.functions.parsing import to_double, wall_time
 from careops.operators.access import permission
+from careops.operators.balance import INSIDE, bucket_sums, merge_buckets
 from careops.operators.ids import assign_after_max, max_numeric_id_value, positions
+from careops.operators.series import BUCKET
 from careops.session import materialize
 from careops.sources.requests import ARRIVAL, field, first_failure, kg, nonempty
 from careops.sources.tables import TASK_IDS
@@ -159,27 +162,36 @@ def admit_feedings(candidates: DataFrame, restocks: DataFrame, ledger: DataFrame
     ``candidates``: request_id, received_at, f_id, amount; ``restocks``:
     accepted restocks with request_id, received_at, f_id, amount. A feed opens
     at ``opening`` (f_id, grams) when given, else at the sum of its distinct
-    ledger entries. Rows are hash-partitioned by feed and sorted, so a feed's
-    events are folded in one ordered pass.
+    ledger entries. While a feed has never run short, every feeding is accepted
+    and its balance is a running sum, merged from sums per time bucket. Only
+    the events from the bucket of the first shortfall on are folded in order.
     """
     feeds_used = candidates.select("f_id").distinct()
     start = opening if opening is not None else opening_grams(ledger)
-    opening_rows = (start.join(feeds_used, "f_id", "left_semi")
-                    .select("f_id", F.lit(OPENING).alias("kind"),
-                            F.lit(None).cast("timestamp_ntz").alias("received_at"),
-                            F.lit(None).cast("bigint").alias("request_id"), "grams"))
     adds = restocks.join(feeds_used, "f_id", "left_semi").select(
         "f_id", F.lit(RESTOCK).alias("kind"), "received_at", "request_id", _grams("amount").alias("grams"))
-    takes = candidates.select("f_id", F.lit(FEEDING).alias("kind"), "received_at", "request_id",
-                              _grams("amount").alias("grams"))
-    events = (opening_rows.unionByName(adds).unionByName(takes)
-              .withColumn("_first", F.col("kind") != OPENING)
-              .repartition("f_id")
-              .sortWithinPartitions(F.col("f_id").asc_nulls_first(), "_first", "received_at", "request_id")
-              .drop("_first"))
-    folded = events.mapInPandas(_fold_feeds, FOLD_SCHEMA)
-    return folded.select("request_id", "accepted",
-                         (F.col("balance_grams").cast("decimal(28,0)") / 1000).cast(KG).alias("balance_after"))
+    takes = candidates.where("f_id IS NOT NULL").select(
+        "f_id", F.lit(FEEDING).alias("kind"), "received_at", "request_id", (-_grams("amount")).alias("grams"))
+    sums = bucket_sums(adds.unionByName(takes), "f_id", "received_at", arrival_order(), "grams")
+    short = F.min(F.when(F.col("lowest") < 0, F.col(BUCKET))).over(Window.partitionBy("f_id"))
+    buckets = merge_buckets(sums, "f_id", "grams", start).withColumn("short", short)
+    placed = sums.join(buckets, ["f_id", BUCKET])
+    before_short = F.col("short").isNull() | (F.col(BUCKET) < F.col("short"))
+    supplied = placed.where(before_short & (F.col("kind") == FEEDING)).select(
+        "request_id", F.lit(True).alias("accepted"), (F.col("start") + F.col(INSIDE)).alias("balance_grams"))
+
+    opening_rows = buckets.where(F.col(BUCKET) == F.col("short")).select(
+        "f_id", F.lit(OPENING).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        F.lit(None).cast("bigint").alias("request_id"), F.col("start").alias("grams"))
+    rest = placed.where(~before_short).select("f_id", "kind", "received_at", "request_id", F.abs("grams").alias("grams"))
+    folded = (opening_rows.unionByName(rest).repartition("f_id")
+              .sortWithinPartitions("f_id", F.col("kind") != OPENING, "received_at", "request_id")
+              .mapInPandas(_fold_feeds, FOLD_SCHEMA))
+    # A request that names no feed meets an empty stock.
+    unnamed = candidates.where("f_id IS NULL").select("request_id", F.lit(False).alias("accepted"),
+                                                      F.lit(0).cast("bigint").alias("balance_grams"))
+    return supplied.unionByName(folded).unionByName(unnamed).select(
+        "request_id", "accepted", (F.col("balance_grams").cast("decimal(28,0)") / 1000).cast(KG).alias("balance_after"))
 
 
 def closing_grams(opening: DataFrame, restocks: DataFrame, decided: DataFrame) -> DataFrame:
@@ -198,8 +210,8 @@ def ingest_feedings(requests: DataFrame, restock_requests: DataFrame, feeds: Dat
     Output: request_id, received_at, accepted, reason, a_id, f_id, amount,
     user_id, balance_after, feeding_id, stock_entry_id.
     """
-    pre = feeding_checks(requests, shifts, animal, species, skills)
-    restocks = restock_decisions(restock_requests, feeds).where("accepted")
+    pre = materialize(feeding_checks(requests, shifts, animal, species, skills))
+    restocks = materialize(restock_decisions(restock_requests, feeds).where("accepted"))
     admitted = admit_feedings(pre.where(F.col("pre_reason").isNull()), restocks, ledger)
     decided = (pre.join(admitted, "request_id", "left")
                .withColumn("reason", F.coalesce("pre_reason", F.when(~F.col("accepted"), F.lit("insufficient_stock"))))
