@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careops.operators.running import highest_before
+
 # The service's superuser, who bypasses shift and certificate checks.
 SUPERUSERS = ("E001",)
 
@@ -103,3 +105,28 @@ def unauthorized_activity(feedings: DataFrame, states: DataFrame, shifts: DataFr
     checked = parts[0].unionByName(parts[1])
     return (checked.where(F.col("permission_reason").isNotNull())
             .select("kind", "source_id", "a_id", "e_id", "ts", F.col("permission_reason").alias("reason")))
+
+
+def coverage_gaps(shifts: DataFrame, employee: DataFrame, animal: DataFrame, species: DataFrame, skills: DataFrame,
+                  start: str, end: str, min_hours: float = 24) -> DataFrame:
+    """Stretches between ``start`` and ``end`` without an active, certified keeper on shift for a resident animal.
+
+    A gap opens where a shift starts after all earlier ones have ended, so
+    touching, nested and endless shifts need no rows of their own per day.
+    """
+    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    resident = animal.where(F.col("life_status") == "In_Zoo").select("a_id")
+    staff = employee.where(F.col("status") == "active").select("e_id")
+    inside = (shifts.where((F.col("shift_end") > F.col("shift_start")) & (F.col("shift_start") < hi) & (F.col("shift_end") > lo))
+              .select("e_id", "a_id", F.greatest("shift_start", lo).alias("starts"), F.least("shift_end", hi).alias("ends"))
+              .join(staff, "e_id", "left_semi").join(resident, "a_id", "left_semi"))
+    checked = lacks_skill(required_skill(inside, animal, species), skills)
+    covers = (checked.where(F.col("e_id").isin(*SUPERUSERS) | ~F.col("_lacks"))
+              .groupBy("a_id", "starts").agg(F.max("ends").alias("ends")))
+    closing = resident.select("a_id", hi.alias("starts"), hi.alias("ends"))
+    covered = F.coalesce("covered", lo)
+    return (highest_before(covers.unionByName(closing), "a_id", "starts", [F.col("starts")], F.col("ends"), "covered")
+            .where(F.col("starts") > covered)
+            .select("a_id", covered.alias("gap_start"), F.col("starts").alias("gap_end"),
+                    (F.timestamp_diff("MICROSECOND", covered, F.col("starts")) / 3.6e9).alias("hours"))
+            .where(F.col("hours") >= min_hours))

@@ -91,27 +91,22 @@ def on_duty_animals(shifts: DataFrame, animal: DataFrame,
     return pairs.join(animal, "a_id", "inner").select("e_id", "a_id", "a_name", "species")
 
 
-def reference_lookup(name: str, animal: DataFrame, feeds: DataFrame, employee: DataFrame,
-                     species: DataFrame) -> DataFrame:
-    """One code list in key order: 'animal', 'feeds', 'employee', 'species' or 'task' (code, label, extra)."""
-    if name == "animal":
-        df = animal.select(F.col("a_id").alias("code"), F.col("a_name").alias("label"),
-                           F.col("species").alias("extra"))
-    elif name == "feeds":
-        df = feeds.select(F.col("f_id").alias("code"), F.col("feed_name").alias("label"),
-                          F.col("category").alias("extra"))
-    elif name == "employee":
-        df = employee.select(F.col("e_id").alias("code"), F.col("e_name").alias("label"),
-                             F.col("role").alias("extra"))
-    elif name == "species":
-        df = species.select(F.col("s_name").alias("code"), F.col("s_name").alias("label"),
-                            F.col("required_skill").alias("extra"))
-    elif name == "task":
-        df = animal.sparkSession.createDataFrame([(t, t, None) for t in TASK_IDS], "code string, label string, "
-                                                                                 "extra string")
-    else:
-        raise ValueError(f"unknown code list {name!r}")
-    return df.orderBy("code")
+# Table, key, label and further column of every code list.
+CODE_LISTS = {
+    "animal": ("animal", "a_id", "a_name", "species"),
+    "feeds": ("feeds", "f_id", "feed_name", "category"),
+    "employee": ("employee", "e_id", "e_name", "role"),
+    "species": ("species", "s_name", "s_name", "required_skill"),
+    "task": ("task", "t_id", "t_name", None),
+    "status": ("status_type", "s_id", "s_name", "description"),
+}
+
+
+def reference_lookup(name: str, table: DataFrame) -> DataFrame:
+    """The code list ``name`` (code, label, extra) in key order, from its table."""
+    _, key, label, extra = CODE_LISTS[name]
+    more = F.col(extra) if extra else F.lit(None).cast("string")
+    return table.orderBy(key).select(F.col(key).cast("string").alias("code"), F.col(label).alias("label"), more.alias("extra"))
 
 
 def species_diet(diet: DataFrame, feeds: DataFrame, species: DataFrame, name: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from careops.functions.parsing import to_double, wall_time
 from careops.operators.access import permission
-from careops.operators.balance import INSIDE, bucket_sums, merge_buckets
+from careops.operators.running import INSIDE, bucket_sums, merge_buckets
 from careops.operators.ids import assign_after_max, max_numeric_id_value, positions
 from careops.operators.series import BUCKET
 from careops.session import materialize

@@ -13,6 +13,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careops.operators.ids import max_numeric_id_value
+from careops.operators.running import bucket_sums, merge_buckets
 from careops.sources.tables import distinct_facts
 
 STOCK = "decimal(28,3)"
@@ -137,3 +139,29 @@ def feed_usage_monthly(feedings: DataFrame, feeds: DataFrame) -> DataFrame:
         F.countDistinct("a_id").alias("animals"))
     return (usage.join(feeds.select("f_id", "category"), "f_id", "left")
             .select("f_id", "category", "month", "fed_kg", "feedings", "animals"))
+
+
+def repair_ledger(ledger: DataFrame, feedings: DataFrame) -> DataFrame:
+    """The next ledger: debits rebuilt from the recorded feedings, and no stock below zero at any time.
+
+    Entries other than debits stay. Every feeding with an amount gets one debit.
+    A feed whose balance was ever negative gets one purchase, dated as its first
+    entry, that lifts its lowest balance to zero. New entries have numbers above
+    all that stay, which differ from run to run: write the result before using it.
+    """
+    debit = (F.col("reason") == "feeding") | (F.col("reason").isNull() & F.col("feeding_id").isNotNull())
+    kept = distinct_facts(ledger, "stock_entry_id").where(~F.coalesce(debit, F.lit(False)))
+    debits = distinct_facts(feedings, "feeding_id").where("feeding_amount_kg IS NOT NULL").select(
+        "f_id", (-F.col("feeding_amount_kg")).cast("decimal(18,3)").alias("quantity_delta_kg"),
+        F.col("feed_date").alias("datetime"), F.lit("feeding").alias("reason"), "feeding_id")
+    moves = kept.select("f_id", "datetime", "quantity_delta_kg").unionByName(debits.select("f_id", "datetime", "quantity_delta_kg"))
+    sums = bucket_sums(moves, "f_id", "datetime", [F.col("datetime")], "quantity_delta_kg")
+    lowest = merge_buckets(sums, "f_id", "quantity_delta_kg").groupBy("f_id").agg(F.min("lowest").alias("lowest"))
+    first = moves.groupBy("f_id").agg(F.min("datetime").alias("datetime"))
+    purchases = lowest.where("lowest < 0").join(first, "f_id").select(
+        "f_id", (-F.col("lowest")).cast("decimal(18,3)").alias("quantity_delta_kg"), "datetime",
+        F.lit("purchase").alias("reason"), F.lit(None).cast("string").alias("feeding_id"))
+    top = max_numeric_id_value(kept, "stock_entry_id").first()["_max_id"]
+    number = F.lit(top).cast("decimal(38,0)") + 1 + F.monotonically_increasing_id()
+    added = debits.unionByName(purchases).withColumn("stock_entry_id", number.cast("decimal(38,0)").cast("string"))
+    return kept.unionByName(added.select(*kept.columns))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careops.functions.ordering import id_number
+from careops.operators.running import sliding_sums
 
 EPOCH = datetime(1970, 1, 1)
 DAY_US = 86_400 * 1_000_000
@@ -36,12 +37,12 @@ def newest_key(time_col: str, id_col: str) -> Column:
 
 
 def deviation_7d(facts: DataFrame, time_col: str, id_col: str, value_col: str,
-                 as_of: str | datetime, threshold: float, fallback: bool = False) -> DataFrame:
+                 as_of: str | datetime, threshold: float, fallback: bool = False, min_fallback: int = 3) -> DataFrame:
     """Animals whose latest value deviates more than ``threshold`` % from the recent mean.
 
     The window is the facts in (as_of - 7 days, as_of], latest included; it
     needs 3 facts (null values counted). With ``fallback`` a window with fewer
-    uses 30 days instead. Output: a_id, current, avg, deviation_pct.
+    uses 30 days instead, if these hold ``min_fallback`` facts. Output: a_id, current, avg, deviation_pct.
     """
     t = _ts(as_of)
     start = t - F.expr("INTERVAL 30 DAYS" if fallback else "INTERVAL 7 DAYS")
@@ -55,7 +56,7 @@ def deviation_7d(facts: DataFrame, time_col: str, id_col: str, value_col: str,
         F.count(F.lit(1)).alias("_n30"), F.sum(v).alias("_s30"), F.count(v).alias("_c30"),
         F.max_by(v, newest_key(time_col, id_col)).alias("_current"))
     use7 = F.col("_n7") >= 3
-    ok = use7 | (F.lit(fallback) & (F.col("_n30") >= 3))
+    ok = use7 | (F.lit(fallback) & (F.col("_n30") >= min_fallback))
     avg = F.when(use7, F.try_divide(F.col("_s7").cast("double"), F.col("_c7"))).otherwise(
         F.try_divide(F.col("_s30").cast("double"), F.col("_c30")))
     current = F.col("_current").cast("double")
@@ -194,3 +195,80 @@ def species_weight_quantiles(animal: DataFrame, states: DataFrame, accuracy: int
     return (j.groupBy("species").agg(F.count(F.lit(1)).alias("animals"), q.alias("_q"))
             .select("species", "animals", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p90")))
+
+
+def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """``group`` and the exact ``median`` of its values (even number: the mean of the middle two).
+
+    Equal values are counted before anything is put in order. Whole numbers
+    then split a group into ranges whose counts say where its middle lies, so a
+    group is never in one task.
+    """
+    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_range", F.floor(value))
+    ranges = counts.groupBy(group, "_range").agg(F.sum("_n").alias("_n"))
+    upto = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    all_ = ranges.groupBy(group).agg(F.sum("_n").alias("_total"))
+    low, high = F.expr("(_total + 1) div 2"), F.expr("_total div 2 + 1")
+    middle = (ranges.withColumn("_before", F.coalesce(F.sum("_n").over(upto), F.lit(0))).join(all_, group)
+              .where((F.col("_before") < high) & (F.col("_before") + F.col("_n") >= low)).drop("_n"))
+    inside = Window.partitionBy(group, "_range").orderBy(value)
+    last = F.col("_before") + F.sum("_n").over(inside)
+    placed = counts.join(middle, [group, "_range"]).withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_n") + 1)
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when((F.col("_first") <= rank) & (rank <= F.col("_last")), F.col(value))).cast("double")
+    return placed.groupBy(group).agg(((at(low) + at(high)) / 2).alias("median"))
+
+
+def weight_deviation_by_species(animal: DataFrame, states: DataFrame, as_of: str | datetime = "2025-12-01 00:00:00",
+                                large_kg: float = 500, threshold: int = 5, large_threshold: int = 8) -> DataFrame:
+    """Animals whose latest weight strays from their recent mean by more than their species' threshold.
+
+    Species whose animals' median weight is at least ``large_kg`` have the wider one.
+    """
+    past = states.where(F.col("datetime") <= _ts(as_of))
+    off = deviation_7d(past, "datetime", "record_id", "weight", as_of, min(threshold, large_threshold), True, min_fallback=1)
+    newest = (past.where("weight IS NOT NULL").groupBy("a_id")
+              .agg(F.max_by("weight", newest_key("datetime", "record_id")).alias("weight")))
+    of = animal.select("a_id", "species")
+    large = (exact_median(newest.join(of, "a_id").where("species IS NOT NULL"), "species", "weight")
+             .where(F.col("median") >= large_kg).select("species", F.lit(True).alias("_large")))
+    limit = F.when(F.col("_large"), F.lit(large_threshold)).otherwise(threshold)
+    return (off.join(of, "a_id", "left").join(large, "species", "left").withColumn("threshold", limit)
+            .where(F.col("deviation_pct") > F.col("threshold"))
+            .select("a_id", "species", "threshold", F.col("current").alias("current_weight"), F.col("avg").alias("avg_weight"),
+                    "deviation_pct"))
+
+
+WEIGHT_THRESHOLDS = (3, 4, 5, 6, 7, 8, 9, 10)
+FEEDING_THRESHOLDS = (20, 25, 30, 35, 40)
+
+
+def threshold_counts(facts: DataFrame, time_col: str, id_col: str, value_col: str, animal: DataFrame,
+                     thresholds: tuple[int, ...]) -> DataFrame:
+    """Per species and threshold: records checked against their 7-day mean, and those further from it than that.
+
+    A record is checked if its last 7 days hold 3 records and a positive mean.
+    Every record is compared once; one aggregate counts all thresholds.
+    """
+    rows = (facts.select("a_id", time_col, id_col, value_col).dropDuplicates([id_col])
+            .select("a_id", time_col, F.col(value_col).alias("value"), F.lit(1).alias("records"),
+                    F.coalesce(value_col, F.lit(0)).alias("total"), F.col(value_col).isNotNull().cast("int").alias("filled")))
+    means = sliding_sums(rows, "a_id", time_col, "7 DAYS", ["records", "total", "filled"])
+    total = F.col("total_sum").cast("double")
+    deviation = F.round(F.abs(F.col("value") * F.col("filled_sum") - F.col("total_sum")).cast("double") / total * 100, 6)
+    checked = (means.where("value IS NOT NULL AND records_sum >= 3 AND total_sum > 0")
+               .select("a_id", deviation.alias("deviation")).join(animal.select("a_id", "species"), "a_id"))
+    counts = checked.groupBy("species").agg(
+        F.count(F.lit(1)).alias("checked"), *(F.count_if(F.col("deviation") > t).alias(f"over_{t}") for t in thresholds))
+    flagged = F.explode(F.array(*(F.struct(F.lit(t).alias("threshold"), F.col(f"over_{t}").alias("flagged")) for t in thresholds)))
+    return counts.select("species", "checked", flagged.alias("f")).select("species", "f.threshold", "checked", "f.flagged")
+
+
+def backtest_thresholds(animal: DataFrame, states: DataFrame, feedings: DataFrame) -> DataFrame:
+    """The 7-day deviation rules replayed over all weights and feedings at every suggested threshold."""
+    parts = [("weight", states, "datetime", "record_id", "weight", WEIGHT_THRESHOLDS),
+             ("feeding", feedings, "feed_date", "feeding_id", "feeding_amount_kg", FEEDING_THRESHOLDS)]
+    weights, fed = (threshold_counts(facts, at, id_col, value, animal, thresholds).select(F.lit(kind).alias("kind"), "*")
+                    for kind, facts, at, id_col, value, thresholds in parts)
+    return weights.unionByName(fed)

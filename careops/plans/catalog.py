@@ -66,9 +66,10 @@ def on_duty_animals(spark: SparkSession, root: str,
 
 
 def reference_lookup(spark: SparkSession, root: str, name: str = "animal") -> DataFrame:
-    """One of the service's code lists in key order."""
-    return op.reference_lookup(name, read_table(spark, root, "animal"), read_table(spark, root, "feeds"),
-                               read_table(spark, root, "employee"), read_table(spark, root, "species"))
+    """One of the service's code lists in key order: animal, feeds, employee, species, task or status."""
+    if name not in op.CODE_LISTS:
+        raise ValueError(f"unknown code list {name!r}")
+    return op.reference_lookup(name, read_table(spark, root, op.CODE_LISTS[name][0]))
 
 
 def species_diet(spark: SparkSession, root: str, species: str | None = None) -> DataFrame:

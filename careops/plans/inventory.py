@@ -69,6 +69,13 @@ def validate_ledger(spark: SparkSession, root: str, out: str | None = None) -> D
     return stored.select("stock_entry_id", "copies", "problem")
 
 
+def repair_stock_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the ledger so that debits equal recorded feedings and no stock was ever negative; writes the next ledger."""
+    path = f"{out or f'{output_root(spark)}/repair_stock_ledger'}/feeding_inventory"
+    write_snapshot(op.repair_ledger(read_table(spark, root, "feeding_inventory"), read_table(spark, root, "feeding_records")), path)
+    return spark.read.parquet(path)
+
+
 def daily_stock_balance(spark: SparkSession, root: str, end_day: str | date = "2025-11-30",
                         threshold: float = 50) -> DataFrame:
     """Each feed's closing stock for every day of history with a low-stock flag."""
@@ -154,3 +161,15 @@ SELECT f.f_id, any_value(feeds.category) AS category, date_trunc('month', f.feed
        count(DISTINCT f.a_id) AS animals
 FROM f LEFT JOIN feeds ON feeds.f_id = f.f_id GROUP BY f.f_id, month
 """
+
+# Without stock_entry_id, as new entries may have any unused number.
+REPAIR_STOCK_LEDGER_SQL = """
+WITH kept AS (SELECT DISTINCT * FROM feeding_inventory
+              WHERE NOT coalesce(reason = 'feeding' OR (reason IS NULL AND feeding_id IS NOT NULL), false)),
+moves AS (SELECT f_id, quantity_delta_kg, datetime, reason, feeding_id FROM kept
+          UNION ALL SELECT f_id, -feeding_amount_kg, feed_date, 'feeding', feeding_id
+          FROM (SELECT DISTINCT * FROM feeding_records) WHERE feeding_amount_kg IS NOT NULL),
+balances AS (SELECT f_id, datetime, sum(quantity_delta_kg) OVER (PARTITION BY f_id ORDER BY datetime) AS balance FROM moves)
+SELECT * FROM moves
+UNION ALL SELECT f_id, -min(balance), min(datetime), 'purchase', NULL FROM balances GROUP BY f_id HAVING min(balance) < 0
+"""

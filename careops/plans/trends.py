@@ -46,6 +46,18 @@ def species_weight_quantiles(spark: SparkSession, root: str) -> DataFrame:
                                        read_table(spark, root, "animal_state_record"))
 
 
+def weight_deviation_by_species(spark: SparkSession, root: str, as_of: str | datetime = "2025-12-01 00:00:00",
+                                large_kg: float = 500) -> DataFrame:
+    """Animals whose latest weight is further from their recent mean than their species allows."""
+    return op.weight_deviation_by_species(read_table(spark, root, "animal"), read_table(spark, root, "animal_state_record"),
+                                          as_of, large_kg)
+
+
+def backtest_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """How many records each suggested threshold of the 7-day rules would have flagged, per species."""
+    return op.backtest_thresholds(*(read_table(spark, root, n) for n in ("animal", "animal_state_record", "feeding_records")))
+
+
 # Reference SQL (DuckDB).
 def _deviation_sql(table: str, ts: str, id_: str, val: str, threshold: float, names: tuple[str, str]) -> str:
     return f"""
@@ -121,3 +133,29 @@ fl AS (SELECT a_id, a_id IN (SELECT a_id FROM st) AS streak_flag, a_id IN (SELEC
 SELECT *, CASE WHEN streak_flag THEN 'highest' WHEN weight_flag OR state_flag THEN 'high' ELSE 'medium' END AS level
 FROM fl
 """
+
+WEIGHT_DEVIATION_BY_SPECIES_SQL = """
+WITH r AS (SELECT DISTINCT record_id, a_id, weight, datetime AS ts FROM animal_state_record WHERE datetime <= TIMESTAMP '2025-12-01 00:00:00'),
+g AS (SELECT a_id, arg_max(struct_pack(w := weight), (ts, TRY_CAST(record_id AS DECIMAL(38,0)))).w::DOUBLE AS cur,
+             arg_max(weight, (ts, TRY_CAST(record_id AS DECIMAL(38,0)))) FILTER (weight IS NOT NULL)::DOUBLE AS known,
+             count(*) FILTER (ts > TIMESTAMP '2025-11-24 00:00:00') AS n,
+             avg(weight) FILTER (ts > TIMESTAMP '2025-11-24 00:00:00')::DOUBLE AS av7,
+             avg(weight) FILTER (ts > TIMESTAMP '2025-11-01 00:00:00')::DOUBLE AS av30 FROM r GROUP BY a_id),
+large AS (SELECT species FROM g JOIN animal USING (a_id) WHERE known IS NOT NULL GROUP BY species HAVING median(known) >= 500),
+d AS (SELECT a_id, species, CASE WHEN species IN (FROM large) THEN 8 ELSE 5 END AS threshold, cur AS current_weight,
+             CASE WHEN n >= 3 THEN av7 ELSE av30 END AS avg_weight FROM g LEFT JOIN animal USING (a_id))
+SELECT *, abs(current_weight - avg_weight) / nullif(avg_weight, 0) * 100 AS deviation_pct FROM d
+WHERE abs(current_weight - avg_weight) / nullif(avg_weight, 0) * 100 > threshold
+"""
+
+BACKTEST_THRESHOLDS_SQL = """
+WITH facts AS (SELECT DISTINCT 'weight' AS kind, record_id AS id, a_id, datetime AS ts, weight AS v FROM animal_state_record
+               UNION ALL SELECT DISTINCT 'feeding', feeding_id, a_id, feed_date, feeding_amount_kg FROM feeding_records),
+w AS (SELECT *, count(*) OVER win AS n, count(v) OVER win AS nv, sum(v) OVER win AS s FROM facts
+      WINDOW win AS (PARTITION BY kind, a_id ORDER BY ts RANGE BETWEEN INTERVAL 604799999999 MICROSECOND PRECEDING AND CURRENT ROW)),
+d AS (SELECT kind, species, round(abs(v * nv - s)::DOUBLE / s::DOUBLE * 100, 6) AS deviation FROM w JOIN animal USING (a_id)
+      WHERE v IS NOT NULL AND n >= 3 AND s > 0),
+t AS (SELECT 'weight' AS kind, unnest([3, 4, 5, 6, 7, 8, 9, 10]) AS threshold UNION ALL SELECT 'feeding', unnest([20, 25, 30, 35, 40]))
+SELECT kind, species, threshold, count(*) AS checked, count(*) FILTER (deviation > threshold) AS flagged
+FROM d JOIN t USING (kind) GROUP BY ALL
+"""

@@ -23,6 +23,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "species": _schema(("s_name", S), ("required_skill", S)),
     "feeds": _schema(("f_id", S), ("feed_name", S), ("category", S)),
     "animal_diet": _schema(("species", S), ("f_id", S)),
+    "task": _schema(("t_id", S), ("t_name", S)),
+    "status_type": _schema(("s_id", T.LongType()), ("s_name", S), ("description", S)),
     "animal": _schema(("a_id", S), ("a_name", S), ("species", S), ("life_status", S)),
     "employee": _schema(("e_id", S), ("e_name", S), ("role", S), ("status", S),
                         ("password_hash", S), ("sex", S)),

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["species", "feeds", "animal_diet", "animal", "employee", "employee_skills",
           "employee_shift", "animal_state_record", "feeding_records", "feeding_inventory",
-          "care_documents", "action_requests"]
+          "care_documents", "action_requests", "task", "status_type"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

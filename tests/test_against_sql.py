@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from careops.plans import catalog, history, inventory
-from tests.compare import assert_same
+from careops.plans import care, catalog, history, inventory, trends
+from careops.operators.inventory import repair_ledger
+from careops.sources.tables import read_table
+from tests.compare import assert_same, rows_of
 
 CASES = [
     (catalog.list_species, catalog.LIST_SPECIES_SQL),
@@ -32,6 +34,11 @@ CASES = [
     (inventory.validate_ledger, inventory.VALIDATE_LEDGER_SQL),
     (inventory.daily_stock_balance, inventory.DAILY_STOCK_BALANCE_SQL),
     (inventory.feed_usage_monthly, inventory.FEED_USAGE_MONTHLY_SQL),
+    (care.care_coverage_gaps, care.CARE_COVERAGE_GAPS_SQL),
+    (care.abnormal_state_episodes, care.ABNORMAL_STATE_EPISODES_SQL),
+    (care.failed_login_runs, care.FAILED_LOGIN_RUNS_SQL),
+    (trends.weight_deviation_by_species, trends.WEIGHT_DEVIATION_BY_SPECIES_SQL),
+    (trends.backtest_thresholds, trends.BACKTEST_THRESHOLDS_SQL),
 ]
 
 
@@ -53,3 +60,22 @@ def test_validate_ledger_splits_every_entry_once(spark, odd, tmp_path):
     assert clean.count() + quarantine.count() == checked.count()
     assert clean.select("stock_entry_id").distinct().count() == clean.count()
     assert quarantine.where("problem IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("tables", ["medium", "odd"])
+def test_repaired_ledger_agrees_with_feedings_and_stays_repaired(spark, request, tables, tmp_path):
+    root = request.getfixturevalue(tables)
+    columns = ["f_id", "quantity_delta_kg", "datetime", "reason", "feeding_id"]
+    fixed = inventory.repair_stock_ledger(spark, root, str(tmp_path / "once"))
+    assert_same(fixed, root, inventory.REPAIR_STOCK_LEDGER_SQL, columns)
+    assert fixed.select("stock_entry_id").distinct().count() == fixed.count()
+    again = repair_ledger(fixed, read_table(spark, root, "feeding_records"))
+    assert rows_of(again, columns) == rows_of(fixed, columns)
+    others = "reason IS DISTINCT FROM 'feeding'"
+    assert rows_of(again.where(others)) == rows_of(fixed.where(others))
+
+
+@pytest.mark.parametrize("name", ["task", "status"])
+def test_code_lists_with_names(spark, small, name):
+    rows = catalog.reference_lookup(spark, small, name).collect()
+    assert [r.code for r in rows] == sorted(r.code for r in rows) and all(r.label and r.label != r.code for r in rows)

@@ -147,31 +147,58 @@ def _doc_time(v):
     return dt.datetime.fromisoformat(v)
 
 
-def test_employee_corrections_match_brute_force(spark, medium):
-    got = {}
-    for r in plans.employee_corrections(spark, medium).collect():
-        got.setdefault((r["e_id"], r["source"]), []).append(r["ts"])
-    rows = {(r["_id"], r["collection"], r["doc"]) for r in plans.read_table(spark, medium, "care_documents").collect()}
-    want = {}
-    for _id, coll, raw in rows:
+def _corrections(docs, k=20):
+    """Every column of the newest entries, from documents read one by one."""
+    found = {}
+    for _id, collection, raw in set(docs):
         try:
             d = json.loads(raw)
         except ValueError:
             continue
         if not isinstance(d, dict):
             continue
-        if coll == "careless_logs" and d.get("employee_id") not in (None, ""):
-            want.setdefault((str(d["employee_id"]), "careless"), []).append(_doc_time(d.get("created_at")))
-        if (coll == "audit_logs" and d.get("event_type") == "DATA_CORRECTION"
-                and d.get("original_creator_id") not in (None, "")):
-            want.setdefault((str(d["original_creator_id"]), "audit"), []).append(_doc_time(d.get("timestamp")))
-
-    def top(ts):
-        return sorted(ts, key=lambda t: (t is None, -(t.timestamp() if t else 0)))[:20]
-
-    assert set(got) == set(want)
-    for key, ts in want.items():
-        assert top(got[key]) == top(ts), key
+
+        def value(*names, of=d):
+            return next((str(of[n]) for n in names if of.get(n) not in (None, "")), None)
+        if collection == "careless_logs":
+            created = _doc_time(d.get("created_at"))
+            ts = created or _doc_time(d.get("original_timestamp")) or _doc_time(d.get("timestamp"))
+            row = value("employee_id"), "careless", _id, ts, value("original_value", "wrong_value"), value("corrected_value")
+        elif collection == "audit_logs" and d.get("event_type") == "DATA_CORRECTION":
+            change = d.get("change") or {}
+            created = ts = _doc_time(d.get("timestamp"))
+            row = value("original_creator_id"), "audit", _id, ts, value("old_value", of=change), value("new_value", of=change)
+        else:
+            continue
+        legacy = row[1] == "careless" and created is None
+        if row[0]:
+            found.setdefault(row[:2], []).append(((legacy, ts is None, -(ts.timestamp() if ts else 0)), row))
+    return {key: sorted(rows, key=lambda r: r[0])[:k] for key, rows in found.items()}, {r for rows in found.values() for _, r in rows}
+
+
+def _same_corrections(spark, docs):
+    got = {}
+    rows = list(map(tuple, op.employee_corrections(
+        *(documents(spark.createDataFrame(docs, SCHEMAS["care_documents"]), c) for c in ("careless_logs", "audit_logs"))).collect()))
+    for row in rows:
+        got.setdefault(row[:2], []).append(row[3])
+    newest, every = _corrections(docs)
+    assert set(rows) <= every
+    # Entries of equal rank at the cut-off may be either.
+    assert {k: sorted(v, key=str) for k, v in got.items()} == {k: sorted((r[3] for _, r in v), key=str) for k, v in newest.items()}
+
+
+def test_employee_corrections_match_brute_force(spark, medium):
+    _same_corrections(spark, [tuple(r) for r in plans.read_table(spark, medium, "care_documents").collect()])
+
+
+def test_older_careless_entries_come_last(spark):
+    def entry(i, **fields):
+        return f"d{i}", "careless_logs", json.dumps({"employee_id": "E2", **fields})
+    # Made-up entries: 25 of the older form, newer than the five current ones.
+    docs = [entry(i, wrong_value=i + 0.5, timestamp=f"2025-06-{i + 1:02} 10:00:00") for i in range(25)]
+    docs += [entry(30 + i, original_value=i, corrected_value=2, created_at=f"2025-01-0{i + 1}T10:00:00") for i in range(5)]
+    _same_corrections(spark, docs + docs[:3])
 
 
 def test_outputs_never_replace_folders_written_by_others(spark, small, tmp_path):
