@@ -188,20 +188,22 @@ def pending_alerts(alert_docs: DataFrame, animal: DataFrame, k: int = 50) -> Dat
 def employee_corrections(careless_docs: DataFrame, audit_docs: DataFrame, k: int = 20) -> DataFrame:
     """Per employee: the ``k`` newest careless entries and ``k`` newest corrections of their records.
 
-    Careless entries of the older form, which lack ``created_at``, come after all others.
+    Careless entries of the older form, which lack ``created_at``, come after all others. Values are text as the documents write them.
     The per-(employee, source) rank filter becomes a partial top-k before the
     shuffle, so an employee with a long history sends k rows per split.
     """
+    def written(*names: str) -> Column:
+        return F.coalesce(*(F.nullif(F.get_json_object("doc", f"$.{n}"), F.lit("")) for n in names))
     created = time("created_at")
     careless = careless_docs.select(
         text("employee_id").alias("e_id"), F.lit("careless").alias("source"),
         F.col("_id").alias("doc_id"), F.coalesce(created, time("original_timestamp"), time("timestamp")).alias("ts"),
-        F.coalesce(text("original_value"), text("wrong_value")).alias("old_value"), text("corrected_value").alias("new_value"),
+        written("original_value", "wrong_value").alias("old_value"), written("corrected_value").alias("new_value"),
         created.isNull().alias("_legacy"))
     audits = (audit_docs.where(text("event_type") == "DATA_CORRECTION").select(
         text("original_creator_id").alias("e_id"), F.lit("audit").alias("source"),
         F.col("_id").alias("doc_id"), time("timestamp").alias("ts"),
-        text("change.old_value").alias("old_value"), text("change.new_value").alias("new_value"), F.lit(False).alias("_legacy")))
+        written("change.old_value").alias("old_value"), written("change.new_value").alias("new_value"), F.lit(False).alias("_legacy")))
     w = Window.partitionBy("e_id", "source").orderBy("_legacy", F.col("ts").desc_nulls_last(),
                                                      F.col("doc_id").desc_nulls_last())
     both = careless.unionByName(audits).where(F.col("e_id").isNotNull())
