@@ -10,9 +10,10 @@ brings every such pair together.
 Groups of any size are handled without comparing all their pairs. Equal sets are
 one node. Among the nodes that share a key, each is first compared with one centre
 only, another one for other keys. Then the few nodes still outside a key's largest
-component are compared with the others of that key. A parity map of each set, whose
-differing bits never outnumber the differing shingles, rules out most of those pairs
-inside the join. Every link is confirmed on the full sets.
+component are compared with the others of that key, each pair under the first key it
+shares. A parity map of each set, whose differing bits never outnumber the differing
+shingles, rules out most of those pairs inside the join. Every link is confirmed on the
+full sets.
 
 A text with fewer words than a shingle has one shingle, its whole sequence. Null and
 empty texts have none and are linked with nothing. Rows that repeat an ID belong
@@ -34,17 +35,15 @@ SYMBOLS = 96
 # Signatures of sets at the similarity limit differ in 19 symbols on average; more than 37 is a chance of about 1 in 100,000.
 MAX_DISTANCE = 37
 CHUNKS = MAX_DISTANCE // 2 + 1
-# One bit of each symbol makes a sketch; at the similarity limit 10 bits differ on average.
-MAX_SKETCH_DISTANCE = 24
-# In smaller sets few shingles decide many symbols, whose bits then differ together, so sketches say too little.
-SKETCHED_SIZE = 40
+# First symbol of each chunk. Keys read this many bits of a symbol, so that a chunk fits one number.
+STARTS = np.linspace(0, SYMBOLS, CHUNKS + 1).round().astype(int)
+KEY_BITS = 10
 CENTRES = 4
 # A parity map has one bit per group of shingles: whether the set holds an odd number of them.
 PARITY_BITS = 512
-SKETCH = ["sketch_low", "sketch_high"]
 PARITY = [f"parity_{i}" for i in range(PARITY_BITS // 64)]
-DIGEST = ("n_shingles int, set_low bigint, set_high bigint, signature array<int>, "
-          + "".join(f"{name} bigint, " for name in SKETCH + PARITY) + "hashes array<int>")
+DIGEST = ("n_shingles int, set_low bigint, set_high bigint, signature array<int>, chunks array<bigint>, "
+          + "".join(f"{name} bigint, " for name in PARITY) + "hashes array<int>")
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
@@ -88,28 +87,45 @@ def shingle_hashes(text: str, size: int) -> np.ndarray:
 
 
 def digest(text: str, size: int) -> tuple:
-    """The values named in ``DIGEST``: set size, a 128-bit hash of the set, its signature, sketch, parity map and 32-bit shingle hashes."""
+    """The values named in ``DIGEST``: set size, a 128-bit hash of the set, its signature, whole and in chunks, parity map and 32-bit shingle hashes."""
     shingles = shingle_hashes(text, size)
     if not len(shingles):
-        return 0, 0, 0, [], *[0] * len(SKETCH + PARITY), []
+        return 0, 0, 0, [], [], *[0] * len(PARITY), []
     _, masks, factors = _constants()
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(SYMBOLS, 2**32 - 1, np.uint32)
     for block in np.array_split(short, len(short) // 2048 + 1):
         lowest = np.minimum(lowest, ((block[:, None] ^ masks) * factors).min(axis=0))
     parity = np.bincount((short % np.uint32(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) % 2
+    place = np.arange(SYMBOLS) - np.repeat(STARTS[:-1], np.diff(STARTS))
+    chunks = np.add.reduceat((lowest & np.uint32(2**KEY_BITS - 1)).astype(np.int64) << (KEY_BITS * place), STARTS[:-1])
     low, high = shingles.sum(dtype=np.uint64), _mix(shingles).sum(dtype=np.uint64)
-    return (len(shingles), int(low.astype(np.int64)), int(high.astype(np.int64)), (lowest & np.uint32(0xFFFF)).astype(np.int32),
-            *np.packbits(np.append(lowest & 1, np.zeros(128 - SYMBOLS, np.uint32)).astype(bool)).view(np.int64).tolist(),
+    return (len(shingles), int(low.astype(np.int64)), int(high.astype(np.int64)), (lowest & np.uint32(0xFFFF)).astype(np.int32), chunks,
             *np.packbits(parity.astype(bool)).view(np.int64).tolist(), short.view(np.int32))
 
 
-def _keys(signature: str) -> Column:
-    """One key per chunk and left-out symbol: a hash of the places of the other symbols and of the symbols there."""
-    bounds = np.linspace(1, SYMBOLS + 1, CHUNKS + 1).round().astype(int).tolist()
-    places = [[i for i in range(start, end) if i != out] for start, end in zip(bounds, bounds[1:]) for out in range(start, end)]
-    return F.transform(F.array(*(F.array(*map(F.lit, own)) for own in places)),
-                       lambda own: F.xxhash64(own, F.transform(own, lambda i: F.element_at(signature, i))))
+def _keys() -> Column:
+    """One key per chunk and left-out symbol: a hash of both places and of the chunk's other symbols."""
+    places = [(chunk, out, ~((2**KEY_BITS - 1) << (KEY_BITS * out))) for chunk, size in enumerate(np.diff(STARTS).tolist()) for out in range(size)]
+    return F.transform(
+        F.array(*(F.struct(F.lit(c).alias("chunk"), F.lit(o).alias("out"), F.lit(m).cast("long").alias("others")) for c, o, m in places)),
+        lambda p: F.struct(p["chunk"].alias("chunk"), p["out"].alias("out"), F.xxhash64(
+            p["chunk"], p["out"], F.get("chunks", p["chunk"]).bitwiseAND(p["others"])).alias("key")))
+
+
+def _under_first_key() -> Column:
+    """Whether sides a and b meet under the first of the keys they share, so that each pair counts once."""
+    def differing(chunk: Column | int) -> Column:
+        return F.get("chunks_a", chunk).bitwiseXOR(F.get("chunks_b", chunk))
+
+    def shares(bits: Column) -> Column:
+        # At most one symbol differs: nothing is left above the lowest symbol with a differing bit.
+        below = F.bit_count(bits.bitwiseAND(-bits) - 1)
+        return F.call_function("shiftright", bits, (F.floor(below / KEY_BITS) * KEY_BITS).cast("int")) < 2**KEY_BITS
+    first = (differing(F.col("chunk_a")) != 0) | (F.col("out_a") == 0)
+    for chunk in range(CHUNKS - 1):
+        first = first & ((F.col("chunk_a") <= chunk) | ~shares(differing(F.lit(chunk))))
+    return first
 
 
 def _similar_size(a: str, b: str) -> Column:
@@ -121,11 +137,10 @@ def _differing_bits(parts: list[str]) -> Column:
 
 
 def _may_link() -> Column:
-    """Whether sizes, sketches and parity maps of sides a and b leave a link possible."""
+    """Whether sizes and parity maps of sides a and b leave a link possible."""
     # At the similarity limit the sets differ in this share of the sum of their sizes.
     parity = (100 + PERCENT) * _differing_bits(PARITY) <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b"))
-    sketch = (F.greatest("size_a", "size_b") < SKETCHED_SIZE) | (_differing_bits(SKETCH) <= MAX_SKETCH_DISTANCE)
-    return _similar_size("size_a", "size_b") & sketch & parity
+    return _similar_size("size_a", "size_b") & parity
 
 
 def confirm_links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -165,12 +180,12 @@ def find_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     filled = digests.where("n_shingles > 0")
     # Equal sets become one node, named by its smallest ID.
     one = filled.groupBy("n_shingles", "set_low", "set_high").agg(F.min("doc_id").alias("node"), *(
-        F.first(c).alias(c) for c in ["signature", *SKETCH, *PARITY]))
+        F.first(c).alias(c) for c in ["signature", "chunks", *PARITY]))
     named = store(one.where("node is not null"), "set-nodes")
-    nodes = named.select("node", F.col("n_shingles").alias("size"), "signature", *SKETCH, *PARITY)
+    nodes = named.select("node", F.col("n_shingles").alias("size"), "signature", *PARITY)
     sets = filled.select(F.col("doc_id").alias("node"), "hashes")
 
-    keyed = nodes.select("node", F.explode(_keys("signature")).alias("key"))
+    keyed = named.select("node", F.explode(_keys()).alias("k")).select("node", "k.*")
     # A mask per key orders the nodes by their distance from it, so different keys have different centres.
     mask = F.xxhash64(F.pmod("key", F.lit(CENTRES))).bitwiseAND(F.lit(2**63 - 1))
     shared = store(keyed.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("nearest"), F.count(F.lit(1)).alias("n"))
@@ -182,17 +197,17 @@ def find_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     components = connected(links)
 
     # Keys with two members are settled. In the others, nodes outside the largest component still need comparing.
-    labelled = (meeting.where("n > 2").select("key", "node").join(components, "node", "left")
+    labelled = (meeting.where("n > 2").select("key", "chunk", "out", "node").join(components, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
     mixed = (labelled.groupBy("key", "component").count()
              .groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
              .where("components > 1").select("key", "largest"))
-    looks = nodes.drop("signature")
+    looks = named.select("node", F.col("n_shingles").alias("size"), "chunks", *PARITY)
     labelled = store(labelled.join(mixed, "key").join(looks, "node").withColumn("apart", F.col("component") != F.col("largest")), "open-keys")
     left, right = (labelled.select("key", *(F.col(c).alias(f"{c}_{side}") for c in labelled.columns if c != "key")) for side in "ab")
     once = ~F.col("apart_b") | (F.col("component_a") < F.col("component_b"))
-    across = (left.where("apart_a").join(right, "key").where((F.col("component_a") != F.col("component_b")) & once & _may_link())
-              .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
+    across = (left.where("apart_a").join(right, "key").where((F.col("component_a") != F.col("component_b")) & once & _may_link() & _under_first_key())
+              .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")))
     more = confirm_links(across.join(stars, ["a", "b"], "left_anti"), nodes, sets)
     groups = (named.join(components, "node", "left")
               .select("n_shingles", "set_low", "set_high", F.coalesce("component", "node").alias("component_id")))

@@ -78,17 +78,19 @@ def test_empty_table(spark):
     assert find_duplicates(docs).count() == drop_duplicates(docs).count() == 0
 
 
-def test_small_sets_with_distant_sketches_are_linked(spark):
-    rnd, names, texts = random.Random(1), [field.split()[0] for field in neardup.DIGEST.split(", ")], []
-    while len(texts) < 6:  # five pairs of words against four of them
-        words = [str(rnd.randrange(10**6)) for _ in range(6)]
-        pair = [" ".join(words), " ".join(words[:5])]
-        one, other = (dict(zip(names, neardup.digest(text, 2))) for text in pair)
-        bits = sum(((one[p] ^ other[p]) & (2**64 - 1)).bit_count() for p in neardup.SKETCH)
-        if bits > neardup.MAX_SKETCH_DISTANCE and sum(one["signature"] != other["signature"]) <= neardup.MAX_DISTANCE:
-            texts += pair
+def test_pairs_of_a_large_group_are_compared_once(spark, monkeypatch):
+    rnd, pairs = random.Random(9), []
+    words = [str(rnd.randrange(10**6)) for _ in range(60)]
+    texts = [" ".join("common words" if rnd.random() < 0.1 else w for w in words) for _ in range(250)]
+    confirm = neardup.confirm_links
+
+    def counted(found, *rest):
+        pairs.append([tuple(r) for r in found.collect()])
+        return confirm(found, *rest)
+    monkeypatch.setattr(neardup, "confirm_links", counted)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r.doc_id: r.component_id for r in find_duplicates(docs, 2).collect()} == {i: i - i % 2 for i in range(6)}
+    assert sorted(map(tuple, find_duplicates(docs, 2).collect())) == brute(list(enumerate(texts)), 2)
+    assert len(pairs) == 2 and pairs[1] and len(set(pairs[1])) == len(pairs[1]) and not set(pairs[0]) & set(pairs[1])
 
 
 def test_parity_maps_never_differ_more_than_the_sets():
