@@ -194,14 +194,6 @@ def admit_feedings(candidates: DataFrame, restocks: DataFrame, ledger: DataFrame
         "request_id", "accepted", (F.col("balance_grams").cast("decimal(28,0)") / 1000).cast(KG).alias("balance_after"))
 
 
-def closing_grams(opening: DataFrame, restocks: DataFrame, decided: DataFrame) -> DataFrame:
-    """f_id, grams after the events: opening plus restocks minus accepted feedings (an aggregate)."""
-    moves = (restocks.select("f_id", _grams("amount").alias("grams"))
-             .unionByName(decided.where("accepted").select("f_id", (-_grams("amount")).alias("grams"))))
-    return (opening.select("f_id", "grams").unionByName(moves)
-            .groupBy("f_id").agg(F.sum("grams").cast("long").alias("grams")))
-
-
 def ingest_feedings(requests: DataFrame, restock_requests: DataFrame, feeds: DataFrame, ledger: DataFrame,
                     feedings: DataFrame, shifts: DataFrame, animal: DataFrame, species: DataFrame,
                     skills: DataFrame) -> DataFrame:

@@ -48,8 +48,12 @@ def parsed_requests(raw: DataFrame, action: str | None = None) -> DataFrame:
     The action filter reaches the Parquet scan before anything else runs.
     """
     df = raw if action is None else raw.where(F.col("action") == action)
-    df = df.dropDuplicates(["request_id"])
-    return df.withColumn("v", as_variant("payload")).withColumn("is_object", is_json_object(F.col("v")))
+    return with_payload(df.dropDuplicates(["request_id"]))
+
+
+def with_payload(requests: DataFrame) -> DataFrame:
+    """``requests`` with ``v`` and ``is_object``, repeated rows included."""
+    return requests.withColumn("v", as_variant("payload")).withColumn("is_object", is_json_object(F.col("v")))
 
 
 def field(name: str) -> Column:

@@ -33,6 +33,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    _, hadoop_path, fs = _fs(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Refuse to write over ``path`` if it exists and this library did not write it."""
     jvm, hadoop_path, fs = _fs(spark, path)
