@@ -15,4 +15,4 @@ Layout:
     streaming  Structured Streaming twins of the batch checks
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -1,13 +1,21 @@
 """Jobs applying write requests: restocks, weighings, feedings and shift assignments.
 
-Every job writes its decisions once to ``<out>/decisions``; the appended rows
-(``<out>/<table>_new``) and the rejected requests (``<out>/rejected``) are cut
-from that stored copy, so linked rows (a feeding and its ledger debit) come
-from the same write and a rerun of the job replaces its folders.
+Every job keeps a home folder in which its decisions add up. A run decides only
+requests that no earlier run has decided, against the tables as those runs left
+them (``current_table``), and numbers new rows on from there. Its decisions are
+published in one step, and every table that it adds to is read from them, so a
+feeding and its ledger debit appear together or not at all. Running a log again
+changes nothing and returns the same decisions.
+
+The home folder is ``out``, or else one folder per job and tables folder. To apply
+the next log to the same tables, name its folder in ``log``.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +24,11 @@ from careops.operators import anomaly as anomaly_op
 from careops.operators import ingest as op
 from careops.session import output_root
 from careops.sources.requests import field, parsed_requests
-from careops.sources.sinks import append_alerts, write_snapshot
+from careops.sources.sinks import append_alerts, publish, published, write_snapshot
 from careops.sources.tables import read_table
 
+KG = "decimal(18,3)"
+
 
 def _requests(spark: SparkSession, root: str, action: str) -> DataFrame:
     return parsed_requests(read_table(spark, root, "action_requests"), action)
@@ -28,40 +38,72 @@ def _dims(spark: SparkSession, root: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in ("employee_shift", "animal", "species", "employee_skills")]
 
 
-def _store(spark: SparkSession, decisions: DataFrame, out: str) -> DataFrame:
-    write_snapshot(decisions, f"{out}/decisions")
-    stored = spark.read.parquet(f"{out}/decisions")
-    write_snapshot(stored.where("NOT accepted"), f"{out}/rejected")
-    return stored
+def _home(spark: SparkSession, job: str, root: str, out: str | None) -> str:
+    return out or f"{output_root(spark)}/{job}/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def _ledger_rows(decisions: DataFrame) -> DataFrame:
+    """Ledger entries of accepted feedings and restocks. Restocks that only feedings counted have no number of their own."""
+    fed = F.col("feeding_id").isNotNull()
+    return decisions.select(
+        F.coalesce("stock_entry_id", F.concat(F.lit("request-"), F.col("request_id").cast("string"))).alias("stock_entry_id"), "f_id",
+        F.when(fed, -F.col("amount")).otherwise(F.col("amount")).cast(KG).alias("quantity_delta_kg"),
+        F.col("received_at").alias("datetime"), F.when(fed, "feeding").otherwise("purchase").alias("reason"), "feeding_id")
+
+
+# How accepted decisions read as rows of the tables they add to.
+ADDED_ROWS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "animal_state_record": lambda d: d.select("record_id", "a_id", "weight", F.col("received_at").alias("datetime"),
+                                              F.col("user_id").alias("recorded_by"), "state_id"),
+    "feeding_records": lambda d: d.where("feeding_id IS NOT NULL").select(
+        "feeding_id", "a_id", "f_id", F.col("amount").alias("feeding_amount_kg"), F.col("received_at").alias("feed_date"),
+        F.col("user_id").alias("fed_by")),
+    "feeding_inventory": _ledger_rows,
+    "employee_shift": lambda d: d.select("shift_id", "e_id", "t_id", "shift_start", "shift_end", "a_id"),
+}
+
+
+def current_table(spark: SparkSession, root: str, name: str, home: str) -> DataFrame:
+    """Table ``name`` with the rows that all runs of the job with this home folder have added."""
+    table, decisions = read_table(spark, root, name), published(spark, f"{home}/decisions")
+    return table if decisions is None else table.unionByName(ADDED_ROWS[name](decisions.where("accepted")))
 
 
-def ingest_restocks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def _decide(spark: SparkSession, home: str, requests: list[DataFrame], decide: Callable[..., DataFrame]) -> DataFrame:
+    """Publish what ``decide`` says of the requests not decided before; returns the decisions on all of ``requests``."""
+    path = f"{home}/decisions"
+    earlier = published(spark, path)
+    new = requests if earlier is None else [r.join(earlier.select("request_id"), "request_id", "left_anti") for r in requests]
+    if earlier is None or not all(r.isEmpty() for r in new):
+        publish(decide(*new), path)
+    decisions = published(spark, path)
+    write_snapshot(decisions.where("NOT accepted"), f"{home}/rejected")
+    return decisions.join(requests[0].select("request_id"), "request_id", "left_semi")
+
+
+def ingest_restocks(spark: SparkSession, root: str, out: str | None = None, log: str | None = None) -> DataFrame:
     """Validate restocks and append purchase entries to the stock ledger."""
-    out = out or f"{output_root(spark)}/ingest_restocks"
-    d = op.ingest_restocks(_requests(spark, root, "add_inventory_stock"), read_table(spark, root, "feeds"),
-                           read_table(spark, root, "feeding_inventory"))
-    stored = _store(spark, d, out)
-    write_snapshot(stored.where("accepted").select(
-        "stock_entry_id", "f_id", F.col("amount").alias("quantity_delta_kg"), F.col("received_at").alias("datetime"),
-        F.lit("purchase").alias("reason"), F.lit(None).cast("string").alias("feeding_id")),
-        f"{out}/feeding_inventory_new")
-    return stored.select("request_id", "accepted", "reason", "f_id", "amount", "stock_entry_id")
-
-
-def ingest_weights(spark: SparkSession, root: str, out: str | None = None,
-                   alert_log: str | None = None) -> DataFrame:
+    home = _home(spark, "ingest_restocks", root, out)
+
+    def decide(requests: DataFrame) -> DataFrame:
+        ledger = current_table(spark, root, "feeding_inventory", home)
+        return op.ingest_restocks(requests, read_table(spark, root, "feeds"), ledger).withColumn("feeding_id", F.lit(None).cast("string"))
+    decided = _decide(spark, home, [_requests(spark, log or root, "add_inventory_stock")], decide)
+    return decided.select("request_id", "accepted", "reason", "f_id", "amount", "stock_entry_id")
+
+
+def ingest_weights(spark: SparkSession, root: str, out: str | None = None, alert_log: str | None = None,
+                   log: str | None = None) -> DataFrame:
     """Validate weighings, append body records and raise alerts for new records failing the weight check."""
-    out = out or f"{output_root(spark)}/ingest_weights"
-    states = read_table(spark, root, "animal_state_record")
-    d = op.ingest_weights(_requests(spark, root, "add_animal_state"), states, *_dims(spark, root))
-    stored = _store(spark, d, out)
-    new_rows = stored.where("accepted").select(
-        "record_id", "a_id", "weight", F.col("received_at").alias("datetime"),
-        F.col("user_id").alias("recorded_by"), "state_id")
-    write_snapshot(new_rows, f"{out}/animal_state_record_new")
-    added = spark.read.parquet(f"{out}/animal_state_record_new")
-    touched = states.join(added.select("a_id").distinct(), "a_id", "left_semi")
-    verdicts = anomaly_op.history_check(touched.unionByName(added), anomaly_op.WEIGHT_RULE)
+    home = _home(spark, "ingest_weights", root, out)
+
+    def decide(requests: DataFrame) -> DataFrame:
+        return op.ingest_weights(requests, current_table(spark, root, "animal_state_record", home), *_dims(spark, root))
+    decided = _decide(spark, home, [_requests(spark, log or root, "add_animal_state")], decide)
+    # All accepted weighings of this log, so that a run that stopped before its alerts makes up for them.
+    added = decided.where("accepted").select("record_id", "a_id")
+    touched = current_table(spark, root, "animal_state_record", home).join(added.select("a_id").distinct(), "a_id", "left_semi")
+    verdicts = anomaly_op.history_check(touched, anomaly_op.WEIGHT_RULE)
     alerts = (verdicts.join(added.select("record_id"), "record_id", "left_semi")
               .where(F.col("verdict") == "anomaly")
               .select(anomaly_op.alert_identity(F.lit("weight_anomaly"), F.col("record_id")).alias("alert_id"),
@@ -70,39 +112,33 @@ def ingest_weights(spark: SparkSession, root: str, out: str | None = None,
                       (F.col("baseline") * 0.9).alias("expected_low"), (F.col("baseline") * 1.1).alias("expected_high"),
                       F.lit("pending").alias("status"), F.col("datetime").alias("created_at"), "record_id"))
     append_alerts(spark, alerts, alert_log or f"{output_root(spark)}/health_alert_log", "ingest-weights")
-    return stored.select("request_id", "accepted", "reason", "a_id", "weight", "state_id", "record_id")
+    return decided.select("request_id", "accepted", "reason", "a_id", "weight", "state_id", "record_id")
 
 
-def ingest_feedings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def ingest_feedings(spark: SparkSession, root: str, out: str | None = None, log: str | None = None) -> DataFrame:
     """Validate feedings, check permission and stock in arrival order, write feedings with their debits."""
-    out = out or f"{output_root(spark)}/ingest_feedings"
-    d = op.ingest_feedings(_requests(spark, root, "add_feeding"), _requests(spark, root, "add_inventory_stock"),
-                           read_table(spark, root, "feeds"), read_table(spark, root, "feeding_inventory"),
-                           read_table(spark, root, "feeding_records"), *_dims(spark, root))
-    stored = _store(spark, d, out)
-    accepted = stored.where("accepted")
-    write_snapshot(accepted.select("feeding_id", "a_id", "f_id", F.col("amount").alias("feeding_amount_kg"),
-                                   F.col("received_at").alias("feed_date"), F.col("user_id").alias("fed_by")),
-                   f"{out}/feeding_records_new")
-    write_snapshot(accepted.select("stock_entry_id", "f_id", (-F.col("amount")).cast("decimal(18,3)")
-                                   .alias("quantity_delta_kg"), F.col("received_at").alias("datetime"),
-                                   F.lit("feeding").alias("reason"), "feeding_id"),
-                   f"{out}/feeding_inventory_new")
-    return stored.select("request_id", "accepted", "reason", "a_id", "f_id", "amount", "balance_after",
-                         "feeding_id", "stock_entry_id")
-
-
-def assign_shifts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    home = _home(spark, "ingest_feedings", root, out)
+
+    def decide(requests: DataFrame, restocks: DataFrame) -> DataFrame:
+        feeds = read_table(spark, root, "feeds")
+        ledger, feedings = (current_table(spark, root, n, home) for n in ("feeding_inventory", "feeding_records"))
+        decided = op.ingest_feedings(requests, restocks, feeds, ledger, feedings, *_dims(spark, root))
+        # The restocks counted here belong to the balances that the next run starts from.
+        return decided.unionByName(op.restock_decisions(restocks, feeds).where("accepted"), allowMissingColumns=True)
+    decided = _decide(spark, home, [_requests(spark, log or root, a) for a in ("add_feeding", "add_inventory_stock")], decide)
+    return decided.select("request_id", "accepted", "reason", "a_id", "f_id", "amount", "balance_after", "feeding_id", "stock_entry_id")
+
+
+def assign_shifts(spark: SparkSession, root: str, out: str | None = None, log: str | None = None) -> DataFrame:
     """Validate shift assignments and append accepted shifts to the roster."""
-    out = out or f"{output_root(spark)}/assign_shifts"
-    shifts, animal, species, skills = _dims(spark, root)
-    d = op.assign_shifts(_requests(spark, root, "assign_task"), shifts, read_table(spark, root, "employee"),
-                         animal, species, skills)
-    stored = _store(spark, d, out)
-    write_snapshot(stored.where("accepted").select("shift_id", "e_id", "t_id", "shift_start", "shift_end", "a_id"),
-                   f"{out}/employee_shift_new")
-    return stored.select("request_id", "accepted", "reason", "e_id", "t_id", "shift_start", "shift_end", "a_id",
-                         "shift_id")
+    home = _home(spark, "assign_shifts", root, out)
+
+    def decide(requests: DataFrame) -> DataFrame:
+        _, animal, species, skills = _dims(spark, root)
+        return op.assign_shifts(requests, current_table(spark, root, "employee_shift", home), read_table(spark, root, "employee"),
+                                animal, species, skills)
+    decided = _decide(spark, home, [_requests(spark, log or root, "assign_task")], decide)
+    return decided.select("request_id", "accepted", "reason", "e_id", "t_id", "shift_start", "shift_end", "a_id", "shift_id")
 
 
 def shift_permission(spark: SparkSession, root: str) -> DataFrame:

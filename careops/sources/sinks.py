@@ -13,6 +13,8 @@ alone and the write is refused.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,6 +62,24 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
     mark(spark, path)
 
 
+def publish(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to the collection at ``path``, all of them or, if the write is stopped, none.
+
+    Each call writes a folder of its own, which readers see once its marker is set.
+    """
+    part = f"{path}/part-{uuid.uuid4().hex}"
+    rows.write.parquet(part)
+    mark(rows.sparkSession, part)
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """Everything published to ``path`` so far, or None."""
+    jvm, folder, fs = _fs(spark, path)
+    parts = [str(f.getPath()) for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    done = [part for part in parts if fs.exists(jvm.org.apache.hadoop.fs.Path(part, OWNER_MARK))]
+    return spark.read.parquet(*done) if done else None
+
+
 # Every writer of the health-alert log uses these columns; what it does not know is null.
 ALERT_LOG = ("alert_id string, animal_id string, alert_type string, kind string, description string, "
              "detected_value double, expected_low double, expected_high double, expected_range string, "
