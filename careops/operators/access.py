@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careops.operators.running import highest_before
+from careops.sources.requests import first_failure
 
 # The service's superuser, who bypasses shift and certificate checks.
 SUPERUSERS = ("E001",)
@@ -130,3 +131,23 @@ def coverage_gaps(shifts: DataFrame, employee: DataFrame, animal: DataFrame, spe
             .select("a_id", covered.alias("gap_start"), F.col("starts").alias("gap_end"),
                     (F.timestamp_diff("MICROSECOND", covered, F.col("starts")) / 3.6e9).alias("hours"))
             .where(F.col("hours") >= min_hours))
+
+
+def roster_problems(shifts: DataFrame, employee: DataFrame, animal: DataFrame, species: DataFrame, skills: DataFrame,
+                    task: DataFrame) -> DataFrame:
+    """Every shift with the names of its employee, task and animal, and its first problem (null if none).
+
+    A roster has no superuser: everyone on it needs the certificate.
+    """
+    needs = lacks_skill(required_skill(shifts, animal, species), skills)
+    j = (needs.join(employee.select("e_id", "e_name", "status"), "e_id", "left").join(task.select("t_id", "t_name", F.lit(True).alias("_task")), "t_id", "left")
+         .join(animal.select("a_id", "a_name", F.lit(True).alias("_animal")), "a_id", "left"))
+    problem = first_failure([
+        (F.col("shift_end") <= F.col("shift_start"), "end_before_start"),
+        (F.col("_task").isNull(), "unknown_task"),
+        (F.col("status").isNull(), "unknown_employee"),
+        (F.col("status") != "active", "inactive_employee"),
+        (F.col("a_id").isNotNull() & F.col("_animal").isNull(), "unknown_animal"),
+        (F.col("a_id").isNotNull() & F.coalesce("_lacks", F.lit(True)), "missing_skill"),
+    ])
+    return j.select("shift_id", "shift_start", "shift_end", "e_id", "e_name", "t_name", "a_id", "a_name", problem.alias("problem"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careops.operators.topk import newest_per_key
+from careops.operators.trends import newest_key
+from careops.sources.documents import text, time
 
 
 def recent_feedings(feedings: DataFrame, feeds: DataFrame, k: int = 10) -> DataFrame:
@@ -44,3 +46,21 @@ def animal_trends(states: DataFrame, feedings: DataFrame, feeds: DataFrame, k: i
         "a_id", F.lit("feeding").alias("series"), F.col("feeding_id").alias("source_id"),
         F.col("feed_date").alias("ts"), "feed_name", F.col("feeding_amount_kg").alias("value"))
     return w.unionByName(f)
+
+
+def daily_history(states: DataFrame, feedings: DataFrame, alert_docs: DataFrame) -> DataFrame:
+    """One row per animal and day with a body record, a feeding or an alert: last weight and state, food, alerts.
+
+    All three kinds meet in one aggregate, which Spark combines before the shuffle.
+    """
+    body = states.dropDuplicates(["record_id"]).select(
+        "a_id", F.to_date("datetime").alias("day"), newest_key("datetime", "record_id").alias("key"), "weight", "state_id")
+    fed = feedings.dropDuplicates(["feeding_id"]).select(
+        "a_id", F.to_date("feed_date").alias("day"), F.col("feeding_amount_kg").alias("amount"), F.lit(1).alias("feeding"))
+    alerts = alert_docs.select(text("animal_id").alias("a_id"), F.to_date(F.coalesce(time("created_at"), time("timestamp"))).alias("day"),
+                               F.lit(1).alias("alert")).where("a_id IS NOT NULL AND day IS NOT NULL")
+    rows = body.unionByName(fed, allowMissingColumns=True).unionByName(alerts, allowMissingColumns=True)
+    return rows.groupBy("a_id", "day").agg(
+        F.max_by("weight", F.when(F.col("weight").isNotNull(), F.col("key"))).alias("weight"), F.max_by("state_id", "key").alias("state_id"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,3)").alias("fed_kg"), F.count("feeding").alias("feedings"),
+        F.count("alert").alias("alerts"))

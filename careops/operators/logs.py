@@ -18,6 +18,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careops.functions.parsing import to_kg
 from careops.sources.documents import is_object_field, number, text, time
 
 # Alert statuses that count as open (exact text; a padded 'Pending ' is not open).
@@ -210,6 +211,43 @@ def employee_corrections(careless_docs: DataFrame, audit_docs: DataFrame, k: int
     return both.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n", "_legacy")
 
 
+# Record fields whose corrections are checked: table, its key, field.
+CORRECTED_FIELDS = (("feeding_records", "feeding_id", "feeding_amount_kg"), ("feeding_records", "feeding_id", "f_id"),
+                    ("animal_state_record", "record_id", "weight"))
+
+
+def audit_trail(audit_docs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Each corrected field's trail: changes, breaks between them, the last value it gives and the record's own.
+
+    Kilograms compare as numbers with three decimals. ``tables`` holds the record tables by name.
+    """
+    def comparable(value: Column) -> Column:
+        return F.when(F.col("field") == "f_id", value).otherwise(to_kg(value).cast("string"))
+
+    def written(name: str) -> Column:
+        value = F.nullif(F.get_json_object("doc", f"$.change.{name}"), F.lit(""))
+        return F.when(comparable(value).isNotNull(), value)
+    known = F.lit(False)
+    for table, _, name in CORRECTED_FIELDS:
+        known = known | ((F.col("target_table") == table) & (F.col("field") == name))
+    changes = (audit_docs.where(text("event_type") == "DATA_CORRECTION")
+               .select("_id", "doc", text("target_table").alias("target_table"), text("record_id").alias("record_id"),
+                       text("change.field").alias("field"), time("timestamp").alias("ts")).where(known & F.col("record_id").isNotNull())
+               .withColumns({"old": written("old_value"), "new": written("new_value")}))
+    key = ["target_table", "record_id", "field"]
+    order = Window.partitionBy(*key).orderBy("ts", "_id", "doc")
+    broken = (F.row_number().over(order) > 1) & ~comparable(F.col("old")).eqNullSafe(F.lag(comparable(F.col("new"))).over(order))
+    trails = changes.withColumn("broken", broken).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("changes"), F.count_if("broken").alias("breaks"), F.max_by("new", F.struct("ts", "_id", "doc")).alias("last_value"))
+    values = [tables[table].dropDuplicates([id_]).select(
+        F.lit(table).alias("target_table"), F.col(id_).alias("record_id"), F.lit(name).alias("field"),
+        F.col(name).cast("string").alias("current_value"), F.lit(True).alias("_known")) for table, id_, name in CORRECTED_FIELDS]
+    current = values[0].unionByName(values[1]).unionByName(values[2])
+    status = (F.when(F.col("_known").isNull(), "unknown_record")
+              .when(comparable(F.col("last_value")).eqNullSafe(F.col("current_value")), "agrees").otherwise("differs"))
+    return trails.join(current, key, "left").withColumn("status", status).drop("_known")
+
+
 def data_health_report(ledger: DataFrame, docs: DataFrame, employee: DataFrame,
                        shifts: DataFrame, as_of: str | datetime = "2025-12-01 00:00:00") -> DataFrame:
     """Operational smoke checks as data: table sizes, an active admin, a current shift.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careops.operators import access, runs
+from careops.session import output_root
+from careops.sources.sinks import write_snapshot
 from careops.sources.tables import read_table
 
 
@@ -15,6 +17,17 @@ def care_coverage_gaps(spark: SparkSession, root: str, start: str = "2025-12-01
     return access.coverage_gaps(*tables, start, end, min_hours)
 
 
+def validate_roster(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Recheck every rostered shift; writes the readable roster and, apart from it, the shifts with a problem."""
+    out = out or f"{output_root(spark)}/validate_roster"
+    tables = (read_table(spark, root, n) for n in ("employee_shift", "employee", "animal", "species", "employee_skills", "task"))
+    write_snapshot(access.roster_problems(*tables), f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    write_snapshot(checked.where("problem IS NULL").drop("problem"), f"{out}/roster")
+    write_snapshot(checked.where("problem IS NOT NULL"), f"{out}/problems")
+    return checked
+
+
 def abnormal_state_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Each animal's spells of abnormal health, from the first abnormal record to the next normal one."""
     return runs.abnormal_episodes(read_table(spark, root, "animal_state_record"), read_table(spark, root, "status_type"))
@@ -61,3 +74,13 @@ o AS (SELECT *, count(*) FILTER (ok) OVER (PARTITION BY employee_id ORDER BY ts,
 SELECT employee_id, min(ts) AS first_failed, max(ts) AS last_failed, count(*) AS failures, min(later) AS succeeded_at
 FROM o WHERE NOT ok GROUP BY employee_id, run HAVING count(*) >= 3
 """
+
+VALIDATE_ROSTER_SQL = """
+SELECT shift_id, shift_start, shift_end, s.e_id, e_name, t_name, s.a_id, a_name,
+       CASE WHEN shift_end <= shift_start THEN 'end_before_start' WHEN t.t_id IS NULL THEN 'unknown_task' WHEN e.e_id IS NULL THEN 'unknown_employee'
+            WHEN e.status <> 'active' THEN 'inactive_employee' WHEN s.a_id IS NOT NULL AND a.a_id IS NULL THEN 'unknown_animal'
+            WHEN p.s_name IS NOT NULL AND p.required_skill IS DISTINCT FROM 'General'
+                 AND NOT EXISTS (FROM employee_skills k WHERE k.e_id = s.e_id AND k.skill_name = p.required_skill) THEN 'missing_skill' END AS problem
+FROM employee_shift s LEFT JOIN employee e ON e.e_id = s.e_id LEFT JOIN task t ON t.t_id = s.t_id
+LEFT JOIN animal a ON a.a_id = s.a_id LEFT JOIN species p ON p.s_name = a.species
+"""

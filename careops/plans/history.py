@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careops.operators import history as op
+from careops.sources.documents import documents
 from careops.sources.tables import read_table
 
 
@@ -19,6 +20,12 @@ def recent_weights(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return op.recent_weights(read_table(spark, root, "animal_state_record"), k)
 
 
+def animal_daily_history(spark: SparkSession, root: str) -> DataFrame:
+    """The table behind long-term health charts: weight, state, food and alerts per animal and day."""
+    return op.daily_history(read_table(spark, root, "animal_state_record"), read_table(spark, root, "feeding_records"),
+                            documents(read_table(spark, root, "care_documents"), "health_alerts"))
+
+
 def off_diet_feedings(spark: SparkSession, root: str) -> DataFrame:
     """Recorded feedings whose feed the animal's species may not eat."""
     return op.off_diet_feedings(*(read_table(spark, root, name) for name in ("feeding_records", "animal", "animal_diet", "feeds")))
@@ -62,3 +69,16 @@ UNION ALL
 SELECT a_id, 'feeding', feeding_id, feed_date, feed_name, feeding_amount_kg
 FROM ({_NEWEST_FEEDINGS}) WHERE rank <= 5
 """
+
+ANIMAL_DAILY_HISTORY_SQL = r"""
+WITH b AS (SELECT a_id, datetime::DATE AS day, arg_max(weight, (datetime, TRY_CAST(record_id AS DECIMAL(38,0)))) FILTER (weight IS NOT NULL) AS weight,
+                  arg_max(state_id, (datetime, TRY_CAST(record_id AS DECIMAL(38,0)))) AS state_id
+           FROM (SELECT DISTINCT * FROM animal_state_record) GROUP BY ALL),
+f AS (SELECT a_id, feed_date::DATE AS day, coalesce(sum(feeding_amount_kg), 0) AS fed_kg, count(*) AS feedings
+      FROM (SELECT DISTINCT * FROM feeding_records) GROUP BY ALL),
+d AS (SELECT DISTINCT _id, doc::JSON AS j FROM care_documents WHERE collection = 'health_alerts' AND json_valid(doc)),
+t AS (SELECT nullif(j->>'animal_id', '') AS a_id, TRY_CAST(coalesce(nullif(j->>'created_at', ''), nullif(j->>'timestamp', '')) AS TIMESTAMP)::DATE AS day FROM d),
+a AS (SELECT a_id, day, count(*) AS alerts FROM t WHERE a_id IS NOT NULL AND day IS NOT NULL GROUP BY ALL)
+SELECT a_id, day, weight, state_id, coalesce(fed_kg, 0) AS fed_kg, coalesce(feedings, 0) AS feedings, coalesce(alerts, 0) AS alerts
+FROM b FULL JOIN f USING (a_id, day) FULL JOIN a USING (a_id, day)
+"""

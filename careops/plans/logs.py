@@ -64,6 +64,11 @@ def employee_corrections(spark: SparkSession, root: str, k: int = 20) -> DataFra
     return op.employee_corrections(_docs(spark, root, "careless_logs"), _docs(spark, root, "audit_logs"), k)
 
 
+def audit_trail_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the corrections in the document store lead to the values that the corrected records hold."""
+    return op.audit_trail(_docs(spark, root, "audit_logs"), {n: read_table(spark, root, n) for n in ("feeding_records", "animal_state_record")})
+
+
 def data_health_report(spark: SparkSession, root: str,
                        as_of: str | datetime = "2025-12-01 00:00:00") -> DataFrame:
     """Ledger and log sizes, an active admin and a current shift, as pass/fail rows."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from careops.plans import care, catalog, history, inventory, trends
+from careops.plans import care, catalog, history, inventory, requests, trends
 from careops.operators.inventory import repair_ledger
 from careops.sources.tables import read_table
 from tests.compare import assert_same, rows_of
@@ -34,6 +34,9 @@ CASES = [
     (inventory.validate_ledger, inventory.VALIDATE_LEDGER_SQL),
     (inventory.daily_stock_balance, inventory.DAILY_STOCK_BALANCE_SQL),
     (inventory.feed_usage_monthly, inventory.FEED_USAGE_MONTHLY_SQL),
+    (history.animal_daily_history, history.ANIMAL_DAILY_HISTORY_SQL),
+    (requests.client_rule_breaches, requests.CLIENT_RULE_BREACHES_SQL),
+    (care.validate_roster, care.VALIDATE_ROSTER_SQL),
     (care.care_coverage_gaps, care.CARE_COVERAGE_GAPS_SQL),
     (care.abnormal_state_episodes, care.ABNORMAL_STATE_EPISODES_SQL),
     (care.failed_login_runs, care.FAILED_LOGIN_RUNS_SQL),
