@@ -104,7 +104,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epochs:
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epochs: int = 3, seed: int = 17) -> DataFrame:
     """The mixed documents themselves, one row per repetition, with the columns of ``docs``.
 
-    A document taken in part keeps its first words, joined by single spaces.
+    A document taken in part keeps its text up to the end of its last word taken.
     """
     # Columns travel under names of their own, so none can clash with the mix's.
     own = {f"own_{i}": name for i, name in enumerate(docs.columns)}
@@ -116,8 +116,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epo
     copies = taken.where("taken > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), ((F.col("taken") - 1) / F.col("size")).cast("int"))))
     left = F.least(F.col("size"), F.col("taken") - F.col("copy") * F.col("size")).cast("int")
     text = F.col(by_name["text"])
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    part = F.when(left < F.col("size"), F.array_join(F.slice(words, 1, left), " ")).otherwise(text)
+    # Each word with the white space before it.
+    words = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    part = F.when(left < F.col("size"), F.array_join(F.slice(words, 1, left), "")).otherwise(text)
     changed = {by_name["text"]: part}
     if "n_chars" in by_name:
         n_chars = F.col(by_name["n_chars"])

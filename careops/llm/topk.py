@@ -12,7 +12,7 @@ are exact.
 
 Components are turned into integers first: floor(scale * x). Vectors that are null
 or hold null or non-finite components take no part; neither do those without an
-ID. Rows that repeat an ID and vector count once. Ties go to the smaller ID. A
+ID. Shorter vectors count as if they went on with zeros. Rows that repeat an ID and vector count once. Ties go to the smaller ID. A
 query with fewer candidates than k gets all of them; an empty table gives no rows.
 """
 
@@ -116,7 +116,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -
     numbers = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     clean = (vectors.where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
-             .select("vec_id", numbers.alias("vector")).distinct())
+             .select("vec_id", numbers.alias("vector")))
+    longest = clean.agg(F.max(F.size("vector"))).first()[0] or 0
+    clean = clean.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(longest) - F.size("vector")))).distinct()
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     placed = positions(clean.withColumn("norm", norm), [F.desc("norm"), F.asc("vec_id"), F.asc("vector")], "place")
     placed = placed.withColumn("bucket", F.floor(F.col("place") / BUCKET_ROWS))

@@ -53,3 +53,10 @@ def test_mixed_documents_carry_what_the_plan_takes_and_reruns_agree(docs):
 
 def test_empty_table(docs):
     assert plan_mix(docs.limit(0)).count() == mix_documents(docs.limit(0)).count() == 0
+
+
+def test_a_document_in_part_keeps_its_line_breaks(spark):
+    text = "\n ".join(f"line {i}\tends" for i in range(60)) + " \n"
+    docs = spark.createDataFrame([(i, text, "ab"[i > 0]) for i in range(2)], "doc_id long, text string, source string")
+    parts = [r.text for r in mix_documents(docs, weights=(1, 2)).collect()]
+    assert any(part != text for part in parts) and all(text.startswith(part) for part in parts)

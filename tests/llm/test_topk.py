@@ -28,7 +28,8 @@ def test_equals_all_products(spark, monkeypatch, count):
     if count > 3:
         rows += [(i + 1000, rows[i][1]) for i in range(0, 100, 7)]  # ties
         rows += [rows[50], (None, rows[1][1]), (2000, None), (2050, [None] * 12), (2100, [float("nan")] * 12),
-                 (2150, [float("inf")] * 12), (2200, [0.0] * 12)]
+                 (2150, [float("inf")] * 12), (2200, [0.0] * 12),
+                 (2250, [3.5] * 5), (2300, []), (2301, [4.0] * 20)]  # of other lengths
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("score", F.lit("clash"))
     rows = [(r.vec_id, r.embedding) for r in vectors.collect()]
     found = topk.search(vectors, F.col("vec_id") % 50 == 0)
