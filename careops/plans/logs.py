@@ -11,7 +11,7 @@ from careops.operators import inventory as inv
 from careops.operators import logs as op
 from careops.session import output_root
 from careops.sources.documents import COLLECTIONS, documents, typed_fields, with_ids
-from careops.sources.sinks import write_snapshot
+from careops.sources.sinks import PART, write_parts, write_snapshot
 from careops.sources.tables import read_table
 
 
@@ -81,8 +81,8 @@ def data_health_report(spark: SparkSession, root: str,
 def import_document_backup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split the export into typed collection tables; returns per-collection counts.
 
-    Documents are deduplicated once and written to ``<out>/staged``; every
-    table is cut from that copy. A document without ``_id`` gets a derived ID,
+    Documents are deduplicated once and written to ``<out>/staged``, split by
+    collection; every table reads its own part of that copy. A document without ``_id`` gets a derived ID,
     the SHA-256 of its collection and text, so reruns give the same IDs. Each
     collection table (``<out>/<collection>``) holds the superset schema of its
     shapes with typed numbers and parsed times; documents of other
@@ -93,16 +93,14 @@ def import_document_backup(spark: SparkSession, root: str, out: str | None = Non
     raw = read_table(spark, root, "care_documents").dropDuplicates()
     staged = (with_ids(documents(raw).withColumn("derived_id", F.col("_id").isNull()))
               .withColumn("v", F.col("v").cast("string")))
-    write_snapshot(staged, f"{out}/staged")
-    stored = spark.read.parquet(f"{out}/staged").withColumn("v", F.try_parse_json("v"))
-    ok = stored.where(F.col("is_object"))
+    target = (F.when(~F.col("is_object"), "quarantine").when(F.col("collection").isin(*COLLECTIONS), F.col("collection"))
+              .otherwise("other_collections"))
+    read = write_parts(staged, f"{out}/staged", target)
     for name in COLLECTIONS:
-        write_snapshot(ok.where(F.col("collection") == name).select("_id", *typed_fields(name)),
-                       f"{out}/{name}")
-    write_snapshot(ok.where(~F.col("collection").isin(*COLLECTIONS)).select("_id", "collection", "doc"),
-                   f"{out}/other_collections")
-    write_snapshot(stored.where(~F.col("is_object")).select("_id", "collection", "doc"),
-                   f"{out}/quarantine")
+        write_snapshot(read(F.col(PART) == name).withColumn("v", F.try_parse_json("v")).select("_id", *typed_fields(name)), f"{out}/{name}")
+    for name in ("other_collections", "quarantine"):
+        write_snapshot(read(F.col(PART) == name).select("_id", "collection", "doc"), f"{out}/{name}")
+    stored = read()
     imported = F.col("is_object")
     return (stored.groupBy("collection")
             .agg(F.count_if(imported).cast("bigint").alias("documents"),

@@ -14,14 +14,17 @@ alone and the write is refused.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 # Marker file naming an output folder as written by this library.
 OWNER_MARK = "_careops_output"
+# Column that names the part of a split output.
+PART = "part"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,6 +65,20 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
     mark(spark, path)
 
 
+def write_parts(df: DataFrame, path: str, part: Column) -> Callable[[Column | None], DataFrame]:
+    """Write ``df`` once, split by the text ``part``; the function returned reads the parts that meet a condition on it.
+
+    Replaces what the folder held if this library wrote it. Reading a part leaves the others alone.
+    """
+    spark = df.sparkSession
+    claim(spark, path)
+    parts = df.withColumn(PART, part)
+    parts.write.mode("overwrite").partitionBy(PART).parquet(path)
+    mark(spark, path)
+    stored = spark.read.schema(parts.schema).parquet(path)
+    return lambda condition=None: (stored if condition is None else stored.where(condition)).select(*df.columns)
+
+
 def publish(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to the collection at ``path``, all of them or, if the write is stopped, none.
 
