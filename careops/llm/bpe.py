@@ -21,8 +21,10 @@ import hashlib
 import heapq
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +40,15 @@ KNOWN_WORDS = 700_000
 GROUP_CHARS = 4_000_000
 # Words of more bytes are merged one at a time.
 LONG_WORD = 96
-NEVER = np.iinfo(np.int64).max
+# The turn of pairs that no merge joins; later than any rank, with room for a position below it.
+NEVER = 1 << 40
+POSITION_BITS = 7
 # Python's split() also cuts at these four controls, which are ordinary characters to the tokenizer.
 _CONTROLS = re.compile("[\x1c-\x1f]")
 _SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # Beyond Latin script (or in controls) the tokenizer's own normalizer and splitter are used.
 _OTHER_SCRIPT = re.compile(r"[^\x21-\x7e\xa1-\u024f]")
+_ASCII_CONTROL = re.compile(r"[\x00-\x09\x0b-\x20\x7f]")
 
 
 def split_words(text: str) -> list[str]:
@@ -53,6 +58,36 @@ def split_words(text: str) -> list[str]:
     return text.split()
 
 
+class LookupTable:
+    """Whole numbers by key, looked up for whole arrays at once: hashed, with the next free slot on a collision."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, missing: int):
+        bits = max(int(8 * len(keys)).bit_length(), 4)
+        self._shift, self._last = np.uint64(64 - bits), (1 << bits) - 1
+        self._keys, self._values = np.full(1 << bits, -1, np.int64), np.full(1 << bits, missing, np.int64)
+        slots = self._slots(keys)
+        while len(keys):
+            free = np.flatnonzero(self._keys[slots] < 0)
+            # Of several keys for one slot, the first gets it.
+            placed = free[np.unique(slots[free], return_index=True)[1]]
+            self._keys[slots[placed]], self._values[slots[placed]] = keys[placed], values[placed]
+            keys, values, slots = (np.delete(v, placed) for v in (keys, values, slots))
+            slots = (slots + 1) & self._last
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self._shift).astype(np.int64)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        slots = self._slots(keys)
+        held, found = self._keys[slots], self._values[slots]
+        other = np.flatnonzero((held != keys) & (held >= 0))
+        while other.size:
+            slots[other] = (slots[other] + 1) & self._last
+            held, found[other] = self._keys[slots[other]], self._values[slots[other]]
+            other = other[(held != keys[other]) & (held >= 0)]
+        return found
+
+
 class SpeculativeBpe:
     """A word-based byte-pair encoder read from a tokenizer file.
 
@@ -94,10 +129,10 @@ class SpeculativeBpe:
             left, right, token = vocab[first], vocab[second], vocab[first + second]
             self._merges[left, right] = rank, token
             self._made[token], self._left[token], self._right[token] = rank, left, right
-        keys = np.array([left * size + right for left, right in self._merges], np.int64)
-        order = np.argsort(keys)
-        self._pair_keys = keys[order]
-        self._pair_ranks = np.array([rank for rank, _ in self._merges.values()], np.int64)[order]
+        # ``size`` stands for no token, so that a missing neighbour never merges.
+        self._no_token = size
+        keys = np.array([left * (size + 1) + right for left, right in self._merges], np.int64)
+        self._ranks = LookupTable(keys, np.array([rank for rank, _ in self._merges.values()], np.int64), NEVER)
         self._merged = np.zeros(len(spec["model"]["merges"]), np.int64)
         self._merged[[rank for rank, _ in self._merges.values()]] = [token for _, token in self._merges.values()]
         self._producible = self._find_producible()
@@ -117,7 +152,7 @@ class SpeculativeBpe:
         return good
 
     def _build_trie(self, vocab: dict[str, int]) -> None:
-        """Prefix tree of the vocabulary as sorted edges (node * 256 + byte -> node)."""
+        """Prefix tree of the vocabulary as edges (node * 256 + byte -> node); no edge leads to node 0."""
         edges: dict[int, int] = {}
         inner, final = [-1], [-1]
         for text, token in vocab.items():
@@ -131,16 +166,12 @@ class SpeculativeBpe:
                     inner.append(-1)
                     final.append(-1)
             (final if ends else inner)[node] = token
-        keys = np.fromiter(edges, np.int64)
-        order = np.argsort(keys)
-        self._edge_keys, self._edge_to = keys[order], np.fromiter(edges.values(), np.int64)[order]
+        self._edges = LookupTable(np.fromiter(edges, np.int64), np.fromiter(edges.values(), np.int64), 0)
         self._token_inside, self._token_at_end = np.array(inner), np.array(final)
 
     def _merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge that joins each pair, or NEVER."""
-        keys = left * len(self._made) + right
-        at = np.minimum(np.searchsorted(self._pair_keys, keys), len(self._pair_keys) - 1)
-        return np.where(self._pair_keys[at] == keys, self._pair_ranks[at], NEVER)
+        return self._ranks[left * (self._no_token + 1) + right]
 
     # -- propose, verify, repair ----------------------------------------------------------------
 
@@ -181,10 +212,9 @@ class SpeculativeBpe:
         start, at, end = starts.copy(), starts.copy(), ends.copy()
         node, best, best_end = np.zeros(len(at), np.int64), np.full(len(at), -1), starts.copy()
         while at.size:
-            keys = node * 256 + data[np.minimum(at, end - 1)]
-            edge = np.minimum(np.searchsorted(self._edge_keys, keys), len(self._edge_keys) - 1)
-            found = (self._edge_keys[edge] == keys) & (at < end)
-            node = np.where(found, self._edge_to[edge], 0)
+            # No word is at its end here: words move on to their next token, or leave, below.
+            node = self._edges[node * 256 + data[at]]
+            found = node > 0
             at = at + found
             token = np.where(found, np.where(at == end, self._token_at_end[node], self._token_inside[node]), -1)
             better = token >= 0
@@ -196,38 +226,39 @@ class SpeculativeBpe:
             start, at, end, node, best, best_end = (v[going] for v in (start, at, end, node, best, best_end))
         return proposed
 
-    def _merge_rows(self, tokens: np.ndarray) -> np.ndarray:
-        """Exact merging of many words: rows of symbols, padded with -1. Each round joins every row's first pair."""
-        count, width = tokens.shape
-        done = np.full((count, width), -1, np.int64)
-        rows, columns = np.arange(count), np.arange(width)
-        ranks = np.full((count, width), NEVER)
-        inside = tokens[:, 1:] >= 0
-        ranks[:, :-1][inside] = self._merge_ranks(tokens[:, :-1][inside], tokens[:, 1:][inside])
-        while rows.size:
-            at = ranks.argmin(axis=1)
-            each = np.arange(len(rows))
-            rank = ranks[each, at]
-            over = rank == NEVER
-            if over.any():
-                done[rows[over]] = tokens[over]
-                rows, tokens, ranks, at, rank = rows[~over], tokens[~over], ranks[~over], at[~over], rank[~over]
-                each = each[: len(rows)]
-                if not rows.size:
-                    break
-            # Close the gap the second part of the pair leaves.
-            source = np.minimum(columns + (columns > at[:, None]), width - 1)
-            last = tokens[:, -1].copy()
-            tokens, ranks = np.take_along_axis(tokens, source, 1), np.take_along_axis(ranks, source, 1)
-            tokens[:, -1] = np.where(at == width - 1, last, -1)
-            ranks[:, -1] = NEVER
-            tokens[each, at] = self._merged[rank]
-            following = np.where(at + 1 < width, tokens[each, np.minimum(at + 1, width - 1)], -1)
-            ranks[each, at] = np.where(following >= 0, self._merge_ranks(tokens[each, at], following), NEVER)
-            first = at > 0
-            ranks[each[first], at[first] - 1] = self._merge_ranks(tokens[each[first], at[first] - 1],
-                                                                  tokens[each[first], at[first]])
-        return done
+    def _merge_columns(self, tokens: np.ndarray) -> np.ndarray:
+        """Exact merging of many words: each column holds a word's symbols, then no tokens.
+
+        Each round joins every word's first pair in turn. The joined token stays
+        at the left part's place, and the right part's place is left without one.
+        """
+        width, words = tokens.shape
+        places = np.arange(width + 1)[:, None]
+        # The row below all words stands for missing neighbours.
+        tokens = np.vstack([tokens, np.full(words, self._no_token)])
+        after, before = np.repeat(np.minimum(places + 1, width), words, 1), np.repeat(places - 1, words, 1)
+        before[0] = width
+        # Turns hold rank and place, so the least is the earliest merge furthest left.
+        ranks = self._merge_ranks(tokens.ravel(), np.roll(tokens, -1, 0).ravel()).reshape(tokens.shape)
+        turns = (ranks << POSITION_BITS) + places
+        turns[width] = NEVER << POSITION_BITS
+        word = np.arange(words)
+        while True:
+            turn = turns.min(axis=0)
+            going = turn < NEVER << POSITION_BITS
+            if not going.all():
+                turns, turn, word = turns[:, going], turn[going], word[going]
+            if not word.size:
+                return tokens[:width]
+            at, column = turn & ((1 << POSITION_BITS) - 1), np.arange(len(word))
+            gone, previous = after[at, word], before[at, word]
+            following = after[gone, word]
+            joined = self._merged[turn >> POSITION_BITS]
+            tokens[at, word], tokens[gone, word] = joined, self._no_token
+            after[at, word], before[following, word] = following, at
+            turns[gone, column] = NEVER << POSITION_BITS
+            turns[at, column] = (self._merge_ranks(joined, tokens[following, word]) << POSITION_BITS) + at
+            turns[previous, column] = (self._merge_ranks(tokens[previous, word], joined) << POSITION_BITS) + previous
 
     def merge(self, word: bytes) -> list[int]:
         """Exact encoding of one word of any length."""
@@ -264,16 +295,17 @@ class SpeculativeBpe:
         failed[owner[1:][inside][~self._stay_apart(tokens[:-1][inside], tokens[1:][inside])]] = True
         wrong = np.flatnonzero(failed)
         wrong = wrong[np.argsort(lengths[wrong], kind="stable")]
-        # Words of similar length share a block, so rows need little padding.
+        # Words of similar length share a block, so columns need little padding.
         for block in np.array_split(wrong, len(wrong) // 4096 + 1):
             if not block.size:
                 continue
-            columns = np.arange(lengths[block].max())
-            at = starts[block][:, None] + columns
-            filled = columns < lengths[block][:, None]
-            symbols = np.where(filled, self._inner[data[np.minimum(at, len(data) - 1)]], -1)
-            symbols[np.arange(len(block)), lengths[block] - 1] = self._final[data[ends[block] - 1]]
-            result[at[filled]] = self._merge_rows(symbols)[filled]
+            places = np.arange(lengths[block].max())[:, None]
+            at = starts[block] + places
+            filled = places < lengths[block]
+            symbols = np.where(filled, self._inner[data[np.minimum(at, len(data) - 1)]], self._no_token)
+            symbols[lengths[block] - 1, np.arange(len(block))] = self._final[data[ends[block] - 1]]
+            merged = self._merge_columns(symbols)[filled]
+            result[at[filled]] = np.where(merged == self._no_token, -1, merged)
         for i in np.flatnonzero(~short).tolist():
             merged = self.merge(data[starts[i]: ends[i]].tobytes())
             result[starts[i]: starts[i] + len(merged)] = merged
@@ -282,7 +314,8 @@ class SpeculativeBpe:
     # -- words and texts ------------------------------------------------------------------------
 
     def _forget(self) -> None:
-        self._index: dict[str, int] = {}
+        # Looking up a new word gives it the next number.
+        self._index: dict[str, int] = defaultdict(count().__next__)
         self._starts, self._counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._tokens = np.zeros(0, np.int32)
 
@@ -294,15 +327,17 @@ class SpeculativeBpe:
         pieces = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(word))
         return b"".join(bytes(map(self._byte_of.__getitem__, map(ord, piece))) + b" " for piece, _ in pieces) + b"\n"
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode words seen for the first time and add them to the known ones."""
-        special = [w for w in words if "<" in w and self._special.search(w)]
-        other = [w for w in words if _OTHER_SCRIPT.search(w)]
-        plain = list(words.difference(other, special))
-        other = [w for w in other if w not in special]
-        order = plain + other
-        text = (self._cut(plain) if plain else b"") + b"".join(map(self._cut_other, other))
-        data = np.frombuffer(text, np.uint8)
+    def _learn(self, words: list[str]) -> None:
+        """Encode ``words``, which have just been given the numbers after those of all known ones."""
+        joined = "\n".join(words)
+        special = [i for i, w in enumerate(words) if "<" in w and self._special.search(w)] if "<" in joined else []
+        rare_ascii = bool(_ASCII_CONTROL.search(joined))
+        other = [i for i, w in enumerate(words) if (rare_ascii or not w.isascii()) and _OTHER_SCRIPT.search(w)]
+        apart = {*special, *other}
+        plain = [i for i in range(len(words)) if i not in apart] if apart else range(len(words))
+        other = sorted(apart.difference(special))
+        text = self._cut([words[i] for i in plain]) if plain else b""
+        data = np.frombuffer(text + b"".join(self._cut_other(words[i]) for i in other), np.uint8)
         ends = np.flatnonzero(data == 0x20)
         stops = np.flatnonzero(data == 0x0A)
         # A piece starts after the previous piece's space, or after the newline that follows it.
@@ -310,39 +345,38 @@ class SpeculativeBpe:
         starts = starts + (data[starts] == 0x0A) if len(starts) else starts
         found = self.encode_pieces(data, starts, ends) if len(starts) else np.zeros(0, np.int64)
         at = np.flatnonzero(found >= 0)
-        upto = np.searchsorted(at, stops)
-        counts = np.diff(upto, prepend=0)
+        counts = np.diff(np.searchsorted(at, stops), prepend=0)
         tokens = [found[at]]
-        for word in special:
-            ids = self._library.encode(word, add_special_tokens=False).ids
+        for i in special:
+            ids = self._library.encode(words[i], add_special_tokens=False).ids
             tokens.append(np.array(ids, np.int64))
             counts = np.append(counts, len(ids))
-        base, first = len(self._tokens), len(self._starts)
+        order = np.array([*plain, *other, *special], np.int64)
+        own_starts, own_counts = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        own_starts[order], own_counts[order] = len(self._tokens) + np.cumsum(counts) - counts, counts
         self._tokens = np.concatenate([self._tokens, *tokens]).astype(np.int32)
-        self._starts = np.concatenate([self._starts, base + np.cumsum(counts) - counts])
-        self._counts = np.concatenate([self._counts, counts])
-        self._index.update(zip(order + special, range(first, first + len(words))))
-
-    def learn_group(self, group: list[list[str]]) -> None:
-        """Encode all words of ``group`` that are not known yet, together."""
-        new = set().union(*group).difference(self._index)
-        if len(self._index) + len(new) > self._known_words:
+        self._starts = np.concatenate([self._starts, own_starts])
+        self._counts = np.concatenate([self._counts, own_counts])
+
+    def learn_group(self, group: list[list[str]]) -> list[np.ndarray]:
+        """Number the words of each text; all words not known yet are encoded together."""
+        if len(self._index) > self._known_words:
             self._forget()
-            new = set().union(*group)
-        self._learn(new)
+        numbers = [np.fromiter(map(self._index.__getitem__, words), np.int64, len(words)) for words in group]
+        if new := len(self._index) - len(self._starts):
+            self._learn([*islice(reversed(self._index), new)][::-1])
+        return numbers
 
-    def word_counts(self, words: list[str]) -> np.ndarray:
-        """Tokens of each word; ``learn_group`` must have seen the words."""
-        return self._counts[np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))]
+    def word_counts(self, numbers: np.ndarray) -> np.ndarray:
+        """Tokens of each word, given the numbers that ``learn_group`` returned last."""
+        return self._counts[numbers]
 
     def word_offsets(self, word: str) -> list[int]:
         """Where in ``word`` each of its tokens starts."""
         return [start for start, _ in self._library.encode(word, add_special_tokens=False).offsets]
 
     def _encode_group(self, group: list[list[str]]) -> Iterator[np.ndarray]:
-        self.learn_group(group)
-        for words in group:
-            index = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
+        for index in self.learn_group(group):
             counts = self._counts[index]
             before = np.cumsum(counts) - counts
             yield self._tokens[np.repeat(self._starts[index] - before, counts) + np.arange(counts.sum())]

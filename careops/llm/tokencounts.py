@@ -33,9 +33,9 @@ def word_starts(text: str, words: list[str]) -> np.ndarray:
     return starts
 
 
-def section_counts(bpe: SpeculativeBpe, text: str, words: list[str], sections: np.ndarray) -> np.ndarray:
-    """Tokens per section, given the sections' sorted starts (the first is 0)."""
-    starts, tokens = word_starts(text, words), bpe.word_counts(words)
+def section_counts(bpe: SpeculativeBpe, text: str, words: list[str], tokens: np.ndarray, sections: np.ndarray) -> np.ndarray:
+    """Tokens per section, given each word's tokens and the sections' sorted starts (the first is 0)."""
+    starts = word_starts(text, words)
     first = np.searchsorted(sections, starts, side="right") - 1
     last = np.searchsorted(sections, starts + np.fromiter(map(len, words), np.int64, len(words)) - 1, side="right") - 1
     crossing = first != last
@@ -53,9 +53,9 @@ def count_by_section(docs: DataFrame, tokenizer_file: str, boundary: str = "\n")
 
         def rows(group: list[tuple[int, str]]) -> pa.RecordBatch:
             words = [split_words(text) for _, text in group]
-            bpe.learn_group(words)
+            tokens = map(bpe.word_counts, bpe.learn_group(words))
             starts = [np.unique([0, *(m.end() for m in pattern.finditer(text))]) for _, text in group]
-            counts = [section_counts(bpe, text, own, at) for (_, text), own, at in zip(group, words, starts)]
+            counts = [section_counts(bpe, text, own, n, at) for (_, text), own, n, at in zip(group, words, tokens, starts)]
             return pa.record_batch([pa.array([i for i, _ in group], pa.int64()), pa.array([int(c.sum()) for c in counts], pa.int64()),
                                     pa.array(starts, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64()))],
                                    ["doc_id", "n_tokens", "section_starts", "section_tokens"])
