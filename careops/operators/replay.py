@@ -27,14 +27,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careops.functions.parsing import is_true, to_double, wall_time
+from careops.functions.ordering import newest_first, oldest_first
+from careops.functions.parsing import to_double, wall_time
 from careops.operators import anomaly as anomaly_op
 from careops.operators import changes as ch
 from careops.operators import ingest as ing
 from careops.operators.access import GENERAL, SUPERUSERS, covered_by_shift, required_skill
 from careops.operators.ids import max_numeric_id_value, positions
-from careops.operators.logs import OPEN_STATUSES, normalize_alerts
-from careops.operators.series import HALO, timeline
+from careops.operators.logs import OPEN_STATUSES, alert_kind, normalize_alerts
+from careops.operators.requests import warning_alerts
+from careops.operators.running import INSIDE, bucket_sums, merge_buckets
+from careops.operators.series import BUCKET, HALO, timeline
 from careops.session import materialize
 from careops.sources.requests import ACTION_FIELDS, READ_ONLY_ACTIONS, field, first_failure, kg, nonempty
 from careops.sources.tables import TASK_IDS
@@ -307,28 +310,58 @@ def corrections_phase(reqs: DataFrame, tables: dict[str, DataFrame], records: di
                                                base.unionByName(added_f).unionByName(added_s), tables["feeds"]))
 
 
+WEIGHING = ["record_id", "a_id", "datetime", "weight", "_from"]
+
+
+def _weights_given_later(series: DataFrame, blanks: DataFrame) -> DataFrame:
+    """Weighings, each with the records (``_p``) whose missing weight a correction may have filled in before it.
+
+    ``series`` are all records with a weight and ``blanks`` those corrected from
+    none. Five newer weights hide a record, so each meets five weighings at most.
+    """
+    touched = series.join(blanks.select("a_id").distinct(), "a_id", "left_semi").dropDuplicates(["record_id"])
+    events = touched.withColumn("_one", F.lit(1)).unionByName(blanks.withColumn("_one", F.lit(0)), allowMissingColumns=True)
+    sums = materialize(bucket_sums(events, "a_id", "datetime", oldest_first("datetime", "record_id"), "_one"))
+    placed = (sums.join(merge_buckets(sums, "a_id", "_one"), ["a_id", BUCKET])
+              .withColumn("_place", F.col("start") + F.col(INSIDE)))
+    near = placed.where("_one = 0").select(
+        "a_id", F.struct("datetime", "record_id", "weight").alias("_p"),
+        F.explode(F.sequence(F.col("_place") + 1, F.col("_place") + 5)).alias("_place"))
+    return placed.where("_new").join(near, ["a_id", "_place"]).select(*WEIGHING, "_p")
+
+
 def weight_alerts_phase(tables: dict[str, DataFrame], records: dict[str, DataFrame],
                         corrections: DataFrame) -> DataFrame:
     """The weight check right after each accepted weighing, on weights as corrected before it.
 
     The up-to-five earlier records come from the bucketed timeline; each is
     valued as of the weighing through the last accepted correction before it
-    (at most five lookups per weighing).
+    (at most five lookups per weighing). A record without a weight counts from
+    the correction on that gives it one.
     """
-    old = (tables["animal_state_record"].where(F.col("weight").isNotNull())
-           .select("record_id", "a_id", "datetime", "weight", F.lit(False).alias("_new"), _never().alias("_from")))
+    states = tables["animal_state_record"].select("record_id", "a_id", "datetime", "weight")
+    old = states.where(F.col("weight").isNotNull()).select("*", F.lit(False).alias("_new"), _never().alias("_from"))
     new = records["new_states"].select("record_id", "a_id", "datetime", "weight", F.lit(True).alias("_new"), "_from")
-    rows, w = timeline(old.unionByName(new), "a_id", "datetime", "record_id", 5)
-    prev = F.collect_list(F.struct("record_id", "weight")).over(w.rowsBetween(-5, -1))
+    series = old.unionByName(new)
+    rows, w = timeline(series, "a_id", "datetime", "record_id", 5)
+    prev = F.collect_list(F.struct("datetime", "record_id", "weight")).over(w.rowsBetween(-5, -1))
     probes = rows.withColumn("_prev", prev).where(~F.col(HALO) & F.col("_new"))
-    pairs = probes.select("record_id", "a_id", "datetime", "weight", "_from", F.posexplode("_prev").alias("_i", "_p"))
+    pairs = probes.select(*WEIGHING, F.explode("_prev").alias("_p"))
     fixes = corrections.where(F.col("accepted") & (F.col("field") == "weight")).select(
         F.col("record_id").alias("_prid"), F.col("new_value").cast("decimal(18,3)").alias("_fixed"),
         F.struct("received_at", "request_id").alias("_fo"))
+    blanks = materialize(states.where(F.col("weight").isNull())
+                         .join(fixes.select(F.col("_prid").alias("record_id")), "record_id", "left_semi")
+                         .dropDuplicates(["record_id"]))
+    filled = not blanks.isEmpty()
+    if filled:
+        pairs = pairs.unionByName(_weights_given_later(series, blanks))
     valued = (pairs.join(fixes, (F.col("_p.record_id") == F.col("_prid")) & (F.col("_fo") < F.col("_from")), "left")
-              .groupBy("record_id", "a_id", "datetime", "weight", "_from", "_i")
-              .agg(F.max_by("_fixed", "_fo").alias("_fixed"), F.first("_p").alias("_p"))
-              .withColumn("_v", F.coalesce("_fixed", F.col("_p.weight"))))
+              .groupBy(*WEIGHING, "_p").agg(F.max_by("_fixed", "_fo").alias("_fixed"))
+              .withColumn("_v", F.coalesce("_fixed", F.col("_p.weight"))).where(F.col("_v").isNotNull()))
+    if filled:
+        newest = Window.partitionBy("record_id").orderBy(*newest_first("_p.datetime", "_p.record_id"))
+        valued = valued.withColumn("_n", F.row_number().over(newest)).where("_n <= 5").drop("_n")
     stats = valued.groupBy("record_id", "a_id", "datetime", "weight", "_from").agg(
         F.count("_v").alias("_n"), F.sum("_v").alias("_sum"))
     current = F.col("weight").cast("double")
@@ -349,11 +382,16 @@ def weight_alerts_phase(tables: dict[str, DataFrame], records: dict[str, DataFra
 ALERT_EVENT_SCHEMA = ("animal_id string, kind int, received_at timestamp_ntz, request_id bigint, etype string, "
                       "alert_id string, status string, created_at timestamp_ntz, recorded_by string, "
                       "alert_type string, detected_value double, decision string, corrected_value double, "
-                      "corrected_by string")
+                      "corrected_by string, confirmed_at timestamp_ntz, alert_kind string, description string, "
+                      "expected_low double, expected_high double")
 ALERT_OUT_SCHEMA = ("etype string, request_id bigint, alert_id string, accepted boolean, reason string, "
                     "employee_id string, animal_id string, record_type string, original_value double, "
                     "corrected_value double, corrected_by string, at timestamp_ntz, status string, "
-                    "created_at timestamp_ntz, confirmed_at timestamp_ntz, alert_type string, detected_value double")
+                    "created_at timestamp_ntz, confirmed_at timestamp_ntz, alert_type string, detected_value double, "
+                    "alert_kind string, description string, expected_low double, expected_high double")
+# What an alert keeps from its creation to the final table, besides its ID, status and confirmation.
+ALERT_FIELDS = ("created_at", "recorded_by", "alert_type", "detected_value", "alert_kind", "description", "expected_low",
+                "expected_high")
 _OUT_COLS = [f.split(" ")[0] for f in ALERT_OUT_SCHEMA.split(", ")]
 
 
@@ -367,10 +405,10 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
         df[c] = pd.to_datetime(df[c])
     df["request_id"] = pd.Series([None if pd.isna(v) else int(v) for v in df["request_id"]], dtype="object")
     df["accepted"] = pd.Series([None if v is None or v != v else bool(v) for v in df["accepted"]], dtype="object")
-    for c in ("original_value", "corrected_value", "detected_value"):
+    for c in ("original_value", "corrected_value", "detected_value", "expected_low", "expected_high"):
         df[c] = pd.to_numeric(df[c]).astype("float64")
     for c in ("etype", "alert_id", "reason", "employee_id", "animal_id", "record_type", "corrected_by", "status",
-              "alert_type"):
+              "alert_type", "alert_kind", "description"):
         df[c] = pd.Series([v if isinstance(v, str) else None for v in df[c]], dtype="object")
     return df
 
@@ -383,10 +421,7 @@ def _fold_alerts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def flush(animal):
         for key, a in alerts.items():
             if a["exists"]:
-                yield {"etype": "final", "alert_id": a["alert_id"], "animal_id": animal, "status": a["status"],
-                       "created_at": a["created_at"], "confirmed_at": a["confirmed_at"],
-                       "alert_type": a["alert_type"], "detected_value": a["detected_value"],
-                       "employee_id": a["recorded_by"]}
+                yield {**a, "etype": "final", "animal_id": animal, "employee_id": a["recorded_by"]}
 
     for pdf in batches:
         out = []
@@ -400,9 +435,8 @@ def _fold_alerts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 key = row.alert_id if row.alert_id is not None else f"\u0000{seq}"
                 if key in alerts and alerts[key]["exists"]:
                     key = f"{key}\u0000{seq}"
-                alerts[key] = {"alert_id": row.alert_id, "status": row.status, "created_at": row.created_at,
-                               "confirmed_at": None, "recorded_by": row.recorded_by, "alert_type": row.alert_type,
-                               "detected_value": row.detected_value, "exists": True, "seq": seq}
+                alerts[key] = {"alert_id": row.alert_id, "status": row.status, "confirmed_at": row.confirmed_at,
+                               "exists": True, "seq": seq} | {name: getattr(row, name) for name in ALERT_FIELDS}
             elif row.etype == "triage":
                 live = [a for a in alerts.values() if a["exists"] and a["alert_id"] == row.alert_id]
                 if not live:
@@ -447,17 +481,16 @@ def alerts_phase(reqs: DataFrame, alert_docs: DataFrame, weight_alerts: DataFram
     init = normalize_alerts(alert_docs).select(
         "animal_id", F.lit(0).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("received_at"),
         F.lit(None).cast("bigint").alias("request_id"), F.lit("init").alias("etype"), "alert_id", "status",
-        "created_at", "recorded_by", "alert_type", "detected_value")
-    created = (weight_alerts.select("animal_id", "received_at", "request_id", "alert_id", "created_at", "recorded_by",
-                                    "alert_type", "detected_value")
-               .unionByName(warnings.select("animal_id", "received_at", "request_id", "alert_id", "created_at",
-                                            "recorded_by", "alert_type", "detected_value"))
-               .select("animal_id", F.lit(1).alias("kind"), "received_at", "request_id", F.lit("create").alias("etype"),
-                       "alert_id", F.lit("pending").alias("status"), "created_at", "recorded_by", "alert_type",
-                       "detected_value"))
+        "confirmed_at", F.col("kind").alias("alert_kind"), *(f for f in ALERT_FIELDS if f != "alert_kind"))
+    made = ["animal_id", "received_at", "request_id", "alert_id", "created_at", "recorded_by", "alert_type", "detected_value",
+            "expected_low", "expected_high"]
+    created = weight_alerts.select(*made).unionByName(warnings.select(*made)).select(
+        *made, F.lit(1).alias("kind"), F.lit("create").alias("etype"), F.lit("pending").alias("status"),
+        alert_kind(F.col("alert_type")).alias("alert_kind"))
+    # Alerts of several animals may share an ID; a decision then reaches each of them.
     owners = (init.select("alert_id", "animal_id").unionByName(created.select("alert_id", "animal_id"))
-              .where(F.col("alert_id").isNotNull()).groupBy("alert_id").agg(F.min("animal_id").alias("_owner"),
-                                                                            F.lit(True).alias("_any")))
+              .where(F.col("alert_id").isNotNull()).distinct()
+              .select("alert_id", F.col("animal_id").alias("_owner"), F.lit(True).alias("_any")))
     t = reqs.where(F.col("action") == "confirm_health_alert").select(
         "request_id", "received_at", "is_object", field("alert_id").alias("alert_id"),
         field("status").alias("decision")).join(owners, "alert_id", "left")
@@ -481,12 +514,14 @@ def alerts_phase(reqs: DataFrame, alert_docs: DataFrame, weight_alerts: DataFram
                                     F.col("created_at").asc_nulls_last())
               .mapInPandas(_fold_alerts, ALERT_OUT_SCHEMA))
     folded = materialize(folded)
-    triage = folded.where(F.col("etype") == "triage")
+    accepted = F.max("accepted")
+    triage = folded.where(F.col("etype") == "triage").groupBy("request_id").agg(
+        F.lit("confirm_health_alert").alias("action"), accepted.alias("accepted"), F.when(~accepted, F.min("reason")).alias("reason"))
+    entry = F.struct("animal_id", *(c for c in _OUT_COLS if c not in ("animal_id", "etype", "request_id")))
     return {
-        "confirm_health_alert": triage.select("request_id", F.lit("confirm_health_alert").alias("action"),
-                                              "accepted", "reason").unionByName(static),
-        "careless": folded.where((F.col("etype") == "retract") | ((F.col("etype") == "triage")
-                                                                  & F.col("employee_id").isNotNull())),
+        "confirm_health_alert": triage.unionByName(static),
+        "careless": (folded.where((F.col("etype") != "final") & F.col("employee_id").isNotNull())
+                     .groupBy("etype", "request_id").agg(F.min(entry).alias("_entry")).select("etype", "request_id", "_entry.*")),
         "alerts": folded.where(F.col("etype") == "final"),
     }
 
@@ -539,12 +574,8 @@ def replay(requests: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataF
     corrections = corrections_phase(reqs, tables, records)
     weight_alerts = materialize(weight_alerts_phase(tables, records, corrections))
     warn = reqs.where(F.col("action") == "log_input_warning")
-    warnings = (warn.where(F.col("is_object") & is_true(F.col("v"), "confirmed")).select(
-        "request_id", "received_at", field("animal_id").alias("animal_id"),
-        F.concat(F.lit("warning-"), F.col("request_id").cast("string")).alias("alert_id"),
-        F.col("received_at").alias("created_at"), field("user_id").alias("recorded_by"),
-        F.concat(F.lower(field("warning_type")), F.lit("_anomaly")).alias("alert_type"),
-        F.coalesce(to_double(field("input_value")), F.lit(0.0)).alias("detected_value")))
+    warnings = (warning_alerts(warn).withColumn("received_at", F.col("created_at"))
+                .withColumn("alert_id", F.concat(F.lit("warning-"), F.col("request_id").cast("string"))))
     alerts = alerts_phase(reqs, tables["alert_docs"], weight_alerts, warnings, corrections)
     diets = diet_phase(reqs, tables["species"], tables["feeds"], tables["animal_diet"])
     known = list(ACTION_FIELDS)

@@ -38,7 +38,7 @@ def _dims(spark: SparkSession, root: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in ("employee_shift", "animal", "species", "employee_skills")]
 
 
-def _home(spark: SparkSession, job: str, root: str, out: str | None) -> str:
+def job_folder(spark: SparkSession, job: str, root: str, out: str | None) -> str:
     return out or f"{output_root(spark)}/{job}/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
@@ -83,7 +83,7 @@ def _decide(spark: SparkSession, home: str, requests: list[DataFrame], decide: C
 
 def ingest_restocks(spark: SparkSession, root: str, out: str | None = None, log: str | None = None) -> DataFrame:
     """Validate restocks and append purchase entries to the stock ledger."""
-    home = _home(spark, "ingest_restocks", root, out)
+    home = job_folder(spark, "ingest_restocks", root, out)
 
     def decide(requests: DataFrame) -> DataFrame:
         ledger = current_table(spark, root, "feeding_inventory", home)
@@ -95,7 +95,7 @@ def ingest_restocks(spark: SparkSession, root: str, out: str | None = None, log:
 def ingest_weights(spark: SparkSession, root: str, out: str | None = None, alert_log: str | None = None,
                    log: str | None = None) -> DataFrame:
     """Validate weighings, append body records and raise alerts for new records failing the weight check."""
-    home = _home(spark, "ingest_weights", root, out)
+    home = job_folder(spark, "ingest_weights", root, out)
 
     def decide(requests: DataFrame) -> DataFrame:
         return op.ingest_weights(requests, current_table(spark, root, "animal_state_record", home), *_dims(spark, root))
@@ -117,7 +117,7 @@ def ingest_weights(spark: SparkSession, root: str, out: str | None = None, alert
 
 def ingest_feedings(spark: SparkSession, root: str, out: str | None = None, log: str | None = None) -> DataFrame:
     """Validate feedings, check permission and stock in arrival order, write feedings with their debits."""
-    home = _home(spark, "ingest_feedings", root, out)
+    home = job_folder(spark, "ingest_feedings", root, out)
 
     def decide(requests: DataFrame, restocks: DataFrame) -> DataFrame:
         feeds = read_table(spark, root, "feeds")
@@ -131,7 +131,7 @@ def ingest_feedings(spark: SparkSession, root: str, out: str | None = None, log:
 
 def assign_shifts(spark: SparkSession, root: str, out: str | None = None, log: str | None = None) -> DataFrame:
     """Validate shift assignments and append accepted shifts to the roster."""
-    home = _home(spark, "assign_shifts", root, out)
+    home = job_folder(spark, "assign_shifts", root, out)
 
     def decide(requests: DataFrame) -> DataFrame:
         _, animal, species, skills = _dims(spark, root)

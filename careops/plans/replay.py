@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from careops.operators import changes as ch
 from careops.operators import replay as op
-from careops.session import output_root
+from careops.operators.logs import ALERT_COLUMNS, alert_kind
+from careops.plans.ingest import job_folder
 from careops.sources.documents import documents
 from careops.sources.requests import parsed_requests
-from careops.sources.sinks import write_snapshot
+from careops.sources.sinks import append_alerts, append_log, write_snapshot
 from careops.sources.tables import read_table
 
 TABLES = ("animal", "species", "feeds", "animal_diet", "employee", "employee_skills", "employee_shift",
@@ -26,12 +27,13 @@ def replay_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def replay_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decisions for every request (request_id, action, accepted, reason); writes the next tables and logs.
 
-    Folders under ``out``: decisions, rejected, employee, employee_skills,
+    Tables under ``out``: decisions, rejected, employee, employee_skills,
     employee_shift, animal_diet, animal_state_record, feeding_records,
-    feeding_inventory, health_alerts, careless_log, audit_log, login_log. A
-    rerun on the same input writes the same tables and IDs.
+    feeding_inventory, health_alerts. Logs there only grow: health_alert_log (alerts
+    that requests raised), careless_log, audit_log, login_log. A rerun on the same
+    input writes the same tables and IDs and adds nothing to the logs.
     """
-    out = out or f"{output_root(spark)}/replay_requests"
+    out = job_folder(spark, "replay_requests", root, out)
     tables = replay_tables(spark, root)
     r = op.replay(parsed_requests(read_table(spark, root, "action_requests")), tables)
     write_snapshot(r["decisions"], f"{out}/decisions")
@@ -60,13 +62,16 @@ def replay_requests(spark: SparkSession, root: str, out: str | None = None) -> D
     write_snapshot(tables["feeding_inventory"].unionByName(records["new_ledger"]), f"{out}/feeding_inventory")
 
     alerts = r["alerts"]
-    write_snapshot(alerts["alerts"].select("alert_id", "animal_id", "alert_type", "detected_value", "status",
-                                           "created_at", "confirmed_at", F.col("employee_id").alias("recorded_by")),
-                   f"{out}/health_alerts")
-    write_snapshot(alerts["careless"].select(
+    write_snapshot(alerts["alerts"].withColumnsRenamed({"alert_kind": "kind", "employee_id": "recorded_by"})
+                   .select(*ALERT_COLUMNS), f"{out}/health_alerts")
+    for raised in (r["weight_alerts"], r["warning_alerts"]):
+        append_alerts(spark, raised.withColumn("status", F.lit("pending")).withColumn("kind", alert_kind(F.col("alert_type"))),
+                      f"{out}/health_alert_log", "replay")
+    append_log(spark, alerts["careless"].select(
         F.concat(F.lit("replay-"), F.col("etype"), F.lit("-"), F.col("request_id").cast("string")).alias("careless_id"),
         "employee_id", "animal_id", "record_type", "original_value", "corrected_value", "corrected_by",
-        F.col("at").alias("created_at")), f"{out}/careless_log")
-    write_snapshot(ch.correction_audits(corrections), f"{out}/audit_log")
-    write_snapshot(staff["login_entries"], f"{out}/login_log")
+        F.col("at").alias("created_at")), f"{out}/careless_log", "careless_id", "replay")
+    append_log(spark, ch.correction_audits(corrections), f"{out}/audit_log", "_id", "replay")
+    append_log(spark, staff["login_entries"].withColumn("log_id", F.concat(F.lit("login-"), F.col("request_id").cast("string"))),
+               f"{out}/login_log", "log_id", "replay")
     return decisions

@@ -110,11 +110,13 @@ def append_log(spark: SparkSession, rows: DataFrame, path: str, key: str, batch:
     """
     claim(spark, path)
     new = rows.dropDuplicates([key]).withColumn("batch", F.lit(batch))
+    # A log without rows yet has no files to take a schema from.
+    logged = spark.read.schema(new.schema)
     if path_exists(spark, path):
-        new = new.join(spark.read.parquet(path).select(key), key, "left_anti")
+        new = new.join(logged.parquet(path).select(key), key, "left_anti")
     new.write.mode("append").partitionBy("batch").parquet(path)
     mark(spark, path)
-    return spark.read.parquet(path).join(rows.select(key), key, "left_semi")
+    return logged.parquet(path).join(rows.select(key), key, "left_semi")
 
 
 def append_alerts(spark: SparkSession, alerts: DataFrame, path: str, batch: str) -> DataFrame:

@@ -6,11 +6,16 @@ import datetime as dt
 import hashlib
 import json
 import os
+import random
 import re
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from careops.operators.logs import ALERT_COLUMNS, normalize_alerts
 from careops.plans import replay
 from careops.sources.tables import read_table
 
@@ -68,7 +73,7 @@ def doc_field(doc, k):
 
 
 def simulate(spark, root):
-    """Decisions {request_id: (accepted, reason)} from applying every request in order."""
+    """Decisions {request_id: (accepted, reason)} from applying every request in order, and the tables after it."""
     rows = {n: [r.asDict() for r in read_table(spark, root, n).collect()] for n in replay.TABLES}
     employees = {r["e_id"]: dict(r) for r in rows["employee"]}
     skills = {(r["e_id"], r["skill_name"]) for r in rows["employee_skills"]}
@@ -210,7 +215,8 @@ def simulate(spark, root):
                 states[str(max_state)] = {"record_id": str(max_state), "a_id": a_id, "weight": w, "datetime": t}
                 if weight_check(a_id, str(max_state)):
                     seq += 1
-                    alerts.append({"id": f"new-{max_state}", "animal": a_id, "status": "pending",
+                    new_id = hashlib.sha256(f"weight_anomaly|{max_state}".encode()).hexdigest()[:24]
+                    alerts.append({"id": new_id, "animal": a_id, "status": "pending",
                                    "created": t.isoformat(sep=" "), "exists": True, "seq": seq})
         elif action == "add_inventory_stock":
             a, f_id = kg(p, "amount"), text(p, "f_id")
@@ -285,7 +291,21 @@ def simulate(spark, root):
                 if reason is None:
                     diet.discard(pair)
         out[rid] = (reason is None, reason)
-    return out
+    return out, {
+        "health_alerts": Counter((a["id"], a["animal"], a["status"]) for a in alerts if a["exists"]),
+        "animal_state_record": Counter((k, r["a_id"], r["weight"]) for k, r in states.items()),
+        "feeding_records": Counter((k, r["f_id"], r["feeding_amount_kg"]) for k, r in feedings.items()),
+        "animal_diet": Counter(diet)}
+
+
+COMPARED = {"health_alerts": ("alert_id", "animal_id", "status"), "animal_state_record": ("record_id", "a_id", "weight"),
+            "feeding_records": ("feeding_id", "f_id", "feeding_amount_kg"), "animal_diet": ("species", "f_id")}
+
+
+def check_tables(spark, out, want):
+    for table, columns in COMPARED.items():
+        got = Counter(tuple(r) for r in spark.read.parquet(f"{out}/{table}").select(*columns).collect())
+        assert got == want[table], (table, list((got - want[table]).items())[:5], list((want[table] - got).items())[:5])
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
@@ -293,10 +313,52 @@ def test_replay_matches_sequential_simulation(spark, data_dir, folder, tmp_path)
     root = os.path.join(data_dir, folder)
     got = {r["request_id"]: (r["accepted"], r["reason"]) for r in
            replay.replay_requests(spark, root, str(tmp_path / "replay")).collect()}
-    want = simulate(spark, root)
+    want, tables = simulate(spark, root)
     assert set(got) == set(want)
     diff = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not diff, dict(list(diff.items())[:10])
+    check_tables(spark, str(tmp_path / "replay"), tables)
+    # Alerts that were there before keep everything but their status and confirmation.
+    fields = [c for c in ALERT_COLUMNS if c not in ("status", "confirmed_at")]
+    before = normalize_alerts(replay.replay_tables(spark, root)["alert_docs"])
+    after = spark.read.parquet(str(tmp_path / "replay/health_alerts")).join(before.select("alert_id").distinct(), "alert_id")
+    assert after.select(*fields).exceptAll(before.select(*fields)).isEmpty()
+
+
+def test_weights_filled_in_by_corrections_count_for_later_checks(spark, data_dir, tmp_path):
+    """Made-up log: most records lose their weight, some get one back by correction, between weighings of their animals."""
+    source, root = os.path.join(data_dir, "sf0.001"), tmp_path / "tables"
+    for name in (*replay.TABLES, "care_documents"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "animal_state_record":
+            states = table = table.withColumn("weight", F.when(F.xxhash64("record_id") % 4 == 0, F.col("weight")))
+        table.write.parquet(f"{root}/{name}.parquet")
+    newest = Window.partitionBy("a_id").orderBy(F.desc("datetime"), F.desc("record_id"))
+    recent = states.dropDuplicates(["record_id"]).withColumn("n", F.row_number().over(newest)).where("n <= 12")
+    rnd, start = random.Random(4), dt.datetime(2030, 1, 1)
+    by_animal = {}
+    for r in recent.orderBy("record_id").collect():
+        by_animal.setdefault(r["a_id"], []).append(r)
+    rows = []
+    for a_id, records in list(by_animal.items())[:25]:
+        blank = [r["record_id"] for r in records if r["weight"] is None]
+        for _ in range(14):
+            weight = str(rnd.choice([80, 100, 100, 125]))
+            if blank and rnd.random() < 0.6:
+                action, payload = "correct_record", {"user_id": "E001", "table": "animal_state_record", "col_name": "weight",
+                                                     "record_id": rnd.choice(blank), "new_val": weight}
+            else:
+                action, payload = "add_animal_state", {"user_id": "E001", "a_id": a_id, "weight": weight}
+            rows.append((len(rows), start + dt.timedelta(minutes=7 * len(rows)), action, json.dumps(payload)))
+    log = spark.createDataFrame(rows, "request_id long, received_at timestamp_ntz, action string, payload string")
+    log.write.parquet(f"{root}/action_requests.parquet")
+    replay.replay_requests(spark, str(root), str(tmp_path / "replay"))
+    _, tables = simulate(spark, str(root))
+    check_tables(spark, str(tmp_path / "replay"), tables)
+    raised = spark.read.parquet(str(tmp_path / "replay/health_alert_log")).count()
+    assert raised > 20
+    replay.replay_requests(spark, str(root), str(tmp_path / "replay"))
+    assert spark.read.parquet(str(tmp_path / "replay/health_alert_log")).count() == raised
 
 
 def test_replay_rerun_gives_same_tables_and_ids(spark, data_dir, tmp_path):
