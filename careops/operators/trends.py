@@ -18,7 +18,6 @@ from careops.functions.ordering import id_number
 from careops.operators.running import sliding_sums
 
 EPOCH = datetime(1970, 1, 1)
-DAY_US = 86_400 * 1_000_000
 
 
 def _ts(value: str | datetime) -> Column:
@@ -83,26 +82,27 @@ def feeding_deviation_7d(feedings: DataFrame, as_of: str | datetime = "2025-12-0
 def deviating_days(feedings: DataFrame, threshold: float = 0.20) -> DataFrame:
     """Per animal and day with a feeding: whether the day's last feeding deviates from its 7-day mean.
 
-    The mean covers [t - 7 days, t) before the day's last feeding at t. The
-    range frame runs per (animal, 7-day bucket); each bucket also receives the
-    previous bucket's feedings as look-back rows, so a hot animal is split by
-    week and each feeding is read at most twice. Output: a_id, day, deviates.
+    The mean covers [t - 7 days, t) before the day's last feeding at t: six whole
+    days, the day's own feedings before t, and those from seven days earlier that
+    are no older than t - 7 days. So each feeding is looked at twice, however many
+    an animal has a week, and only day totals are ordered. Output: a_id, day, deviates.
     """
-    f = (feedings.where(F.col("feeding_amount_kg").isNotNull())
-         .select("a_id", "feed_date", "feeding_id", "feeding_amount_kg").dropDuplicates(["feeding_id"])
-         .withColumn("_us", micros("feed_date"))
-         .withColumn("_b", F.floor(F.col("_us") / (7 * DAY_US))))
-    rows = (f.withColumn("_own", F.lit(True))
-            .unionByName(f.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))))
-    w = (Window.partitionBy("a_id", "_b").orderBy("_us")
-         .rangeBetween(-7 * DAY_US, -1))
-    v = F.col("feeding_amount_kg")
-    scored = (rows.withColumn("_mean", F.try_divide(F.sum(v).over(w).cast("double"), F.count(v).over(w)))
-              .where(F.col("_own")))
-    per_day = scored.groupBy("a_id", F.to_date("feed_date").alias("day")).agg(
-        F.max_by(F.struct(v.cast("double").alias("value"), F.col("_mean").alias("mean")),
-                 newest_key("feed_date", "feeding_id")).alias("_last"))
-    mean, value = F.col("_last.mean"), F.col("_last.value")
+    v, own = F.col("feeding_amount_kg"), F.col("_own")
+    fed = (feedings.where(v.isNotNull()).select("a_id", "feed_date", "feeding_id", "feeding_amount_kg")
+           .dropDuplicates(["feeding_id"]).withColumn("day", F.to_date("feed_date")))
+    rows = (fed.withColumn("_own", F.lit(True))
+            .unionByName(fed.withColumn("day", F.date_add("day", 7)).withColumn("_own", F.lit(False))))
+    last = F.max(F.when(own, F.col("feed_date"))).over(Window.partitionBy("a_id", "day"))
+    at_edge = F.when(own, F.col("feed_date") < F.col("_at")).otherwise(
+        F.col("feed_date") >= F.col("_at") - F.expr("INTERVAL 7 DAYS"))
+    per_day = (rows.withColumn("_at", last).where(F.col("_at").isNotNull()).groupBy("a_id", "day").agg(
+        F.max_by(v, F.when(own, newest_key("feed_date", "feeding_id"))).cast("double").alias("_value"),
+        F.sum(F.when(own, v)).alias("_total"), F.count_if(own).alias("_n"),
+        F.sum(F.when(at_edge, v)).alias("_edge_total"), F.count_if(at_edge).alias("_edge_n")))
+    whole = Window.partitionBy("a_id").orderBy(F.unix_date("day")).rangeBetween(-6, -1)
+    total, n = (F.coalesce(F.col(f"_edge{c}"), F.lit(0)) + F.coalesce(F.sum(c).over(whole), F.lit(0)) for c in ("_total", "_n"))
+    per_day = per_day.withColumn("_mean", F.try_divide(total.cast("double"), n))
+    mean, value = F.col("_mean"), F.col("_value")
     deviates = F.coalesce((mean > 0) & (F.abs(value - mean) / mean > threshold), F.lit(False))
     return per_day.select("a_id", "day", deviates.alias("deviates"))
 

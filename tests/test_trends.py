@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from careops.operators import trends as op
 from careops.plans import trends as plans
@@ -49,6 +51,32 @@ def test_streak_needs_three_consecutive_days(spark):
         [(dt.date(2025, 3, 11), dt.date(2025, 3, 13), 3)]
 
 
+def test_week_before_the_last_feeding_at_its_edges(spark):
+    # The day's last feeding is at 8:00 on day 7. Of day 0 only what was fed from 8:00 on counts, of day 7 what came before 8:00.
+    early = [("1", "A1", 900, 0, 7), ("2", "A1", 10, 0, 8), ("3", "A1", 10, 7, 7)]
+    for amount, deviates in ((12, False), (13, True)):
+        rows = early + [("4", "A1", 500, 7, 8), ("5", "A1", amount, 7, 8)]
+        days = {r["day"]: r["deviates"] for r in op.deviating_days(feedings_df(spark, rows)).collect()}
+        assert days == {dt.date(2025, 3, 1): True, dt.date(2025, 3, 8): deviates}
+
+
+def busy_animal(spark, feedings=60_000):
+    """One animal fed 10 kg every ten seconds for a week, and 20 kg at the end of its last three days; made up for the test."""
+    n = spark.range(feedings).withColumn("at", F.expr("timestamp_ntz'2025-11-23 00:00:00' + make_dt_interval(0, 0, 0, id * 10)"))
+    last = F.expr("day(at) IN (27, 28) AND date_format(at, 'HH:mm:ss') = '23:59:50' OR id = %d" % (feedings - 1))
+    return n.select(F.col("id").cast("string").alias("feeding_id"), F.lit("A1").alias("a_id"), F.lit("F001").alias("f_id"),
+                    F.when(last, 20).otherwise(10).cast("decimal(18,3)").alias("feeding_amount_kg"), F.col("at").alias("feed_date"),
+                    F.lit("E001").alias("fed_by"))
+
+
+def test_streaks_of_an_animal_fed_very_often(spark):
+    # Summing the week anew for each feeding takes minutes here.
+    began = time.monotonic()
+    out = op.trend_streaks(op.deviating_days(busy_animal(spark))).collect()
+    assert [(r["start_day"], r["end_day"]) for r in out] == [(dt.date(2025, 11, 27), dt.date(2025, 11, 29))]
+    assert time.monotonic() - began < 60
+
+
 def test_quantiles_within_rank_error(spark, medium):
     got = {r["species"]: r for r in plans.species_weight_quantiles(spark, medium).collect()}
     states = read_table(spark, medium, "animal_state_record").where("weight IS NOT NULL")
