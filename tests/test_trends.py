@@ -98,3 +98,12 @@ def test_quantiles_within_rank_error(spark, medium):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got[species][col]]
             assert any(abs(rk - target) <= 0.01 * n + 1 for rk in ranks), (species, col)
+
+
+def test_risk_of_an_animal_fed_very_often(spark):
+    # Its streak makes the highest level; summing the week anew for each feeding takes minutes here.
+    began = time.monotonic()
+    states = spark.createDataFrame([], SCHEMAS["animal_state_record"])
+    out = op.risk_factors(states, busy_animal(spark)).collect()
+    assert [(r["a_id"], r["streak_flag"], r["level"]) for r in out] == [("A1", True, "highest")]
+    assert time.monotonic() - began < 60
