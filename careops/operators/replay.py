@@ -21,6 +21,7 @@ permission -> weighings, feedings -> corrections -> weight alerts -> alert fold.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import pandas as pd
@@ -414,14 +415,18 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
 
 
 def _fold_alerts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per animal, in arrival order: creations, triage decisions and retractions of alerts."""
-    current, alerts, seq = _START, {}, 0
+    """Per animal, in arrival order: creations, triage decisions and retractions of alerts.
+
+    Alerts are found by their ID, and the oldest open one by a heap, so an event costs
+    about the same however many alerts its animal has.
+    """
+    current, alerts, by_age, seq = _START, {}, [], 0
     open_statuses = set(OPEN_STATUSES)
 
     def flush(animal):
-        for key, a in alerts.items():
-            if a["exists"]:
-                yield {**a, "etype": "final", "animal_id": animal, "employee_id": a["recorded_by"]}
+        left = (a for same_id in alerts.values() for a in same_id.values())
+        for a in sorted(left, key=lambda a: a["seq"]):
+            yield {**a, "etype": "final", "animal_id": animal, "employee_id": a["recorded_by"]}
 
     for pdf in batches:
         out = []
@@ -429,16 +434,18 @@ def _fold_alerts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if current is _START or row.animal_id != current:
                 if current is not _START:
                     out.extend(flush(current))
-                current, alerts = row.animal_id, {}
+                current, alerts, by_age = row.animal_id, {}, []
             if row.etype in ("init", "create"):
                 seq += 1
-                key = row.alert_id if row.alert_id is not None else f"\u0000{seq}"
-                if key in alerts and alerts[key]["exists"]:
-                    key = f"{key}\u0000{seq}"
-                alerts[key] = {"alert_id": row.alert_id, "status": row.status, "confirmed_at": row.confirmed_at,
-                               "exists": True, "seq": seq} | {name: getattr(row, name) for name in ALERT_FIELDS}
+                alert = {"alert_id": row.alert_id, "status": row.status, "confirmed_at": row.confirmed_at,
+                         "exists": True, "seq": seq} | {name: getattr(row, name) for name in ALERT_FIELDS}
+                alerts.setdefault(row.alert_id, {})[seq] = alert
+                if row.status in open_statuses:
+                    undated = pd.isna(row.created_at)
+                    heapq.heappush(by_age, (undated, 0 if undated else row.created_at, row.alert_id is None,
+                                            row.alert_id or "", seq, alert))
             elif row.etype == "triage":
-                live = [a for a in alerts.values() if a["exists"] and a["alert_id"] == row.alert_id]
+                live = list(alerts.get(row.alert_id, {}).values())
                 if not live:
                     out.append({"etype": "triage", "request_id": row.request_id, "alert_id": row.alert_id,
                                 "accepted": False, "reason": "unknown_alert"})
@@ -451,20 +458,22 @@ def _fold_alerts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     out.append({"etype": "triage", "request_id": row.request_id, "alert_id": row.alert_id,
                                 "accepted": True})
                 else:
-                    first = min(live, key=lambda a: a["seq"])
+                    first = live[0]
                     for a in live:
                         a["exists"] = False
+                    del alerts[row.alert_id]
                     kind = "weighing" if "weight" in (first["alert_type"] or "").lower() else "feeding"
                     out.append({"etype": "triage", "request_id": row.request_id, "alert_id": row.alert_id,
                                 "accepted": True, "employee_id": first["recorded_by"] or "UNKNOWN",
                                 "animal_id": row.animal_id, "record_type": kind,
                                 "original_value": first["detected_value"], "at": row.received_at})
             elif row.etype == "retract":
-                live = [a for a in alerts.values() if a["exists"] and a["status"] in open_statuses]
-                if live:
-                    oldest = min(live, key=lambda a: (a["created_at"] is None, a["created_at"] or 0,
-                                                      a["alert_id"] is None, a["alert_id"] or "", a["seq"]))
+                while by_age and not (by_age[0][-1]["exists"] and by_age[0][-1]["status"] in open_statuses):
+                    heapq.heappop(by_age)
+                if by_age:
+                    oldest = heapq.heappop(by_age)[-1]
                     oldest["exists"] = False
+                    del alerts[oldest["alert_id"]][oldest["seq"]]
                     kind = "weighing" if "weight" in (oldest["alert_type"] or "").lower() else "feeding"
                     out.append({"etype": "retract", "request_id": row.request_id, "alert_id": oldest["alert_id"],
                                 "employee_id": oldest["recorded_by"] or "UNKNOWN", "animal_id": row.animal_id,

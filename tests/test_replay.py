@@ -8,13 +8,16 @@ import json
 import os
 import random
 import re
+import time
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from careops.operators import replay as op
 from careops.operators.logs import ALERT_COLUMNS, normalize_alerts
 from careops.plans import replay
 from careops.sources.tables import read_table
@@ -373,3 +376,23 @@ def test_replay_rerun_gives_same_tables_and_ids(spark, data_dir, tmp_path):
         assert a == b, table
     ledger = spark.read.parquet(f"{first}/feeding_inventory")
     assert ledger.select("stock_entry_id").distinct().count() == ledger.dropDuplicates().count()
+
+
+def test_many_alerts_of_one_animal():
+    # Made up for the test: each decision and each corrected weight meets all alerts of its animal.
+    n, start = 30_000, pd.Timestamp("2025-11-01")
+    columns = [c.split(" ")[0] for c in op.ALERT_EVENT_SCHEMA.split(", ")]
+    made = [{"etype": "init", "alert_id": f"a{i:05}", "status": "pending", "created_at": start + pd.Timedelta(minutes=i),
+             "alert_type": "weight_anomaly"} for i in range(n)]
+    triage = [{"etype": "triage", "request_id": i, "alert_id": f"a{2 * i:05}", "decision": "INPUT_ERROR"} for i in range(n // 2)]
+    retract = [{"etype": "retract", "request_id": n + i} for i in range(n // 3)]
+    events = pd.DataFrame([{"animal_id": "A1"} | e for e in made + triage + retract], columns=columns).astype(object)
+    events = events.where(events.notna(), None)
+    began = time.monotonic()
+    out = pd.concat(op._fold_alerts(iter([events])))
+    assert time.monotonic() - began < 15
+    assert out[out.etype == "triage"].accepted.all()
+    # Odd alerts are left by the decisions; corrections then take the oldest of them, one each.
+    odd = [f"a{i:05}" for i in range(1, n, 2)]
+    assert list(out[out.etype == "retract"].alert_id) == odd[:n // 3]
+    assert list(out[out.etype == "final"].alert_id) == odd[n // 3:]
