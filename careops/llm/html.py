@@ -1,18 +1,17 @@
-"""Main text of web pages: page structure first, then a suffix array per host for what structure leaves open.
-
-A page that marks its article (``article`` or ``main``) gives exactly that part,
-without the menus, forms, adverts and comments inside it. Text inside an article
-is kept even if other pages repeat it, since articles quote each other. Names such
-as ``sidebar`` tell what an element is, but on the layout around the article they only
-tell what the page has, so there they do not count.
-
-On a page without such a mark, boilerplate shows by repetition: the token streams
-of all pages of a host form one suffix array, cut at ``RUN`` tokens, in which equal
-neighbours are substrings that the host repeats. Spark sorts and groups the suffixes
-by host and beginning, so a host of any size is spread over all tasks. Substrings on
-at least ``SHARE`` of the host's pages are removed, and the runs between them stay.
-Copies of a page count once, so a text is never removed for being stored twice, and
-phrases that a few articles of a large host have in common stay as well.
+"""Main text of web pages: suffix arrays find what a host repeats, page structure checks it.
+
+The words of all pages of a host form a suffix array, in which equal neighbours are runs
+that the host repeats. Runs of ``RUN`` words on at least ``SHARE`` of the distinct pages
+are boilerplate; they cover longer repeats as well. A host with much text has several arrays,
+each over an even share of its pages, so it is spread over tasks.
+
+Page structure then checks each page. Menus, forms, adverts and comments go even if no other
+page has them. A marked article (``article`` or ``main``) stays whole even if other pages repeat
+it, since articles quote each other, and a run that more articles hold than pages around them is
+no boilerplate anywhere. On a page without such a mark, the text between the repeated runs stays.
+Names such as ``sidebar`` tell what an element is, but on the layout around the article they only
+tell what the page has, so there they do not count. Copies of a page count once, so a text is never
+removed for being stored twice, and phrases that a few articles of a large host have in common stay as well.
 
 Null and empty pages give the empty text, and an empty table an empty result. Tags that
 end by implication, such as a paragraph's, end there, and a tag that the page breaks off
@@ -27,15 +26,21 @@ from collections import Counter
 from collections.abc import Iterator, Set
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from careops.llm.tables import per_text, store
+from careops.llm.tables import per_text
 
 RUN = 8
 # A run is boilerplate on this share of a host's distinct pages, or of those without a marked article, and on MIN_PAGES at least.
 SHARE = 0.2
 MIN_PAGES = 3
+# Markup, in characters, of the pages that share a suffix array; it bounds a task's memory.
+ARRAY_CHARS = 8_000_000
 CONTENT = {"article", "main"}
 # Elements whose text is never part of the article, and those whose content is not even markup.
 NOISE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "option", "iframe", "object", "noscript",
@@ -166,47 +171,89 @@ def blocks(page: str) -> list[tuple[str, str]]:
         layout |= more
 
 
-def _parse(page: str) -> tuple[str | None, list[str], list[str]]:
-    """The marked article (None without one), the words of open blocks, and those of noise."""
+def _parse(page: str) -> tuple[str | None, str, str]:
+    """The marked article (None without one), the text of open blocks, and that of noise."""
     found = blocks(page)
-    content = [text for place, text in found if place == "content"]
-    words = {place: [w for where, text in found if where == place for w in text.split()] for place in ("open", "noise")}
-    return " ".join(content) if content else None, words["open"], words["noise"]
+    article, rest, noise = (" ".join(text for where, text in found if where == place) for place in ("content", "open", "noise"))
+    return article or None, rest, noise
+
+
+def suffix_array(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all suffixes of at least RUN words, sorted by their first RUN words, and the rank of these.
+
+    ``words`` holds the numbers of all texts' words, and ``ends`` where the text of each word ends.
+    Ranks of twice as many words come from pairs of ranks; suffixes that begin alike share one.
+    """
+    rank, length = words.astype(np.int64), 1
+    while length < RUN:
+        follower = np.zeros_like(rank)
+        follower[:-length] = rank[length:] + 1
+        rank = np.unique(rank * (len(rank) + 2) + follower, return_inverse=True)[1]
+        length *= 2
+    starts = np.flatnonzero(np.arange(len(words)) + RUN <= ends)
+    starts = starts[np.argsort(rank[starts], kind="stable")]
+    return starts, rank[starts]
+
+
+def _boilerplate(article: pa.Array, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words of ``texts``, where each text begins, and whether a word is in a run that the pages repeat.
+
+    ``texts`` has the articles of all pages, then their open texts, then their noise.
+    """
+    pages = len(article)
+    split = pc.split_pattern(pc.fill_null(texts, ""), " ")
+    words, bounds = split.flatten(), split.offsets.to_numpy()
+    sizes = np.diff(bounds)
+    covered = np.zeros(len(words) + 1, np.int64)
+    starts, rank = suffix_array(words.dictionary_encode().indices.to_numpy(), np.repeat(bounds[1:], sizes))
+    same = rank[1:] == rank[:-1]
+    shared = np.append(same, False) | np.insert(same, 0, False) if len(rank) else np.zeros(0, bool)
+    starts, run = starts[shared], np.unique(rank[shared], return_inverse=True)[1]
+    # Copies of a page have the same wording, whatever their address and the menus around them.
+    wording = pc.coalesce(article, texts[pages:2 * pages]).dictionary_encode().indices.to_numpy()
+    plain = np.zeros(pages, bool)
+    plain[wording[article.is_null().to_numpy(zero_copy_only=False)]] = True
+    text = np.searchsorted(bounds, starts, side="right") - 1
+    of, in_article = wording[text % pages], text < pages
+
+    def pages_with(which: np.ndarray) -> np.ndarray:
+        """Number of distinct pages that hold each run at one of these places."""
+        return np.bincount(np.unique(run[which] * pages + of[which]) // pages, minlength=run.max(initial=-1) + 1)
+    on, on_plain = pages_with(~in_article), pages_with(~in_article & plain[of])
+    often = (on >= SHARE * (wording.max() + 1)) | ((on_plain >= MIN_PAGES) & (on_plain >= SHARE * plain.sum()))
+    repeated = starts[((on >= MIN_PAGES) & often & (on > pages_with(in_article)))[run]]
+    np.add.at(covered, repeated, 1)
+    np.add.at(covered, repeated + RUN, -1)
+    return words, bounds, np.cumsum(covered)[:-1] > 0
+
+
+def _main_texts(pages: pa.Table) -> pa.Array:
+    """Main text of each of the pages, which share a host."""
+    article, rest, noise = (pages[name].combine_chunks() for name in ("article", "rest", "noise"))
+    words, bounds, repeated = _boilerplate(article, pa.concat_arrays([article, rest, noise]))
+    found = []
+    for i, (own, other) in enumerate(zip(article.to_pylist(), rest.to_pylist())):
+        begin, end = bounds[len(article) + i], bounds[len(article) + i + 1]
+        if own is None and repeated[begin:end].any():
+            other = " ".join(words.slice(begin, end - begin).filter(pa.array(~repeated[begin:end])).to_pylist())
+        found.append(other if own is None else own)
+    return pa.array(found, pa.string())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points) of every page's main text."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     keyed = pages.select("page_id", "url", F.col("html").alias("page"), host.alias("host"),
-                         F.xxhash64("page_id", "url", "html").alias("row"))
-    parsed = store(per_text(keyed, _parse, "text string, words array<string>, noise array<string>",
-                            ["page_id", "url", "host", "row"], "page"), "page-blocks")
-    # Copies of a page have the same wording, whatever their address and the menus around them.
-    parsed = parsed.withColumn("wording", F.xxhash64(F.coalesce("text", F.array_join("words", " "))))
-    marked = parsed.where("text is not null").select("page_id", "url", "text")
-    plain = parsed.where("text is null")
-    every_start = F.sequence(F.lit(1), F.size("stream") - RUN + 1)
-
-    def suffixes(frame: DataFrame, stream: str) -> DataFrame:
-        """Each suffix of at least RUN tokens, by its position and beginning."""
-        frame = frame.withColumn("stream", F.col(stream)).where(F.size("stream") >= RUN)
-        starts = F.transform(every_start, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("stream", i, RUN)).alias("begin")))
-        return frame.select("host", "row", "wording", F.col("text").isNull().alias("plain"), F.inline(starts))
-    open_suffixes = suffixes(plain, "words")
-    hosts = (parsed.groupBy("host", "wording").agg(F.bool_or(F.col("text").isNull()).alias("plain"))
-             .groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.count_if("plain").alias("plain_pages")))
-    repeated = (open_suffixes.unionByName(suffixes(parsed, "noise"))
-                .groupBy("host", "begin", "wording").agg(F.bool_or("plain").alias("plain"))
-                .groupBy("host", "begin").agg(F.count(F.lit(1)).alias("on"), F.count_if("plain").alias("on_plain"))
-                .where(F.col("on") >= MIN_PAGES).join(hosts, "host")
-                .where((F.col("on") >= SHARE * F.col("pages"))
-                       | ((F.col("on_plain") >= MIN_PAGES) & (F.col("on_plain") >= SHARE * F.col("plain_pages"))))
-                .select("host", "begin"))
-    covered = (open_suffixes.join(repeated, ["host", "begin"]).groupBy("row").agg(F.collect_set("at").alias("starts"))
-               .withColumnRenamed("row", "of_row"))
-    joined = plain.join(covered, F.col("row") == F.col("of_row"), "left")
-    removed = F.flatten(F.transform("starts", lambda i: F.sequence(i, i + RUN - 1)))
-    kept = F.array_except(F.sequence(F.lit(1), F.size("words")), F.coalesce(removed, F.array().cast("array<int>")))
-    unique = F.when(F.size("words") > 0, F.array_join(F.transform(kept, lambda i: F.element_at("words", i)), " ")).otherwise("")
-    rest = joined.select("page_id", "url", unique.alias("text"))
-    return marked.unionByName(rest).withColumn("n_chars", F.length("text").cast("long"))
+                         F.coalesce(F.col("html").rlike(r"(?i)<(article|main)\b"), F.lit(False)).alias("tagged"))
+    # Pages without an article are spread apart from the others, so a few of them on a large host still meet in one array.
+    # At most one row per ARRAY_CHARS of input is left here, so this fits into every task.
+    large = (keyed.groupBy("host", "tagged").agg(F.ceil(F.sum(F.length("page")) / ARRAY_CHARS).alias("arrays"))
+             .where("arrays > 1"))
+    share = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("arrays", F.lit(1)))
+    spread = keyed.join(F.broadcast(large), ["host", "tagged"], "left").withColumn("array", share)
+    parsed = per_text(spread, _parse, "article string, rest string, noise string", ["page_id", "url", "host", "array"], "page")
+
+    def main_text(group: pa.Table) -> pa.Table:
+        return group.select(["page_id", "url"]).append_column("text", _main_texts(group))
+    schema = StructType([*pages.select("page_id", "url").schema]).add("text", "string")
+    return parsed.groupBy("host", "array").applyInArrow(main_text, schema).withColumn("n_chars", F.length("text").cast("long"))

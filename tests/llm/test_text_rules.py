@@ -4,9 +4,10 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 
-from careops.llm import quality, secrets, toxicity
+from careops.llm import html, quality, secrets, toxicity
 from careops.llm.html import blocks, extract_text
 
 # Made up for the tests; none of these is a real credential.
@@ -170,3 +171,34 @@ def test_copied_pages_and_shared_phrases_keep_their_text(spark):
     found = {r.page_id: r.text for r in extract_text(pages).collect()}
     assert {found[i] for i in range(5)} == {story}
     assert found[100] == f"0 begins {phrase} and ends" and found[101] == "1 begins 1 and ends"
+
+
+def test_suffix_array_equals_sorted_suffixes():
+    rnd = random.Random(8)
+    for _ in range(100):
+        sizes = [rnd.randint(0, 40) for _ in range(rnd.randint(1, 5))]
+        words = np.array([rnd.randint(0, 1) for _ in range(sum(sizes))], np.int32)
+        ends = np.repeat(np.cumsum(sizes), sizes)
+        starts, rank = html.suffix_array(words, ends)
+        begins = {i: tuple(words[i:i + html.RUN]) for i in range(len(words)) if i + html.RUN <= ends[i]}
+        assert starts.tolist() == sorted(begins, key=begins.get)
+        assert [a == b for a, b in zip(rank, rank[1:])] == [begins[a] == begins[b] for a, b in zip(starts, starts[1:])]
+
+
+def test_what_articles_share_is_no_boilerplate_on_unmarked_pages(spark):
+    menu, phrase = "home news sport weather travel about us contact", "and that is how the old bakers always did it"
+    rows = [(i, f"https://a.example/{i}", f"<nav>{menu}</nav><article>{i} {phrase}</article>") for i in range(9)]
+    rows += [(i, f"https://a.example/{i}", f"<div>{menu}</div><p>{i} {phrase}</p>") for i in range(9, 13)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{i} {phrase}" for i in range(13)}
+
+
+def test_large_host_is_spread_over_several_arrays(spark, monkeypatch):
+    monkeypatch.setattr(html, "ARRAY_CHARS", 4000)
+    menu = "home news sport weather travel about us contact"
+    rows = [(i, f"https://a.example/{i}", f"<div>{menu}</div><p>{i} has its own words</p>") for i in range(200)]
+    # A few pages without an article among many that have one.
+    rows += [(i, f"https://b.example/{i}", f"<article>{i} has its own words</article>") for i in range(200, 600)]
+    rows += [(i, f"https://b.example/{i}", f"<div>{menu}</div><p>{i} has its own words</p>") for i in range(600, 605)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{i} has its own words" for i in range(605)}
