@@ -32,7 +32,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from careops.llm.tables import texts
+from careops.llm.tables import slices, texts
 
 WORD_END = "</w>"
 KNOWN_WORDS = 700_000
@@ -138,7 +138,7 @@ class SpeculativeBpe:
         self._producible = self._find_producible()
         self._build_trie(vocab)
         self._known_words = known_words
-        self._forget()
+        self.forget()
 
     # -- tables ---------------------------------------------------------------------------------
 
@@ -313,7 +313,8 @@ class SpeculativeBpe:
 
     # -- words and texts ------------------------------------------------------------------------
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all known words; they are encoded anew when they come again."""
         # Looking up a new word gives it the next number.
         self._index: dict[str, int] = defaultdict(count().__next__)
         self._starts, self._counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -361,7 +362,7 @@ class SpeculativeBpe:
     def learn_group(self, group: list[list[str]]) -> list[np.ndarray]:
         """Number the words of each text; all words not known yet are encoded together."""
         if len(self._index) > self._known_words:
-            self._forget()
+            self.forget()
         numbers = [np.fromiter(map(self._index.__getitem__, words), np.int64, len(words)) for words in group]
         if new := len(self._index) - len(self._starts):
             self._learn([*islice(reversed(self._index), new)][::-1])
@@ -408,9 +409,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id and token_ids (array of int) of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(tokenizer_file)
-        for batch in batches:
+        for batch in slices(batches):
             ids = pa.array(bpe.encode_texts(texts(batch.column("text"))), pa.list_(pa.int32()))
             yield pa.record_batch([batch.column("doc_id"), ids], ["doc_id", "token_ids"])
+        # The worker may serve other stages next, which need the memory.
+        bpe.forget()
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, token_ids array<int>")
 
 

@@ -13,6 +13,8 @@ from careops.session import scratch_path
 
 # Words of every word-based rule: runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Rows worked on at once. Worker processes stay alive beside later stages, so what they once held counts for long.
+SLICE_ROWS = 500
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +36,13 @@ def texts(column: pa.Array) -> list[str]:
     return [text or "" for text in column.to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``SLICE_ROWS``, which bounds the Python values held at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def per_text(docs: DataFrame, function: Callable[[str], tuple], columns: str, keep: Sequence[str] = ("doc_id",),
              text: str = "text") -> DataFrame:
     """The ``keep`` columns and the values ``function`` gives for each whole text (null: the empty text).
@@ -45,9 +54,8 @@ def per_text(docs: DataFrame, function: Callable[[str], tuple], columns: str, ke
     added = list(arrow)[len(keep):]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [function(value) for value in texts(batch.column(text))]
-            values = zip(*rows) if rows else [()] * len(added)
+        for batch in slices(batches):
+            values = zip(*[function(value) for value in texts(batch.column(text))])
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(k).cast(arrow.field(k).type) for k in keep),
                  *(pa.array(v, f.type) for v, f in zip(values, added))], schema=arrow)
