@@ -9,7 +9,8 @@ with numpy; only words that fail them are merged step by step.
 
 Texts are cut at white space first, which no token of the supported
 vocabularies crosses, so each distinct word is encoded once per worker and then
-looked up. The store of known words is bounded.
+looked up. The store of known words is bounded. New words that differ only in
+case or punctuation share their pieces, which are encoded once for all of them.
 
 Null and empty texts give no tokens. Rows are independent: repeated rows and
 repeated IDs each give their own result, and an empty table gives an empty one.
@@ -24,10 +25,11 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -37,14 +39,14 @@ from careops.llm.tables import slices, texts
 WORD_END = "</w>"
 KNOWN_WORDS = 700_000
 # Texts are encoded in groups of about this many characters, so new words are verified together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 8_000_000
 # Words of more bytes are merged one at a time.
 LONG_WORD = 96
 # The turn of pairs that no merge joins; later than any rank, with room for a position below it.
 NEVER = 1 << 40
 POSITION_BITS = 7
 # Python's split() also cuts at these four controls, which are ordinary characters to the tokenizer.
-_CONTROLS = re.compile("[\x1c-\x1f]")
+_CONTROLS = "\x1c\x1d\x1e\x1f"
 _SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # Beyond Latin script (or in controls) the tokenizer's own normalizer and splitter are used.
 _OTHER_SCRIPT = re.compile(r"[^\x21-\x7e\xa1-\u024f]")
@@ -53,25 +55,36 @@ _ASCII_CONTROL = re.compile(r"[\x00-\x09\x0b-\x20\x7f]")
 
 def split_words(text: str) -> list[str]:
     """``text`` cut at Unicode white space; the information separators 1C-1F are not white space."""
-    if _CONTROLS.search(text):
+    if any(control in text for control in _CONTROLS):
         return [word for word in _SPACES.split(text) if word]
     return text.split()
 
 
+def split_texts(group: list[str]) -> pa.ListArray:
+    """The words of each text as ``split_words`` gives them, and an empty word where white space begins or ends a text."""
+    if any(control in text for text in group for control in _CONTROLS):
+        return pa.array(map(split_words, group), pa.list_(pa.string()))
+    return pc.utf8_split_whitespace(pa.array(group, pa.string()))
+
+
 class LookupTable:
-    """Whole numbers by key, looked up for whole arrays at once: hashed, with the next free slot on a collision."""
+    """Whole numbers by key, looked up for whole arrays at once: hashed, with the next free slot on a collision.
+
+    A slot holds key and value in one number, so a lookup reads memory once. Together they need at most 63 bits.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, missing: int):
-        bits = max(int(8 * len(keys)).bit_length(), 4)
-        self._shift, self._last = np.uint64(64 - bits), (1 << bits) - 1
-        self._keys, self._values = np.full(1 << bits, -1, np.int64), np.full(1 << bits, missing, np.int64)
-        slots = self._slots(keys)
-        while len(keys):
-            free = np.flatnonzero(self._keys[slots] < 0)
+        bits = max(int(4 * len(keys)).bit_length(), 4)
+        self._shift, self._last, self._missing = np.uint64(64 - bits), (1 << bits) - 1, missing
+        self._value_bits = int(values.max(initial=0)).bit_length()
+        self._held = np.full(1 << bits, -1, np.int64)
+        slots, entries = self._slots(keys), keys << self._value_bits | values
+        while len(entries):
+            free = np.flatnonzero(self._held[slots] < 0)
             # Of several keys for one slot, the first gets it.
             placed = free[np.unique(slots[free], return_index=True)[1]]
-            self._keys[slots[placed]], self._values[slots[placed]] = keys[placed], values[placed]
-            keys, values, slots = (np.delete(v, placed) for v in (keys, values, slots))
+            self._held[slots[placed]] = entries[placed]
+            entries, slots = np.delete(entries, placed), np.delete(slots, placed)
             slots = (slots + 1) & self._last
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
@@ -79,15 +92,27 @@ class LookupTable:
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         slots = self._slots(keys)
-        held, found = self._keys[slots], self._values[slots]
-        other = np.flatnonzero((held != keys) & (held >= 0))
+        held = self._held[slots]
+        differs = held >> self._value_bits != keys
+        found = np.where(differs, self._missing, held & ((1 << self._value_bits) - 1))
+        other = np.flatnonzero(differs & (held >= 0))
+        slots, keys = slots[other], keys[other]
         while other.size:
-            slots[other] = (slots[other] + 1) & self._last
-            held, found[other] = self._keys[slots[other]], self._values[slots[other]]
-            other = other[(held != keys[other]) & (held >= 0)]
+            slots = (slots + 1) & self._last
+            held = self._held[slots]
+            same = held >> self._value_bits == keys
+            found[other[same]] = held[same] & ((1 << self._value_bits) - 1)
+            going = ~same & (held >= 0)
+            other, slots, keys = other[going], slots[going], keys[going]
         return found
 
 
+def _runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``values[start: start + count]`` of every start and count, one after another."""
+    ends = np.cumsum(counts)
+    return values[np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class SpeculativeBpe:
     """A word-based byte-pair encoder read from a tokenizer file.
 
@@ -321,33 +346,45 @@ class SpeculativeBpe:
         self._tokens = np.zeros(0, np.int32)
 
     def _cut(self, words: list[str]) -> bytes:
-        """The words, each as its pieces with a space after every piece and a newline after the word."""
-        return self._pattern.sub(r"\g<0> ", "\n".join(words).lower() + "\n").encode()
+        """The words, each as its pieces and a newline, with a space after every one of them."""
+        return self._pattern.sub(r"\g<0> ", "\n ".join(words).lower() + "\n ").encode()
 
     def _cut_other(self, word: str) -> bytes:
         pieces = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(word))
-        return b"".join(bytes(map(self._byte_of.__getitem__, map(ord, piece))) + b" " for piece, _ in pieces) + b"\n"
+        return b"".join(bytes(map(self._byte_of.__getitem__, map(ord, piece))) + b" " for piece, _ in pieces) + b"\n "
+
+    def _encode_cut(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens of words cut by ``_cut``, and their number in each word. Words share many pieces; each is encoded once."""
+        ends = np.flatnonzero(np.frombuffer(text, np.uint8) == 0x20) + 1
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(text)]).dictionary_encode()
+        data = np.frombuffer(b"".join(pieces.dictionary.to_numpy(zero_copy_only=False)), np.uint8)
+        ends = np.flatnonzero(data == 0x20)
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        found = self.encode_pieces(data, starts, ends)
+        at = np.flatnonzero(found >= 0)
+        first = np.searchsorted(at, starts)
+        newline = data[starts] == 0x0A
+        counts = np.where(newline, 0, np.searchsorted(at, ends) - first)
+        order = pieces.indices.to_numpy()
+        upto = np.cumsum(counts[order])[newline[order]]
+        return _runs(found[at], first[order], counts[order]), np.diff(upto, prepend=0)
 
     def _learn(self, words: list[str]) -> None:
         """Encode ``words``, which have just been given the numbers after those of all known ones."""
         joined = "\n".join(words)
         special = [i for i, w in enumerate(words) if "<" in w and self._special.search(w)] if "<" in joined else []
+        if "" in words:
+            special.append(words.index(""))
         rare_ascii = bool(_ASCII_CONTROL.search(joined))
         other = [i for i, w in enumerate(words) if (rare_ascii or not w.isascii()) and _OTHER_SCRIPT.search(w)]
         apart = {*special, *other}
         plain = [i for i in range(len(words)) if i not in apart] if apart else range(len(words))
         other = sorted(apart.difference(special))
         text = self._cut([words[i] for i in plain]) if plain else b""
-        data = np.frombuffer(text + b"".join(self._cut_other(words[i]) for i in other), np.uint8)
-        ends = np.flatnonzero(data == 0x20)
-        stops = np.flatnonzero(data == 0x0A)
-        # A piece starts after the previous piece's space, or after the newline that follows it.
-        starts = np.concatenate([[0], ends[:-1] + 1])[: len(ends)]
-        starts = starts + (data[starts] == 0x0A) if len(starts) else starts
-        found = self.encode_pieces(data, starts, ends) if len(starts) else np.zeros(0, np.int64)
-        at = np.flatnonzero(found >= 0)
-        counts = np.diff(np.searchsorted(at, stops), prepend=0)
-        tokens = [found[at]]
+        text += b"".join(self._cut_other(words[i]) for i in other)
+        tokens, counts = self._encode_cut(text) if text else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        tokens = [tokens]
         for i in special:
             ids = self._library.encode(words[i], add_special_tokens=False).ids
             tokens.append(np.array(ids, np.int64))
@@ -359,14 +396,17 @@ class SpeculativeBpe:
         self._starts = np.concatenate([self._starts, own_starts])
         self._counts = np.concatenate([self._counts, own_counts])
 
-    def learn_group(self, group: list[list[str]]) -> list[np.ndarray]:
+    def learn_group(self, group: pa.ListArray) -> list[np.ndarray]:
         """Number the words of each text; all words not known yet are encoded together."""
         if len(self._index) > self._known_words:
             self.forget()
-        numbers = [np.fromiter(map(self._index.__getitem__, words), np.int64, len(words)) for words in group]
-        if new := len(self._index) - len(self._starts):
-            self._learn([*islice(reversed(self._index), new)][::-1])
-        return numbers
+        # Most words come often, so only the distinct ones become Python strings.
+        coded = group.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._index.__getitem__, distinct), np.int64, len(distinct))
+        if len(self._index) > len(self._starts):
+            self._learn(distinct[numbers >= len(self._starts)].tolist())
+        return np.split(numbers[coded.indices.to_numpy()], group.offsets.to_numpy()[1:-1])
 
     def word_counts(self, numbers: np.ndarray) -> np.ndarray:
         """Tokens of each word, given the numbers that ``learn_group`` returned last."""
@@ -376,17 +416,15 @@ class SpeculativeBpe:
         """Where in ``word`` each of its tokens starts."""
         return [start for start, _ in self._library.encode(word, add_special_tokens=False).offsets]
 
-    def _encode_group(self, group: list[list[str]]) -> Iterator[np.ndarray]:
-        for index in self.learn_group(group):
-            counts = self._counts[index]
-            before = np.cumsum(counts) - counts
-            yield self._tokens[np.repeat(self._starts[index] - before, counts) + np.arange(counts.sum())]
+    def _encode_group(self, group: list[str]) -> Iterator[np.ndarray]:
+        for index in self.learn_group(split_texts(group)):
+            yield _runs(self._tokens, self._starts[index], self._counts[index])
 
     def encode_texts(self, batch: Iterable[str]) -> Iterator[np.ndarray]:
         """Token IDs of each text, in order."""
         group, chars = [], 0
         for text in batch:
-            group.append(split_words(text))
+            group.append(text)
             chars += len(text)
             if chars >= GROUP_CHARS:
                 yield from self._encode_group(group)

@@ -19,9 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from careops.llm.bpe import GROUP_CHARS, SpeculativeBpe, load_bpe, split_words
+from careops.llm.bpe import SpeculativeBpe, load_bpe, split_words
 from careops.llm.tables import texts
 
+# Fewer than the encoder takes at once, since all words of these texts are held as Python strings.
+GROUP_CHARS = 4_000_000
+
 
 def word_starts(text: str, words: list[str]) -> np.ndarray:
     """Position of each word, given all words of ``text`` in order."""
@@ -53,7 +56,7 @@ def count_by_section(docs: DataFrame, tokenizer_file: str, boundary: str = "\n")
 
         def rows(group: list[tuple[int, str]]) -> pa.RecordBatch:
             words = [split_words(text) for _, text in group]
-            tokens = map(bpe.word_counts, bpe.learn_group(words))
+            tokens = map(bpe.word_counts, bpe.learn_group(pa.array(words, pa.list_(pa.string()))))
             starts = [np.unique([0, *(m.end() for m in pattern.finditer(text))]) for _, text in group]
             counts = [section_counts(bpe, text, own, n, at) for (_, text), own, n, at in zip(group, words, tokens, starts)]
             return pa.record_batch([pa.array([i for i, _ in group], pa.int64()), pa.array([int(c.sum()) for c in counts], pa.int64()),

@@ -126,7 +126,9 @@ def encode_segment(tokens: np.ndarray) -> tuple[Table, list[bytes]]:
 
 
 def decode_segment(table: Table, blocks: list[bytes], checksums: list[int]) -> np.ndarray:
-    slots = np.repeat(np.arange(len(table.symbols)), table.shares.astype(np.int64))
+    # Every token is a random read from this array, so it is kept small.
+    places = np.arange(len(table.symbols), dtype=np.min_scalar_type(len(table.symbols)))
+    slots = np.repeat(places, table.shares.astype(np.int64))
     for i, (block, checksum) in enumerate(zip(blocks, checksums)):
         if zlib.crc32(block) != checksum:
             raise ValueError(f"block {i} of the segment is damaged")

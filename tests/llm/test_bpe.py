@@ -36,6 +36,19 @@ def test_random_words_equal_the_library(library, bpe):
     assert [ids.tolist() for ids in bpe.encode_texts(texts)] == [expected(library, t) for t in texts]
 
 
+def test_pieces_that_words_share_are_encoded_once(library, monkeypatch):
+    bpe, encoded = SpeculativeBpe(PATH), []
+    encode_pieces = bpe.encode_pieces
+
+    def watched(data, starts, ends):
+        encoded.extend(data[a:b].tobytes() for a, b in zip(starts, ends))
+        return encode_pieces(data, starts, ends)
+    monkeypatch.setattr(bpe, "encode_pieces", watched)
+    texts = [" Meadow, meadow. (Meadow)\n", "", "meadow! <|endoftext|> MEADOW,meadow  ", " \n", "pr\u00e9 \u4e2d\u6587, Pr\u00e9."]
+    assert [ids.tolist() for ids in bpe.encode_texts(texts)] == [expected(library, t) for t in texts]
+    assert b"meadow" in encoded and len(encoded) == len(set(encoded))
+
+
 def test_greedy_proposal_is_repaired(library, bpe):
     """Many of these words have a longest-match cut that merging does not produce."""
     import numpy as np
